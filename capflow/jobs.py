@@ -13,10 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capflow.functions.calendar import as_date
+from capflow.operators.quality import raise_if_any
+from capflow.plans import margin
 from capflow.plans import standardize as std
 from capflow.plans import subscriptions as sub
 from capflow.plans.etf_study import EtfStudy
 from capflow.plans.universe import load_universe
+from capflow.sources.export import export_csv
+from capflow.sources.publish import publish_tables
 from capflow.sources.tables import Feeds
 
 # ---------------------------------------------------------------------------
@@ -139,3 +144,122 @@ def etf_profitability(
 def quarantine(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None) -> DataFrame:
     """Every input row or batch the ETF study set aside, with its reason."""
     return _study(spark, data_dir, cap).quarantine
+
+
+# ---------------------------------------------------------------------------
+# Margin-financing study
+
+
+def _margin_study(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD, price_start=None, price_end=None) -> margin.MarginStudy:
+    feeds = Feeds(spark, data_dir)
+    return margin.MarginStudy(
+        std.standardize_margin(feeds["margin_feed"]).rows,
+        std.standardize_security_list(feeds["security_list"]).rows,
+        feeds["daily_bars"],
+        threshold,
+        as_date(price_start),
+        as_date(price_end),
+    )
+
+
+def first_day_sample(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = margin.DEFAULT_THRESHOLD,
+    output_dir: str | None = None,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """The fixed sample: smallest ranked set reaching ``threshold`` of first-day purchases.
+
+    With ``output_dir`` the sample table is published; with ``report_dir`` the sample,
+    its summary and the type summary are exported as CSV with a byte-order mark.
+    """
+    study = _margin_study(spark, data_dir, threshold)
+    if output_dir:
+        publish_tables({"sample": study.sample}, output_dir, sort_within={"sample": ["rank"]})
+    if report_dir:
+        export_csv(study.sample, f"{report_dir}/sample_by_type", order_by=["security_type_order", "type_rank"])
+        export_csv(study.summary, f"{report_dir}/sample_summary")
+        export_csv(margin.security_type_summary(study.sample), f"{report_dir}/sample_type_summary", order_by=["security_type_order"])
+    return study.sample
+
+
+def sample_summary(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Size, amount and first-day market share of the sample."""
+    return _margin_study(spark, data_dir, threshold).summary
+
+
+def security_type_rollup(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Per security type: count and amount of the sample, with a leading total row."""
+    return _margin_study(spark, data_dir, threshold).type_rollup
+
+
+def sample_coverage(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Per trading day, the sample's share of all margin purchases."""
+    return _margin_study(spark, data_dir, threshold).coverage
+
+
+def ingest_prices(
+    spark: SparkSession, data_dir: str, start=None, end=None, threshold: float = margin.DEFAULT_THRESHOLD, output_dir: str | None = None
+) -> DataFrame:
+    """Paired adjusted and unadjusted daily prices of the sample securities over a range.
+
+    Publishing refuses prices with a negative close, volume or amount.
+    """
+    prices = _margin_study(spark, data_dir, threshold, start, end).prices
+    if output_dir:
+        raise_if_any(margin.price_violations(prices), "negative prices")
+        publish_tables({"prices": prices}, output_dir, sort_within={"prices": ["exchange", "security_code", "trade_date"]})
+    return prices
+
+
+def margin_entry_prices(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Sample margin purchases with a same-day entry price."""
+    return _margin_study(spark, data_dir, threshold).entries
+
+
+def mark_to_market(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Each sample purchase valued at every later price day of its security."""
+    return _margin_study(spark, data_dir, threshold).marked
+
+
+def margin_profit_curve(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD, output_dir: str | None = None) -> DataFrame:
+    """Per evaluation day, the share of margin money entered so far that is in profit."""
+    curve = _margin_study(spark, data_dir, threshold).curve
+    if output_dir:
+        publish_tables({"profit_ratio": curve}, output_dir)
+    return curve
+
+
+def missing_prices(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Sample securities with no price at all, with the sample's priced and unpriced counts."""
+    return _margin_study(spark, data_dir, threshold).missing
+
+
+def check_result_invariants(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Broken laws of the margin results; empty when all hold."""
+    return _margin_study(spark, data_dir, threshold).law_breaches
+
+
+def margin_profitability(
+    spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD, output_dir: str | None = None
+) -> DataFrame:
+    """The whole margin study; returns the profit curve.
+
+    With ``output_dir`` the sample, coverage, type roll-up, missing prices and curve are
+    published together, after checking that coverage and profit ratios lie in [0, 1].
+    """
+    study = _margin_study(spark, data_dir, threshold)
+    if output_dir:
+        raise_if_any(study.law_breaches, "margin result laws broken")
+        publish_tables(
+            {
+                "sample": study.sample,
+                "security_type_rollup": study.type_rollup,
+                "sample_coverage": study.coverage,
+                "missing_prices": study.missing,
+                "profit_ratio": study.curve,
+            },
+            output_dir,
+        )
+    return study.curve

@@ -8,10 +8,11 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from capflow.plans import standardize as std
 from capflow.plans import subscriptions as sub
-from capflow.plans.universe import load_universe
+from capflow.plans.universe import load_universe, trim_universe
 from capflow.sources.tables import Feeds
 
 
@@ -29,7 +30,11 @@ class EtfStudy:
 
     @cached_property
     def universe(self) -> std.Cleaned:
-        return load_universe(self.feeds["fund_index_map"])
+        """The validated map.  Its verdict is one small action; a rejected map gives no rows."""
+        checked = load_universe(self.feeds["fund_index_map"])
+        trimmed = trim_universe(self.feeds["fund_index_map"])
+        valid = checked.quarantine.limit(1).count() == 0
+        return std.Cleaned(trimmed if valid else trimmed.limit(0), checked.quarantine)
 
     @cached_property
     def shares(self) -> std.Cleaned:
@@ -51,9 +56,15 @@ class EtfStudy:
     def as_of_frame(self) -> DataFrame:
         return sub.common_as_of_date(self.navs.rows, self.universe.rows, self.cap)
 
+    @cached_property
+    def as_of_date(self) -> dt.date | None:
+        """The as-of date, resolved with one small action (a single date to the driver)."""
+        row = self.as_of_frame.first()
+        return None if row is None else row["as_of_date"]
+
     @cached_property
     def as_of(self) -> Column:
-        return self.as_of_frame.scalar()
+        return F.lit(self.as_of_date).cast("date")
 
     @cached_property
     def flows(self) -> sub.Flows:
@@ -100,8 +111,6 @@ class EtfStudy:
     @property
     def quarantine(self) -> DataFrame:
         """Every rejected input row or batch, as (table_name, reason, key, detail)."""
-        from pyspark.sql import functions as F
-
         universe_rules = self.universe.quarantine.select(
             F.lit("universe").alias("table_name"), F.col("rule").alias("reason"), F.lit(None).cast("string").alias("key"),
             F.col("count").cast("string").alias("detail"),

@@ -10,7 +10,7 @@ map-side-combining aggregate of :func:`capflow.operators.dedup.keep_last`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +30,22 @@ from capflow.operators.dedup import keep_last
 QUARANTINE_COLUMNS = ("table_name", "reason", "key", "detail")
 
 
-@dataclass(frozen=True)
 class Cleaned:
-    """Clean rows of a table and the rows set aside, with a reason for each."""
+    """Clean rows of a table and the rows set aside, with a reason for each.
 
-    rows: DataFrame
-    quarantine: DataFrame
+    The quarantine may be given as a function building it, so jobs that only read the
+    clean rows never pay for planning the rejects.
+    """
+
+    def __init__(self, rows: DataFrame, quarantine: DataFrame | Callable[[], DataFrame]):
+        self.rows = rows
+        self._quarantine = quarantine
+
+    @property
+    def quarantine(self) -> DataFrame:
+        if callable(self._quarantine):
+            self._quarantine = self._quarantine()
+        return self._quarantine
 
 
 def quarantine_rows(frame: DataFrame, table_name: str, reason, key_columns: list[str], detail=None) -> DataFrame:
@@ -70,7 +80,7 @@ def standardize_shares(feed: DataFrame) -> Cleaned:
     clean = latest.where(F.col("total_shares") > 0).select("fund_code", "exchange", "fund_name", "date", "total_shares")
     bad = latest.where(~F.coalesce(F.col("total_shares") > 0, F.lit(False)))
     reason = F.when(F.col("total_shares").isNull(), "null_shares").otherwise("negative_shares")
-    return Cleaned(clean, quarantine_rows(bad, "shares", reason, ["fund_code", "date"], F.col("total_shares")))
+    return Cleaned(clean, lambda: quarantine_rows(bad, "shares", reason, ["fund_code", "date"], F.col("total_shares")))
 
 
 def standardize_navs(feed: DataFrame) -> Cleaned:
@@ -89,7 +99,7 @@ def standardize_navs(feed: DataFrame) -> Cleaned:
     latest = keep_last(rows, ["fund_code", "trade_date"])
     clean = latest.where(F.col("unit_nav") > 0).select("fund_code", "trade_date", "unit_nav", "daily_return_pct")
     bad = latest.where(F.col("unit_nav") <= 0)
-    return Cleaned(clean, quarantine_rows(bad, "navs", "non_positive_nav", ["fund_code", "trade_date"], F.col("unit_nav")))
+    return Cleaned(clean, lambda: quarantine_rows(bad, "navs", "non_positive_nav", ["fund_code", "trade_date"], F.col("unit_nav")))
 
 
 def funds_without_navs(feed: DataFrame, clean_navs: DataFrame, fund_codes: DataFrame) -> DataFrame:
@@ -114,7 +124,7 @@ def standardize_splits(feed: DataFrame) -> Cleaned:
     )
     clean = rows.where(F.col("split_ratio").isNotNull()).select("fund_code", "split_date", "split_type", "split_ratio").distinct()
     bad = rows.where(F.col("split_ratio").isNull())
-    return Cleaned(clean, quarantine_rows(bad, "splits", "invalid_ratio", ["fund_code", "split_date"], F.col("split_ratio_text")))
+    return Cleaned(clean, lambda: quarantine_rows(bad, "splits", "invalid_ratio", ["fund_code", "split_date"], F.col("split_ratio_text")))
 
 
 DIVIDEND_EVENT_KEY = ["fund_code", "record_date", "ex_date", "payment_date"]
@@ -153,10 +163,16 @@ def standardize_dividends(feed: DataFrame, fund_codes: DataFrame) -> Cleaned:
     clean = valid.join(conflicts, event_match, "left_anti").select(
         "fund_code", "record_date", "ex_date", "cash_dividend_per_share", "payment_date"
     )
-    conflicting = valid.join(conflicts.select(*DIVIDEND_EVENT_KEY), event_match, "left_semi")
-    quarantine = quarantine_rows(
-        rows.where(invalid_rule), "dividends", "invalid_event", DIVIDEND_EVENT_KEY, F.col("cash_dividend_per_share")
-    ).unionByName(quarantine_rows(conflicting, "dividends", "conflicting_amounts", DIVIDEND_EVENT_KEY, F.col("cash_dividend_per_share")))
+
+    def quarantine() -> DataFrame:
+        conflicting = valid.join(conflicts.select(*DIVIDEND_EVENT_KEY), event_match, "left_semi")
+        invalid = quarantine_rows(
+            rows.where(invalid_rule), "dividends", "invalid_event", DIVIDEND_EVENT_KEY, F.col("cash_dividend_per_share")
+        )
+        return invalid.unionByName(
+            quarantine_rows(conflicting, "dividends", "conflicting_amounts", DIVIDEND_EVENT_KEY, F.col("cash_dividend_per_share"))
+        )
+
     return Cleaned(clean, quarantine)
 
 
@@ -177,8 +193,10 @@ def standardize_margin(feed: DataFrame) -> Cleaned:
     latest = keep_last(rows, ["trade_date", "exchange", "security_code"])
     clean = latest.select("trade_date", "exchange", "security_code", "security_name", "financing_buy_amount")
     bad = clean.where(F.col("financing_buy_amount") < 0)
-    quarantine = quarantine_rows(bad, "margin", "negative_amount", ["trade_date", "exchange", "security_code"], F.col("financing_buy_amount"))
-    return Cleaned(clean, quarantine)
+    return Cleaned(
+        clean,
+        lambda: quarantine_rows(bad, "margin", "negative_amount", ["trade_date", "exchange", "security_code"], F.col("financing_buy_amount")),
+    )
 
 
 def standardize_security_list(feed: DataFrame) -> Cleaned:
@@ -209,7 +227,7 @@ def standardize_security_list(feed: DataFrame) -> Cleaned:
         "security_code", "exchange", "bs_code", "security_name", "security_type", "ipo_date", "out_date", "listing_status"
     )
     bad = master.join(repeated.select("exchange", "security_code"), ["exchange", "security_code"], "left_semi")
-    return Cleaned(clean, quarantine_rows(bad, "security_master", "duplicate_key", ["exchange", "security_code"], F.col("bs_code")))
+    return Cleaned(clean, lambda: quarantine_rows(bad, "security_master", "duplicate_key", ["exchange", "security_code"], F.col("bs_code")))
 
 
 def standardize_bars(bars: DataFrame) -> DataFrame:
@@ -261,4 +279,4 @@ def standardize_overviews(feed: DataFrame) -> Cleaned:
         F.col("requested_code").alias("fund_code"), "fund_name", "tracking_target"
     )
     bad = checked.where(F.col("reason").isNotNull())
-    return Cleaned(clean, quarantine_rows(bad, "overviews", F.col("reason"), ["requested_code"], F.col("returned_code")))
+    return Cleaned(clean, lambda: quarantine_rows(bad, "overviews", F.col("reason"), ["requested_code"], F.col("returned_code")))

@@ -15,7 +15,8 @@ Plan shape:
   batches once.
 * Both dividend horizons come from one interval join, since the horizon exit is never
   after the as-of date.
-* The as-of date is a scalar subquery, so every output stays one lazy plan.
+* The as-of date is passed in as a column: the study resolves it once with a small
+  action and plans every output with the literal date, which prunes at the scans.
 * Dimension joins (fund map, splits, dividends) carry no broadcast hints: the planner
   and adaptive execution broadcast them only when their measured size is under
   ``spark.sql.autoBroadcastJoinThreshold`` and shuffle-join them otherwise.
@@ -104,28 +105,27 @@ def net_subscriptions(shares: DataFrame, splits: DataFrame, universe: DataFrame,
     misaligned = no_row.unionByName(first_row)
 
     by_date = Window.partitionBy("fund_code").orderBy("date")
+    previous = F.col("previous_total_shares")
     flows = (
-        cut.withColumn("previous_total_shares", F.lag("total_shares").over(by_date))
+        cut.select("fund_code", "date", "total_shares", F.lag("total_shares").over(by_date).alias("previous_total_shares"))
         .join(
             combined.select("fund_code", F.col("split_date").alias("date"), "split_date", "split_type", "split_ratio"),
             ["fund_code", "date"],
             "left",
         )
-        .withColumn("unadjusted_share_change", F.col("total_shares") - F.col("previous_total_shares"))
-        .withColumn(
-            "net_subscription_shares",
-            F.col("total_shares") - F.col("previous_total_shares") * F.coalesce(F.col("split_ratio"), F.lit(1.0)),
+        .select(
+            "fund_code",
+            "date",
+            "total_shares",
+            "previous_total_shares",
+            "split_ratio",
+            (F.col("total_shares") - previous).alias("unadjusted_share_change"),
+            (F.col("total_shares") - previous * F.coalesce(F.col("split_ratio"), F.lit(1.0))).alias("net_subscription_shares"),
+            "split_date",
+            "split_type",
         )
     )
-    net = flows.select(
-        "fund_code",
-        "date",
-        "total_shares",
-        "previous_total_shares",
-        "split_ratio",
-        "unadjusted_share_change",
-        "net_subscription_shares",
-    )
+    net = flows.drop("split_date", "split_type")
     adjustments = (
         flows.where(F.col("split_date").isNotNull())
         .join(misaligned.select("fund_code"), "fund_code", "left_anti")
@@ -254,28 +254,33 @@ def value_batches(
         F.sum("cash_dividend_per_share").alias("cash_dividend_per_share_to_date"),
     )
     names = universe.select("fund_code", "fund_name", *INDEX_KEYS)
-    valued = (
-        priced.join(cash, ["fund_code", "subscription_date"], "left")
-        .join(names, "fund_code", "left")
-        .fillna(0.0, subset=["cash_dividend_per_share_60_trade_days", "cash_dividend_per_share_to_date"])
-        .withColumn("estimated_subscription_amount", F.col("net_subscription_shares") * F.col("entry_unit_nav"))
-        .withColumn(
-            "return_60_trade_days",
-            (F.col("return_60_unit_nav") + F.col("cash_dividend_per_share_60_trade_days") - F.col("entry_unit_nav"))
-            / F.col("entry_unit_nav"),
-        )
-        .withColumn(
-            "return_to_date",
-            (F.col("as_of_unit_nav") + F.col("cash_dividend_per_share_to_date") - F.col("entry_unit_nav")) / F.col("entry_unit_nav"),
-        )
+    amount = F.col("net_subscription_shares") * F.col("entry_unit_nav")
+    cash_60 = F.coalesce(F.col("cash_dividend_per_share_60_trade_days"), F.lit(0.0))
+    cash_to_date = F.coalesce(F.col("cash_dividend_per_share_to_date"), F.lit(0.0))
+    returns = {
+        "60_trade_days": (F.col("return_60_unit_nav") + cash_60 - F.col("entry_unit_nav")) / F.col("entry_unit_nav"),
+        "to_date": (F.col("as_of_unit_nav") + cash_to_date - F.col("entry_unit_nav")) / F.col("entry_unit_nav"),
+    }
+    base = priced.join(cash, ["fund_code", "subscription_date"], "left").join(names, "fund_code", "left").select(
+        *[name for name in priced.columns],
+        *INDEX_KEYS,
+        "fund_name",
+        amount.alias("estimated_subscription_amount"),
+        cash_60.alias("cash_dividend_per_share_60_trade_days"),
+        cash_to_date.alias("cash_dividend_per_share_to_date"),
+        *[returns[period].alias(f"return_{period}") for period in PERIODS],
+    )
+    valued = base.select(
+        "*",
+        *[(F.col(f"return_{period}") > 0).alias(f"profitable_{period}") for period in PERIODS],
+        *[
+            F.when(F.col(f"return_{period}") > 0, F.col("estimated_subscription_amount")).otherwise(F.lit(0.0)).alias(
+                f"profitable_amount_{period}"
+            )
+            for period in PERIODS
+        ],
+        *[(F.col("estimated_subscription_amount") * F.col(f"return_{period}")).alias(f"weighted_return_{period}") for period in PERIODS],
     )
-    for period in PERIODS:
-        profitable = F.col(f"return_{period}") > 0
-        valued = (
-            valued.withColumn(f"profitable_{period}", profitable)
-            .withColumn(f"profitable_amount_{period}", F.when(profitable, F.col("estimated_subscription_amount")).otherwise(F.lit(0.0)))
-            .withColumn(f"weighted_return_{period}", F.col("estimated_subscription_amount") * F.col(f"return_{period}"))
-        )
     event_rows = events.select(
         "fund_code", "subscription_date", "as_of_date", "record_date", "ex_date", "payment_date", "cash_dividend_per_share"
     )

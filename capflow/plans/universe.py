@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from capflow.functions.codes import SIX_DIGITS, normalize_code, trim_ws
 from capflow.operators.dedup import keep_last
-from capflow.operators.quality import only_if_clean, rule_counts
+from capflow.operators.quality import only_if_clean
 from capflow.plans.standardize import Cleaned
 
 UNIVERSE_COLUMNS = ("index_code", "index_name", "index_order", "fund_code", "fund_name", "tracking_target")
@@ -31,38 +31,43 @@ def universe_violations(universe: DataFrame, expected_indexes: Mapping[str, tupl
     """Rule breaches of a trimmed map as (rule, count); empty when the map is valid.
 
     Rules: not empty; no NULL or blank cell; six-digit fund codes, each once; index code,
-    name and order one-to-one; and, when given, exactly the expected index set.
+    name and order one-to-one; and, when given, exactly the expected index set.  All
+    rules come from one aggregate pass: a key is one-to-one with the index definition
+    when both have the same number of distinct values.
     """
     string_columns = [name for name in UNIVERSE_COLUMNS if name != "index_order"]
-    cells = {
-        "null_or_blank_cell": reduce(
-            or_, [F.col(name).isNull() | (F.col(name) == "") for name in string_columns], F.col("index_order").isNull()
-        ),
-        "bad_fund_code": ~F.coalesce(F.col("fund_code").rlike(SIX_DIGITS), F.lit(True)),
+    blank_cell = reduce(
+        or_, [F.col(name).isNull() | (F.col(name) == "") for name in string_columns], F.col("index_order").isNull()
+    )
+    definition = F.struct(*INDEX_KEYS)
+    counts = universe.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(blank_cell).alias("blank"),
+        F.count_if(~F.coalesce(F.col("fund_code").rlike(SIX_DIGITS), F.lit(True))).alias("bad_code"),
+        F.count_distinct("fund_code").alias("codes"),
+        F.count_distinct(definition).alias("definitions"),
+        *[F.count_distinct(name).alias(f"distinct_{name}") for name in INDEX_KEYS],
+    )
+    rules = {
+        "empty": F.when(F.col("rows") == 0, F.lit(1)),
+        "null_or_blank_cell": F.col("blank"),
+        "bad_fund_code": F.col("bad_code"),
+        "duplicate_fund_code": F.col("rows") - F.col("codes"),
+        **{f"conflicting_{name}": F.col("definitions") - F.col(f"distinct_{name}") for name in INDEX_KEYS},
     }
-    row_rules = rule_counts(universe, cells)
-    empty = universe.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0).select(F.lit("empty").alias("rule"), F.lit(1).cast("long").alias("count"))
-    repeated = (
-        universe.groupBy("fund_code").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 0)
-        .select(F.lit("duplicate_fund_code").alias("rule"), "count")
+    stack = ", ".join(f"'{name}', cast(c{i} as bigint)" for i, name in enumerate(rules))
+    result = (
+        counts.select(*[F.coalesce(rule, F.lit(0)).alias(f"c{i}") for i, rule in enumerate(rules.values())])
+        .selectExpr(f"stack({len(rules)}, {stack}) as (rule, count)")
+        .where(F.col("count") > 0)
     )
-    definitions = universe.select(*INDEX_KEYS).distinct()
-    conflicts = None
-    for name in INDEX_KEYS:
-        clash = (
-            definitions.groupBy(name).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-            .agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 0)
-            .select(F.lit(f"conflicting_{name}").alias("rule"), "count")
-        )
-        conflicts = clash if conflicts is None else conflicts.unionByName(clash)
-    result = row_rules.unionByName(empty).unionByName(repeated).unionByName(conflicts)
     if expected_indexes is not None:
         spark = universe.sparkSession
         expected = spark.createDataFrame(
             [(code, name, int(order)) for code, (name, order) in expected_indexes.items()],
             "index_code string, index_name string, index_order int",
         )
+        definitions = universe.select(*INDEX_KEYS).distinct()
         differ = definitions.subtract(expected).unionByName(expected.subtract(definitions))
         mismatch = differ.agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 0).select(
             F.lit("unexpected_index_set").alias("rule"), "count"
