@@ -9,19 +9,23 @@ only return their rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capflow.functions.calendar import as_date
 from capflow.operators.quality import raise_if_any
-from capflow.plans import margin
+from capflow.functions import calendar as calendar_plan
+from capflow.plans import ingest, margin, reports, validation
+from capflow.plans import universe as universe_plan
 from capflow.plans import standardize as std
 from capflow.plans import subscriptions as sub
 from capflow.plans.etf_study import EtfStudy
 from capflow.plans.universe import load_universe
-from capflow.sources.export import export_csv
-from capflow.sources.publish import publish_tables
+from capflow.sources.export import export_csv, read_exported_csv
+from capflow.sources.publish import NothingPublishedError, publish_tables, read_published
+from capflow.session import checkpoint_root
 from capflow.sources.tables import Feeds
 
 # ---------------------------------------------------------------------------
@@ -263,3 +267,267 @@ def margin_profitability(
             output_dir,
         )
     return study.curve
+
+
+# ---------------------------------------------------------------------------
+# Warnings and checks
+
+
+def share_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds whose shares move by more than 100% between consecutive rows."""
+    return validation.share_jumps(std.standardize_shares(Feeds(spark, data_dir)["etf_share_feed"]).rows)
+
+
+def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive share rows that skip trading days or lie off the calendar."""
+    feeds = Feeds(spark, data_dir)
+    return validation.calendar_gaps(std.standardize_shares(feeds["etf_share_feed"]).rows, feeds["trading_days"])
+
+
+def nav_return_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds whose NAV-implied daily return disagrees with the reported one."""
+    return validation.nav_return_mismatches(std.standardize_navs(Feeds(spark, data_dir)["etf_nav_feed"]).rows)
+
+
+def missing_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped funds absent from the clean share or NAV table."""
+    feeds = Feeds(spark, data_dir)
+    universe = load_universe(feeds["fund_index_map"]).rows
+    return validation.missing_funds(
+        universe, std.standardize_shares(feeds["etf_share_feed"]).rows, std.standardize_navs(feeds["etf_nav_feed"]).rows
+    )
+
+
+def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking value rules in each cleaned input, per table and rule."""
+    feeds = Feeds(spark, data_dir)
+    return ingest.value_range_report(
+        feeds["etf_share_feed"],
+        feeds["etf_nav_feed"],
+        feeds["etf_split_feed"],
+        feeds["etf_dividend_feed"],
+        feeds["margin_feed"],
+        feeds["daily_bars"],
+        feeds["fund_index_map"],
+    )
+
+
+def check_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation report of the whole margin table as (rule, count)."""
+    feeds = Feeds(spark, data_dir)
+    return ingest.load_margin(feeds["margin_feed"], feeds["trading_days"], None, None).report
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean share rows on each exchange's own latest date."""
+    return universe_plan.latest_snapshot(std.standardize_shares(Feeds(spark, data_dir)["etf_share_feed"]).rows)
+
+
+# ---------------------------------------------------------------------------
+# Calendar
+
+
+def trading_dates(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Trading days in ``[start, end]`` (default: the whole calendar)."""
+    calendar = Feeds(spark, data_dir)["trading_days"]
+    if start is None or end is None:
+        low, high = ingest.date_span(calendar, "trade_date")
+        start, end = start or low, end or high
+    return calendar_plan.trading_dates(calendar, start, end)
+
+
+def date_windows(spark: SparkSession, data_dir: str, start=None, end=None, max_days: int = 180) -> DataFrame:
+    """Windows of at most ``max_days`` days over ``[start, end]`` that hold a trading day."""
+    calendar = Feeds(spark, data_dir)["trading_days"]
+    if start is None or end is None:
+        low, high = ingest.date_span(calendar, "trade_date")
+        start, end = start or low, end or high
+    return calendar_plan.date_windows(calendar, start, end, max_days)
+
+
+# ---------------------------------------------------------------------------
+# Ingestion
+
+
+def _share_span(feeds: Feeds, start, end):
+    if start is None or end is None:
+        low, high = ingest.date_span(feeds["etf_share_feed"], "stat_date")
+        start, end = as_date(start) or low, as_date(end) or high
+    return as_date(start), as_date(end)
+
+
+def ingest_completeness(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Each (exchange, trading day) of the range classed successful, empty or failed."""
+    feeds = Feeds(spark, data_dir)
+    start, end = _share_span(feeds, start, end)
+    return ingest.completeness_units(feeds["etf_share_feed"], feeds["trading_days"], start, end)
+
+
+def ingest_shares(spark: SparkSession, data_dir: str, start=None, end=None, output_dir: str | None = None) -> DataFrame:
+    """Clean shares of mapped funds over a range; publishes only a complete load.
+
+    With ``output_dir`` the raw per-exchange tables, the clean table and the warnings are
+    published together when the load is complete, and nothing is written otherwise.
+    """
+    feeds = Feeds(spark, data_dir)
+    start, end = _share_span(feeds, start, end)
+    universe = load_universe(feeds["fund_index_map"]).rows
+    load = ingest.load_shares(feeds["etf_share_feed"], feeds["trading_days"], universe, start, end)
+    if output_dir:
+        load.publish(output_dir)
+    return load.shares
+
+
+def ingest_nav_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None, report_dir: str | None = None) -> DataFrame:
+    """Per mapped fund: clean NAV, split and dividend rows, and the error if it failed.
+
+    With ``output_dir`` and ``report_dir`` the three tables are published together only if
+    every fund passed; otherwise a failure report is published and the tables stay as
+    they were.
+    """
+    feeds = Feeds(spark, data_dir)
+    universe = load_universe(feeds["fund_index_map"]).rows
+    bundle = ingest.load_nav_bundle(feeds["etf_nav_feed"], feeds["etf_split_feed"], feeds["etf_dividend_feed"], universe)
+    if output_dir and report_dir:
+        bundle.publish(output_dir, report_dir)
+    return bundle.outcomes
+
+
+def ingest_margin(spark: SparkSession, data_dir: str, start=None, end=None, output_dir: str | None = None) -> DataFrame:
+    """Margin details of both exchanges over a range; published only when valid."""
+    feeds = Feeds(spark, data_dir)
+    load = ingest.load_margin(feeds["margin_feed"], feeds["trading_days"], as_date(start), as_date(end))
+    if output_dir:
+        load.publish(output_dir)
+    return load.margin
+
+
+def ingest_security_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The vendor security list as a master keyed by symbol.
+
+    Publishing refuses a master where (exchange, code) repeats among known exchanges.
+    """
+    master = std.security_master(Feeds(spark, data_dir)["security_list"])
+    if output_dir:
+        raise_if_any(ingest.master_violations(master), "repeated security keys")
+        publish_tables({"security_master": master}, output_dir)
+    return master
+
+
+# ---------------------------------------------------------------------------
+# Universe refresh
+
+
+def _profiles(feeds: Feeds) -> std.Cleaned:
+    return std.standardize_overviews(feeds["fund_overview_feed"])
+
+
+def _candidates(feeds: Feeds) -> DataFrame:
+    return universe_plan.candidate_codes(std.standardize_shares(feeds["etf_share_feed"]).rows)
+
+
+def standardize_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One validated profile per requested fund code."""
+    return _profiles(Feeds(spark, data_dir)).rows.select("fund_code", "fund_name", "tracking_target")
+
+
+def candidate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fund codes listed on either exchange's own latest share date."""
+    return _candidates(Feeds(spark, data_dir))
+
+
+def _upserted(spark: SparkSession, feeds: Feeds, store_dir: str | None) -> DataFrame:
+    store = None
+    if store_dir:
+        try:
+            store = read_published(spark, store_dir, "overviews")
+        except NothingPublishedError:
+            store = None
+    return universe_plan.upsert_overviews(store, _profiles(feeds).rows, _candidates(feeds))
+
+
+def upsert_overviews(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The overview store after merging new valid profiles of candidate codes.
+
+    With ``store_dir`` the stored table is read first and the merged store is published
+    back as a new complete run, so a rerun with the same inputs gives the same store.
+    """
+    feeds = Feeds(spark, data_dir)
+    merged = _upserted(spark, feeds, store_dir)
+    if store_dir:
+        publish_tables({"overviews": merged}, store_dir)
+    return merged.select("fund_code", "fund_name", "tracking_target")
+
+
+def classify_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry groups of candidate funds by keyword in their tracking target."""
+    feeds = Feeds(spark, data_dir)
+    profiles = _profiles(feeds).rows.select("fund_code", "fund_name", "tracking_target").join(
+        _candidates(feeds), "fund_code", "left_semi"
+    )
+    curated = universe_plan.curated_base(universe_plan.trim_universe(feeds["fund_index_map"]))
+    return universe_plan.classify_industries(profiles, curated).rows
+
+
+def refresh_universe(spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """The rebuilt fund map: curated funds with stored targets plus regenerated industry groups.
+
+    Overviews are upserted first; the map is written (as a new published run) only when
+    every curated fund has a stored overview and no fund code repeats.
+    """
+    feeds = Feeds(spark, data_dir)
+    store = _upserted(spark, feeds, store_dir)
+    if store_dir:
+        publish_tables({"overviews": store}, store_dir)
+    curated = universe_plan.curated_base(universe_plan.trim_universe(feeds["fund_index_map"]))
+    profiles = store.select("fund_code", "fund_name", "tracking_target").join(_candidates(feeds), "fund_code", "left_semi")
+    classified = universe_plan.classify_industries(profiles, curated).rows
+    rebuilt = universe_plan.rebuild_universe(feeds["fund_index_map"], store, classified)
+    if output_dir:
+        raise_if_any(rebuilt.quarantine, "universe refresh failed")
+        publish_tables({"universe": rebuilt.rows}, output_dir)
+    return rebuilt.rows
+
+
+# ---------------------------------------------------------------------------
+# Reports, exports and publishing
+
+
+def ordered_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Display tables: parsed splits with ``1:x`` ratios, and the latest day's top purchases."""
+    feeds = Feeds(spark, data_dir)
+    return reports.ordered_report(
+        std.standardize_splits(feeds["etf_split_feed"]).rows, std.standardize_margin(feeds["margin_feed"]).rows, top
+    )
+
+
+def _scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint root named by the session."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def export_reports(spark: SparkSession, data_dir: str, report_dir: str | None = None, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Export the sample, its summary and the type summary as CSV with a byte-order mark.
+
+    Returns the exported sample read back.  Without ``report_dir`` a new folder under
+    the session's shared checkpoint root is used.
+    """
+    report_dir = report_dir or _scratch_folder(spark, "reports")
+    first_day_sample(spark, data_dir, threshold, report_dir=report_dir)
+    return read_exported_csv(spark, f"{report_dir}/sample_by_type")
+
+
+def publish_share_group(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the clean shares with their raw per-exchange tables as one group; returns the
+    published clean table as readers see it.  Without ``target_dir`` a new folder under the
+    session's shared checkpoint root is used."""
+    target_dir = target_dir or _scratch_folder(spark, "published")
+    feeds = Feeds(spark, data_dir)
+    clean = std.standardize_shares(feeds["etf_share_feed"]).rows
+    raw = feeds["etf_share_feed"]
+    publish_tables(
+        {"shares": clean, **{f"raw_{name.lower()}_shares": raw.where(F.col("exchange") == name) for name in validation.EXCHANGES}},
+        target_dir,
+        sort_within={"shares": ["fund_code", "date"]},
+    )
+    return read_published(spark, target_dir, "shares")

@@ -60,13 +60,10 @@ def quarantine_rows(frame: DataFrame, table_name: str, reason, key_columns: list
     )
 
 
-def standardize_shares(feed: DataFrame) -> Cleaned:
-    """One share count per cleaned fund code and day.
+def latest_shares(feed: DataFrame) -> DataFrame:
+    """The latest delivery per cleaned (fund, day), before value rules.
 
-    Rows without a date or with exactly zero shares are dropped; the latest delivery per
-    (fund, day) wins, so late corrections replace earlier values whatever the row order.
-    A winning value that is NULL or not above zero is quarantined.  Days off the trading
-    calendar are kept (they are reported by the calendar-gap warning).
+    Rows without a date or with exactly zero shares are dropped first.
     """
     rows = feed.select(
         "ingest_seq",
@@ -76,19 +73,26 @@ def standardize_shares(feed: DataFrame) -> Cleaned:
         F.col("stat_date").alias("date"),
         nan_to_null("total_shares").alias("total_shares"),
     ).where(F.col("date").isNotNull() & ~F.col("total_shares").eqNullSafe(F.lit(0.0)))
-    latest = keep_last(rows, ["fund_code", "date"])
+    return keep_last(rows, ["fund_code", "date"])
+
+
+def standardize_shares(feed: DataFrame) -> Cleaned:
+    """One share count per cleaned fund code and day.
+
+    Rows without a date or with exactly zero shares are dropped; the latest delivery per
+    (fund, day) wins, so late corrections replace earlier values whatever the row order.
+    A winning value that is NULL or not above zero is quarantined.  Days off the trading
+    calendar are kept (they are reported by the calendar-gap warning).
+    """
+    latest = latest_shares(feed)
     clean = latest.where(F.col("total_shares") > 0).select("fund_code", "exchange", "fund_name", "date", "total_shares")
     bad = latest.where(~F.coalesce(F.col("total_shares") > 0, F.lit(False)))
     reason = F.when(F.col("total_shares").isNull(), "null_shares").otherwise("negative_shares")
     return Cleaned(clean, lambda: quarantine_rows(bad, "shares", reason, ["fund_code", "date"], F.col("total_shares")))
 
 
-def standardize_navs(feed: DataFrame) -> Cleaned:
-    """One unit NAV per cleaned fund code and trading day.
-
-    NULL NAVs are dropped before picking the latest delivery, so a NULL correction never
-    erases a valid value.  A winning NAV not above zero is quarantined.
-    """
+def latest_navs(feed: DataFrame) -> DataFrame:
+    """The latest non-NULL NAV delivery per cleaned (fund, day), before value rules."""
     rows = feed.select(
         "ingest_seq",
         normalize_code("fund_code").alias("fund_code"),
@@ -96,7 +100,16 @@ def standardize_navs(feed: DataFrame) -> Cleaned:
         nan_to_null("unit_nav").alias("unit_nav"),
         nan_to_null("daily_return_pct").alias("daily_return_pct"),
     ).where(F.col("unit_nav").isNotNull() & F.col("trade_date").isNotNull())
-    latest = keep_last(rows, ["fund_code", "trade_date"])
+    return keep_last(rows, ["fund_code", "trade_date"])
+
+
+def standardize_navs(feed: DataFrame) -> Cleaned:
+    """One unit NAV per cleaned fund code and trading day.
+
+    NULL NAVs are dropped before picking the latest delivery, so a NULL correction never
+    erases a valid value.  A winning NAV not above zero is quarantined.
+    """
+    latest = latest_navs(feed)
     clean = latest.where(F.col("unit_nav") > 0).select("fund_code", "trade_date", "unit_nav", "daily_return_pct")
     bad = latest.where(F.col("unit_nav") <= 0)
     return Cleaned(clean, lambda: quarantine_rows(bad, "navs", "non_positive_nav", ["fund_code", "trade_date"], F.col("unit_nav")))
@@ -130,16 +143,10 @@ def standardize_splits(feed: DataFrame) -> Cleaned:
 DIVIDEND_EVENT_KEY = ["fund_code", "record_date", "ex_date", "payment_date"]
 
 
-def standardize_dividends(feed: DataFrame, fund_codes: DataFrame) -> Cleaned:
-    """Unique cash-distribution events of the given funds.
-
-    Funds outside ``fund_codes`` are dropped before any rule.  Exact repeats collapse.
-    Rows without a record or ex date, or without a positive cash amount, are quarantined;
-    an event (fund, record, ex, payment; payment may be NULL) with two different amounts
-    is quarantined whole.
-    """
+def dividend_rows(feed: DataFrame, fund_codes: DataFrame) -> DataFrame:
+    """Distinct distribution rows of the given funds, codes cleaned, before value rules."""
     codes = fund_codes.select(trim_ws("fund_code").alias("fund_code")).distinct()
-    rows = (
+    return (
         feed.select(
             normalize_code("fund_code").alias("fund_code"),
             "record_date",
@@ -150,6 +157,17 @@ def standardize_dividends(feed: DataFrame, fund_codes: DataFrame) -> Cleaned:
         .join(codes, "fund_code", "left_semi")
         .distinct()
     )
+
+
+def standardize_dividends(feed: DataFrame, fund_codes: DataFrame) -> Cleaned:
+    """Unique cash-distribution events of the given funds.
+
+    Funds outside ``fund_codes`` are dropped before any rule.  Exact repeats collapse.
+    Rows without a record or ex date, or without a positive cash amount, are quarantined;
+    an event (fund, record, ex, payment; payment may be NULL) with two different amounts
+    is quarantined whole.
+    """
+    rows = dividend_rows(feed, fund_codes)
     invalid_rule = (
         F.col("record_date").isNull()
         | F.col("ex_date").isNull()
@@ -199,15 +217,9 @@ def standardize_margin(feed: DataFrame) -> Cleaned:
     )
 
 
-def standardize_security_list(feed: DataFrame) -> Cleaned:
-    """The vendor security list as a master keyed by symbol.
-
-    ``sh``/``sz`` prefixes give SSE/SZSE, any other prefix a NULL exchange; the code is
-    the part after the dot, padded to six.  Type codes decode to names (unknown codes to
-    ``unknown``); listing dates parse leniently.  A repeated (exchange, code) among known
-    exchanges is quarantined.
-    """
-    master = feed.select(
+def security_master(feed: DataFrame) -> DataFrame:
+    """The vendor list in master form, one row per symbol (see :func:`standardize_security_list`)."""
+    return feed.select(
         symbol_code("bs_code").alias("security_code"),
         symbol_exchange("bs_code").alias("exchange"),
         "bs_code",
@@ -217,6 +229,17 @@ def standardize_security_list(feed: DataFrame) -> Cleaned:
         F.try_to_date(F.col("out_date"), "yyyy-MM-dd").alias("out_date"),
         F.col("status").alias("listing_status"),
     )
+
+
+def standardize_security_list(feed: DataFrame) -> Cleaned:
+    """The vendor security list as a master keyed by symbol.
+
+    ``sh``/``sz`` prefixes give SSE/SZSE, any other prefix a NULL exchange; the code is
+    the part after the dot, padded to six.  Type codes decode to names (unknown codes to
+    ``unknown``); listing dates parse leniently.  A repeated (exchange, code) among known
+    exchanges is quarantined.
+    """
+    master = security_master(feed)
     repeated = (
         master.where(F.col("exchange").isNotNull())
         .groupBy("exchange", "security_code")
@@ -252,7 +275,7 @@ def standardize_overviews(feed: DataFrame) -> Cleaned:
     The latest response per requested code (by ``fetched_at``, then ``ingest_seq``) is
     taken.  Its returned code must equal the request, and the trimmed name and tracking
     target must be non-empty and not ``nan``; otherwise the request is reported and
-    yields no profile.
+    yields no profile.  Profiles keep ``fetched_at`` so a store can tell newer ones.
     """
     latest = keep_last(
         feed.select("requested_code", "fund_code", "fund_name", "tracking_target", "fetched_at", "ingest_seq"),
@@ -264,6 +287,7 @@ def standardize_overviews(feed: DataFrame) -> Cleaned:
         normalize_code("fund_code", "extract").alias("returned_code"),
         trim_ws("fund_name").alias("fund_name"),
         trim_ws("tracking_target").alias("tracking_target"),
+        "fetched_at",
     )
 
     def blank(name: str):
@@ -276,7 +300,7 @@ def standardize_overviews(feed: DataFrame) -> Cleaned:
     )
     checked = checked.withColumn("reason", reason)
     clean = checked.where(F.col("reason").isNull()).select(
-        F.col("requested_code").alias("fund_code"), "fund_name", "tracking_target"
+        F.col("requested_code").alias("fund_code"), "fund_name", "tracking_target", "fetched_at"
     )
     bad = checked.where(F.col("reason").isNotNull())
     return Cleaned(clean, lambda: quarantine_rows(bad, "overviews", F.col("reason"), ["requested_code"], F.col("returned_code")))

@@ -109,14 +109,6 @@ def index_reference(universe: DataFrame) -> DataFrame:
     return universe.select(*INDEX_KEYS).distinct()
 
 
-def industry_rule_table(spark: SparkSession, rules=INDUSTRY_RULES) -> DataFrame:
-    """The classification rules as a small literal table."""
-    return spark.createDataFrame(
-        [(code, name, order, keyword, list(exclusions)) for code, name, order, keyword, exclusions in rules],
-        "index_code string, index_name string, index_order int, keyword string, exclusions array<string>",
-    )
-
-
 def classify_industries(profiles: DataFrame, mapped_codes: DataFrame, rules=INDUSTRY_RULES) -> Cleaned:
     """Assign industry groups by keyword in each profile's tracking target.
 
@@ -171,27 +163,29 @@ def candidate_codes(shares: DataFrame) -> DataFrame:
     return latest_snapshot(shares).select(normalize_code("fund_code", "extract").alias("fund_code")).where(F.col("fund_code").isNotNull()).distinct()
 
 
+OVERVIEW_COLUMNS = ["fund_code", "fund_name", "tracking_target", "fetched_at"]
+
+
 def upsert_overviews(store: DataFrame | None, profiles: DataFrame, candidates: DataFrame) -> DataFrame:
     """Merge valid profiles into the stored overviews; last wins, nothing is removed.
 
     Pending codes are candidates absent from the store; their valid profiles are added.
-    A stored code keeps its row unless a newer valid profile is given, which replaces it.
-    Rerunning with the same inputs gives the same store.
+    A stored code keeps its row unless a profile fetched later exists, which replaces it.
+    Rerunning with the same inputs gives the same store.  Rows carry ``fetched_at``.
     """
-    columns = ["fund_code", "fund_name", "tracking_target"]
     spark = profiles.sparkSession
     if store is None:
-        store = spark.createDataFrame([], "fund_code string, fund_name string, tracking_target string")
-    store = store.select(*columns)
-    pending = candidates.select("fund_code").distinct().join(store.select("fund_code"), "fund_code", "left_anti")
-    fresh = profiles.select(*columns).join(pending, "fund_code", "left_semi")
-    refreshed = profiles.select(*columns).join(store.select("fund_code"), "fund_code", "left_semi")
-    merged = (
-        store.select(*columns, F.lit(0).alias("_rank"))
-        .unionByName(fresh.select(*columns, F.lit(1).alias("_rank")))
-        .unionByName(refreshed.select(*columns, F.lit(1).alias("_rank")))
+        store = spark.createDataFrame([], "fund_code string, fund_name string, tracking_target string, fetched_at timestamp")
+    store = store.select(*OVERVIEW_COLUMNS)
+    stored_codes = store.select("fund_code")
+    pending = candidates.select("fund_code").distinct().join(stored_codes, "fund_code", "left_anti")
+    fresh = profiles.select(*OVERVIEW_COLUMNS).join(pending, "fund_code", "left_semi")
+    refreshed = profiles.select(*OVERVIEW_COLUMNS).join(stored_codes, "fund_code", "left_semi")
+    # On equal fetch times the stored row stays.
+    merged = store.withColumn("_stored", F.lit(1)).unionByName(
+        fresh.unionByName(refreshed).withColumn("_stored", F.lit(0))
     )
-    return keep_last(merged, ["fund_code"], "_rank").select(*columns)
+    return keep_last(merged, ["fund_code"], ["fetched_at", "_stored"]).select(*OVERVIEW_COLUMNS)
 
 
 def rebuild_universe(universe: DataFrame, store: DataFrame, classified: DataFrame, rules=INDUSTRY_RULES) -> Cleaned:
