@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from capflow.plans import standardize as std
 from capflow.plans import subscriptions as sub
-from capflow.plans.universe import load_universe, trim_universe
+from capflow.plans.universe import profile_is_valid, trim_universe, universe_profile, universe_violations
 from capflow.sources.tables import Feeds
 
 
@@ -28,13 +28,21 @@ class EtfStudy:
     horizon: int = sub.HORIZON_ROWS
     _cache: dict = field(default_factory=dict, repr=False)
 
+    @cached_property
+    def universe_profile(self) -> dict:
+        """Rule counts and the fund count of the map: one small action, one row."""
+        return universe_profile(trim_universe(self.feeds["fund_index_map"])).first().asDict()
+
     @cached_property
     def universe(self) -> std.Cleaned:
-        """The validated map.  Its verdict is one small action; a rejected map gives no rows."""
-        checked = load_universe(self.feeds["fund_index_map"])
+        """The validated map; a rejected map gives no rows."""
         trimmed = trim_universe(self.feeds["fund_index_map"])
-        valid = checked.quarantine.limit(1).count() == 0
-        return std.Cleaned(trimmed if valid else trimmed.limit(0), checked.quarantine)
+        valid = profile_is_valid(self.universe_profile)
+        return std.Cleaned(trimmed if valid else trimmed.limit(0), lambda: universe_violations(trimmed))
+
+    @property
+    def fund_count(self) -> int:
+        return self.universe_profile["codes"] if profile_is_valid(self.universe_profile) else 0
 
     @cached_property
     def shares(self) -> std.Cleaned:
@@ -54,7 +62,7 @@ class EtfStudy:
 
     @cached_property
     def as_of_frame(self) -> DataFrame:
-        return sub.common_as_of_date(self.navs.rows, self.universe.rows, self.cap)
+        return sub.common_as_of_date(self.navs.rows, self.universe.rows, self.cap, self.fund_count)
 
     @cached_property
     def as_of_date(self) -> dt.date | None:
@@ -64,6 +72,8 @@ class EtfStudy:
 
     @cached_property
     def as_of(self) -> Column:
+        """The as-of date as a literal, so date cuts prune at the scans and no copy of the
+        NAV cleaning hides in a subquery."""
         return F.lit(self.as_of_date).cast("date")
 
     @cached_property

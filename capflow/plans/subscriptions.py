@@ -45,15 +45,19 @@ def _fund_codes(universe: DataFrame) -> DataFrame:
     return universe.select("fund_code")
 
 
-def common_as_of_date(navs: DataFrame, universe: DataFrame, cap: dt.date | str | None = None) -> DataFrame:
+def common_as_of_date(navs: DataFrame, universe: DataFrame, cap: dt.date | str | None = None, fund_count: int | None = None) -> DataFrame:
     """One row (``as_of_date``): the latest day, at or before ``cap``, on which every
     mapped fund has a clean NAV.  No row when there is none.
 
     Clean NAVs are unique per (fund, day), so a day qualifies when its mapped-row count
-    equals the number of mapped funds.  The count per day is combined map-side.
+    equals the number of mapped funds.  The count per day is combined map-side.  A known
+    ``fund_count`` is used as a literal; otherwise it is a scalar subquery.
     """
     codes = _fund_codes(universe)
-    fund_count = codes.agg(F.count_distinct("fund_code")).scalar()
+    if fund_count is None:
+        fund_count = codes.agg(F.count_distinct("fund_code")).scalar()
+    else:
+        fund_count = F.lit(int(fund_count))
     mapped = navs.join(codes, "fund_code", "left_semi")
     cap_day = as_date(cap)
     if cap_day is not None:

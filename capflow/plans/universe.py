@@ -27,27 +27,44 @@ INDUSTRY_RULES = (
 )
 
 
-def universe_violations(universe: DataFrame, expected_indexes: Mapping[str, tuple[str, int]] | None = None) -> DataFrame:
-    """Rule breaches of a trimmed map as (rule, count); empty when the map is valid.
-
-    Rules: not empty; no NULL or blank cell; six-digit fund codes, each once; index code,
-    name and order one-to-one; and, when given, exactly the expected index set.  All
-    rules come from one aggregate pass: a key is one-to-one with the index definition
-    when both have the same number of distinct values.
-    """
+def universe_profile(universe: DataFrame) -> DataFrame:
+    """One row of counts over a trimmed map: rows, blank cells, bad codes, distinct codes,
+    distinct index definitions and distinct index codes, names and orders."""
     string_columns = [name for name in UNIVERSE_COLUMNS if name != "index_order"]
     blank_cell = reduce(
         or_, [F.col(name).isNull() | (F.col(name) == "") for name in string_columns], F.col("index_order").isNull()
     )
-    definition = F.struct(*INDEX_KEYS)
-    counts = universe.agg(
+    return universe.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(blank_cell).alias("blank"),
         F.count_if(~F.coalesce(F.col("fund_code").rlike(SIX_DIGITS), F.lit(True))).alias("bad_code"),
         F.count_distinct("fund_code").alias("codes"),
-        F.count_distinct(definition).alias("definitions"),
+        F.count_distinct(F.struct(*INDEX_KEYS)).alias("definitions"),
         *[F.count_distinct(name).alias(f"distinct_{name}") for name in INDEX_KEYS],
     )
+
+
+def profile_is_valid(profile: dict) -> bool:
+    """Whether a collected :func:`universe_profile` row passes every rule."""
+    definitions = profile["definitions"]
+    return (
+        profile["rows"] > 0
+        and profile["blank"] == 0
+        and profile["bad_code"] == 0
+        and profile["rows"] == profile["codes"]
+        and all(profile[f"distinct_{name}"] == definitions for name in INDEX_KEYS)
+    )
+
+
+def universe_violations(universe: DataFrame, expected_indexes: Mapping[str, tuple[str, int]] | None = None) -> DataFrame:
+    """Rule breaches of a trimmed map as (rule, count); empty when the map is valid.
+
+    Rules: not empty; no NULL or blank cell; six-digit fund codes, each once; index code,
+    name and order one-to-one; and, when given, exactly the expected index set.  All
+    rules come from one aggregate pass: a key is one-to-one with the index definition
+    when both have the same number of distinct values.
+    """
+    counts = universe_profile(universe)
     rules = {
         "empty": F.when(F.col("rows") == 0, F.lit(1)),
         "null_or_blank_cell": F.col("blank"),
