@@ -66,14 +66,21 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, columns: tuple[str,
 
 
 class Feeds:
-    """Lazy access to the feeds of one data folder, each scanned at most once per plan."""
+    """Lazy access to the feeds of one data folder, each scanned at most once per plan.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``frames`` may supply some feeds as DataFrames from any other source (a stream's
+    micro-batch, another catalog, rows built in a test); the rest are read from
+    ``data_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
+            if self.data_dir is None:
+                raise KeyError(f"feed {name} was not given and there is no data folder")
             self._frames[name] = read_feed(self.spark, self.data_dir, name)
         return self._frames[name]
