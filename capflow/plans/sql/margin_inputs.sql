@@ -78,8 +78,14 @@ bars AS (
     FROM (SELECT *, CASE WHEN contains(bs_code, '.') THEN regexp_extract(bs_code, '[^.]*$') ELSE bs_code END AS c FROM daily_bars)
 ),
 sample_bars AS (
-    SELECT DISTINCT b.* FROM bars b
+    -- One bar per security, day and flag: repeats collapse, conflicting ones keep the
+    -- greatest close, then volume, then amount, with missing values lowest.
+    SELECT * FROM bars b
     WHERE (b.exchange, b.security_code) IN (SELECT (exchange, security_code) FROM selected)
+    QUALIFY row_number() OVER (
+        PARTITION BY exchange, security_code, trade_date, adjust_flag
+        ORDER BY close DESC NULLS LAST, volume DESC NULLS LAST, amount DESC NULLS LAST
+    ) = 1
 ),
 prices AS (
     SELECT r.trade_date, r.exchange, r.security_code, a.close, r.close AS close_unadjusted, r.volume, r.amount
