@@ -26,10 +26,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capflow.functions.parsing import security_type_label, security_type_order
+from capflow.functions.parsing import (
+    lenient_date,
+    lenient_number,
+    security_type_label,
+    security_type_order,
+    symbol_code,
+    symbol_exchange,
+)
 from capflow.operators.marking import daily_position_totals
 from capflow.operators.prefix import global_rank_and_running_sum
-from capflow.plans.standardize import standardize_bars
 
 DEFAULT_THRESHOLD = 0.8
 SAMPLE_KEY = ["exchange", "security_code"]
@@ -189,22 +195,43 @@ def pair_price_bars(bars: DataFrame, securities: DataFrame, start: dt.date | Non
     ``close`` comes from the adjusted bar; ``close_unadjusted``, ``volume`` and
     ``amount`` from the unadjusted one.  A day missing from either is dropped.  Exact
     repeats collapse; conflicting repeats of a bar keep the greatest values.
+
+    Bars are narrowed to the securities before their text is parsed, and both flags of a
+    day meet in one grouped aggregate rather than a self-join.
     """
-    parsed = standardize_bars(bars).join(F.broadcast(securities.select(*SAMPLE_KEY).distinct()), SAMPLE_KEY, "left_semi")
+    keyed = bars.select(
+        symbol_exchange("bs_code").alias("exchange"),
+        symbol_code("bs_code").alias("security_code"),
+        "trade_date",
+        "adjust_flag",
+        "close",
+        "volume",
+        "amount",
+    ).join(F.broadcast(securities.select(*SAMPLE_KEY).distinct()), SAMPLE_KEY, "left_semi")
+    parsed = keyed.select(
+        *SAMPLE_KEY,
+        lenient_date("trade_date").alias("trade_date"),
+        "adjust_flag",
+        lenient_number("close").alias("close"),
+        lenient_number("volume").alias("volume"),
+        lenient_number("amount").alias("amount"),
+    ).where(F.col("trade_date").isNotNull())
     if start is not None:
         parsed = parsed.where(F.col("trade_date") >= F.lit(start))
     if end is not None:
         parsed = parsed.where(F.col("trade_date") <= F.lit(end))
-    one_bar = parsed.groupBy("trade_date", *SAMPLE_KEY, "adjust_flag").agg(
-        F.max(F.struct("close", "volume", "amount")).alias("bar")
+    flag = F.col("adjust_flag")
+    paired = parsed.groupBy("trade_date", *SAMPLE_KEY).agg(
+        F.max(F.when(flag == "3", F.struct("close", "volume", "amount"))).alias("raw"),
+        F.max(F.when(flag == "1", F.struct("close"))).alias("adjusted"),
     )
-    raw = one_bar.where(F.col("adjust_flag") == "3").select(
-        "trade_date", *SAMPLE_KEY,
-        F.col("bar.close").alias("close_unadjusted"), F.col("bar.volume").alias("volume"), F.col("bar.amount").alias("amount"),
-    )
-    adjusted = one_bar.where(F.col("adjust_flag") == "1").select("trade_date", *SAMPLE_KEY, F.col("bar.close").alias("close"))
-    return raw.join(adjusted, ["trade_date", *SAMPLE_KEY], "inner").select(
-        "trade_date", *SAMPLE_KEY, "close", "close_unadjusted", "volume", "amount"
+    return paired.where(F.col("raw").isNotNull() & F.col("adjusted").isNotNull()).select(
+        "trade_date",
+        *SAMPLE_KEY,
+        F.col("adjusted.close").alias("close"),
+        F.col("raw.close").alias("close_unadjusted"),
+        F.col("raw.volume").alias("volume"),
+        F.col("raw.amount").alias("amount"),
     )
 
 
