@@ -251,21 +251,12 @@ def margin_profitability(
     """The whole margin study; returns the profit curve.
 
     With ``output_dir`` the sample, coverage, type roll-up, missing prices and curve are
-    published together, after checking that coverage and profit ratios lie in [0, 1].
+    published together, only if coverage and profit ratios lie in [0, 1] and the sample
+    keeps its laws (otherwise the broken laws are raised and nothing is published).
     """
     study = _margin_study(spark, data_dir, threshold)
-    if output_dir:
+    if output_dir and study.publish(output_dir) is None:
         raise_if_any(study.law_breaches, "margin result laws broken")
-        publish_tables(
-            {
-                "sample": study.sample,
-                "security_type_rollup": study.type_rollup,
-                "sample_coverage": study.coverage,
-                "missing_prices": study.missing,
-                "profit_ratio": study.curve,
-            },
-            output_dir,
-        )
     return study.curve
 
 

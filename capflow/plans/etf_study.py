@@ -6,7 +6,6 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,23 +161,24 @@ class EtfStudy:
     def publish(self, output_dir: str, review_dir: str | None = None) -> str:
         """Write all six result tables as one published group, plus the quarantine.
 
-        Batches feed five of the outputs, so they are persisted for the duration of the
-        write (memory and disk, so a lost executor recomputes only its partitions).  Review
-        tables are exported as CSV with a byte-order mark when ``review_dir`` is given.
-        Returns the run id.
+        Batches are staged first and the roll-ups are computed from the staged files, so
+        the five dependent outputs neither recompute the cleaning nor hold it in memory,
+        and a lost executor resumes from the written batches.  Review tables are exported
+        as CSV with a byte-order mark when ``review_dir`` is given.  Returns the run id.
         """
         from capflow.sources.export import export_csv
-        from capflow.sources.publish import publish_tables
-
-        persisted = self.batches.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.valued = sub.Batches(persisted, self.valued.dividend_events, self.valued.quarantine)
-            self.__dict__.pop("day_totals", None)
-            tables = {**self.results(), "quarantine": self.quarantine}
-            run_id = publish_tables(tables, output_dir)
-            if review_dir:
-                for name, frame in self.reviews().items():
-                    export_csv(frame, f"{review_dir}/{name}", order_by=frame.columns[:2])
-            return run_id
-        finally:
-            persisted.unpersist()
+        from capflow.sources.publish import RunWriter
+
+        writer = RunWriter(self.feeds.spark, output_dir)
+        staged = writer.stage_and_read("batches", self.batches, ["fund_code", "subscription_date"])
+        self.valued = sub.Batches(staged, self.valued.dividend_events, self.valued.quarantine)
+        self.__dict__.pop("day_totals", None)
+        for name, frame in self.results().items():
+            if name != "batches":
+                writer.stage(name, frame)
+        writer.stage("quarantine", self.quarantine)
+        run_id = writer.commit()
+        if review_dir:
+            for name, frame in self.reviews().items():
+                export_csv(frame, f"{review_dir}/{name}", order_by=frame.columns[:2])
+        return run_id

@@ -287,7 +287,7 @@ def value_range_report(
     )
     dividends = std.dividend_rows(dividend_feed, universe)
     margin = std.standardize_margin(margin_feed).rows
-    everything = pair_price_bars(bars, std.standardize_bars(bars).select("exchange", "security_code").distinct())
+    everything = pair_price_bars(bars, None)
     reports = [
         rule_counts(
             shares,

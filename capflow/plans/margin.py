@@ -20,6 +20,7 @@ Plan shape:
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 from dataclasses import dataclass
 
@@ -189,15 +190,16 @@ def sample_coverage(margin: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
-def pair_price_bars(bars: DataFrame, securities: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+def pair_price_bars(bars: DataFrame, securities: DataFrame | None, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Daily prices of ``securities``: the unadjusted (flag 3) and adjusted (flag 1) bars paired.
 
     ``close`` comes from the adjusted bar; ``close_unadjusted``, ``volume`` and
     ``amount`` from the unadjusted one.  A day missing from either is dropped.  Exact
     repeats collapse; conflicting repeats of a bar keep the greatest values.
 
-    Bars are narrowed to the securities before their text is parsed, and both flags of a
-    day meet in one grouped aggregate rather than a self-join.
+    Bars are narrowed to the securities (a bounded sample, broadcast) before their text
+    is parsed, and both flags of a day meet in one grouped aggregate rather than a
+    self-join.  With ``securities`` None every security is paired.
     """
     keyed = bars.select(
         symbol_exchange("bs_code").alias("exchange"),
@@ -207,7 +209,9 @@ def pair_price_bars(bars: DataFrame, securities: DataFrame, start: dt.date | Non
         "close",
         "volume",
         "amount",
-    ).join(F.broadcast(securities.select(*SAMPLE_KEY).distinct()), SAMPLE_KEY, "left_semi")
+    )
+    if securities is not None:
+        keyed = keyed.join(F.broadcast(securities.select(*SAMPLE_KEY).distinct()), SAMPLE_KEY, "left_semi")
     parsed = keyed.select(
         *SAMPLE_KEY,
         lenient_date("trade_date").alias("trade_date"),
@@ -368,6 +372,35 @@ class MarginStudy:
         self.prices = pair_price_bars(self.bars, self.selected, self.price_start, self.price_end)
         self.entries = entry_prices(self.margin, self.selected, self.prices)
 
+    def fixed_to(self, sample: DataFrame) -> MarginStudy:
+        """The same study with the sample taken from ``sample`` (for example the staged
+        sample table of a run), so every later output derives from the written rows."""
+        fixed = copy.copy(self)
+        fixed.selected = sample
+        fixed.sample = sample
+        fixed.prices = pair_price_bars(self.bars, sample, self.price_start, self.price_end)
+        fixed.entries = entry_prices(self.margin, sample, fixed.prices)
+        return fixed
+
+    def publish(self, output_dir: str) -> str | None:
+        """Publish sample, type roll-up, coverage, missing prices and curve as one run.
+
+        The sample is staged first and the rest is computed from it.  Nothing becomes
+        visible when a coverage or profit ratio leaves [0, 1] or the sample breaks its
+        laws; the broken laws are returned by :attr:`law_breaches`.
+        """
+        from capflow.sources.publish import RunWriter
+
+        writer = RunWriter(self.margin.sparkSession, output_dir)
+        fixed = self.fixed_to(writer.stage_and_read("sample", self.sample, ["rank"]))
+        coverage = writer.stage_and_read("sample_coverage", fixed.coverage, ["trade_date"])
+        curve = writer.stage_and_read("profit_ratio", fixed.curve, ["evaluation_date"])
+        if result_law_breaches(fixed.selected, coverage, curve, self.threshold).limit(1).count() > 0:
+            return None
+        writer.stage("security_type_rollup", fixed.type_rollup)
+        writer.stage("missing_prices", fixed.missing)
+        return writer.commit()
+
     @property
     def summary(self) -> DataFrame:
         return sample_summary(self.selected, self.ranked)

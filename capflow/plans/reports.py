@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from capflow.operators.prefix import global_rank_and_running_sum
+
 DISPLAY_COLUMNS = ["report", "position", "code", "label", "day", "value_text"]
 
 
@@ -23,11 +25,16 @@ def percent_text(share, digits: int = 1) -> F.Column:
 
 
 def split_review(splits: DataFrame) -> DataFrame:
-    """Parsed splits, newest first, with the ratio shown as ``1:x``."""
-    ordered = Window.orderBy(F.col("split_date").desc(), F.col("fund_code").asc(), F.col("split_type").asc(), F.col("split_ratio").asc())
-    return splits.select(
+    """Parsed splits, newest first, with the ratio shown as ``1:x``.
+
+    Positions come from the range-partitioned rank, so the table is never gathered into
+    one task however many splits accumulate.
+    """
+    order = [F.col("split_date").desc(), F.col("fund_code").asc(), F.col("split_type").asc(), F.col("split_ratio").asc()]
+    ranked = global_rank_and_running_sum(splits.withColumn("_one", F.lit(1).cast("long")), order, "_one", rank_name="_position")
+    return ranked.select(
         F.lit("split_review").alias("report"),
-        F.row_number().over(ordered).cast("long").alias("position"),
+        F.col("_position").cast("long").alias("position"),
         F.col("fund_code").alias("code"),
         F.col("split_type").alias("label"),
         F.col("split_date").alias("day"),

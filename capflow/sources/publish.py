@@ -34,6 +34,41 @@ def run_path(target_dir: str, run_id: str, name: str) -> str:
     return f"{target_dir.rstrip('/')}/{RUNS}/{run_id}/{name}"
 
 
+class RunWriter:
+    """Stages the tables of one run; nothing is visible to readers until :meth:`commit`.
+
+    A staged table can be read back with :meth:`stage_and_read`, so later tables of the
+    same run are computed from the written rows: their lineage starts at the staged
+    files, and a lost executor recomputes from there, not from the raw feeds.
+    """
+
+    def __init__(self, spark, target_dir: str, run_id: str | None = None):
+        self.spark = spark
+        self.target_dir = target_dir.rstrip("/")
+        self.run_id = run_id or new_run_id()
+        self.tables: list[str] = []
+
+    def stage(self, name: str, frame: DataFrame, sort_within: list[str] | None = None) -> None:
+        ordered = frame.sortWithinPartitions(*sort_within) if sort_within else frame
+        ordered.write.mode("errorifexists").option("compression", "zstd").parquet(run_path(self.target_dir, self.run_id, name))
+        self.tables.append(name)
+
+    def stage_and_read(self, name: str, frame: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
+        self.stage(name, frame, sort_within)
+        return self.spark.read.parquet(run_path(self.target_dir, self.run_id, name))
+
+    def commit(self) -> str:
+        """Append the run to the manifest, making the whole group visible at once."""
+        if not self.tables:
+            raise ValueError("nothing to publish")
+        marker = self.spark.createDataFrame(
+            [(self.run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(self.tables))],
+            "run_id string, published_at timestamp, tables array<string>",
+        )
+        marker.coalesce(1).write.mode("append").json(f"{self.target_dir}/{MANIFEST}")
+        return self.run_id
+
+
 def publish_tables(tables: Mapping[str, DataFrame], target_dir: str, run_id: str | None = None, sort_within: Mapping[str, list[str]] | None = None) -> str:
     """Stage every table of the group, then mark the run complete; returns the run id.
 
@@ -42,17 +77,10 @@ def publish_tables(tables: Mapping[str, DataFrame], target_dir: str, run_id: str
     """
     if not tables:
         raise ValueError("nothing to publish")
-    run_id = run_id or new_run_id()
-    spark = next(iter(tables.values())).sparkSession
+    writer = RunWriter(next(iter(tables.values())).sparkSession, target_dir, run_id)
     for name, frame in tables.items():
-        ordered = frame.sortWithinPartitions(*sort_within[name]) if sort_within and name in sort_within else frame
-        ordered.write.mode("errorifexists").option("compression", "zstd").parquet(run_path(target_dir, run_id, name))
-    marker = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))],
-        "run_id string, published_at timestamp, tables array<string>",
-    )
-    marker.coalesce(1).write.mode("append").json(f"{target_dir.rstrip('/')}/{MANIFEST}")
-    return run_id
+        writer.stage(name, frame, (sort_within or {}).get(name))
+    return writer.commit()
 
 
 def published_runs(spark: SparkSession, target_dir: str) -> DataFrame:

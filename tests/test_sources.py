@@ -84,3 +84,16 @@ def test_nav_bundle_reports_failures(spark, data_root, scratch):
             read_published(spark, out, "navs")
     else:
         assert read_published(spark, out, "navs").count() == outcomes.agg({"nav_rows": "sum"}).first()[0]
+
+
+def test_study_publish_groups(spark, small_dir, scratch):
+    etf_dir, margin_dir, review_dir = (os.path.join(scratch, name) for name in ("etf", "margin", "review"))
+    summary = jobs.etf_profitability(spark, small_dir, output_dir=etf_dir, review_dir=review_dir)
+    published = read_published(spark, etf_dir, "summary")
+    assert sorted(map(tuple, published.collect())) == sorted(map(tuple, summary.collect()))
+    for name in ("split_adjustments", "batches", "dividend_events", "index_daily_batches", "index_daily_ratios", "quarantine"):
+        read_published(spark, etf_dir, name).count()
+    assert read_exported_csv(spark, os.path.join(review_dir, "component_review")).count() > 0
+    curve = jobs.margin_profitability(spark, small_dir, output_dir=margin_dir)
+    assert read_published(spark, margin_dir, "profit_ratio").count() == curve.count()
+    assert read_published(spark, margin_dir, "sample").count() == jobs.first_day_sample(spark, small_dir).count()
