@@ -10,11 +10,26 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capflow.functions.calendar import as_date
+from capflow.functions.codes import normalize_code
+from capflow.functions.parsing import (
+    decode_security_type,
+    lenient_date,
+    lenient_number,
+    security_type_label,
+    security_type_order,
+    split_ratio,
+    strict_violation,
+    symbol_code,
+    symbol_exchange,
+    vendor_symbol,
+)
 from capflow.operators.quality import raise_if_any
 from capflow.functions import calendar as calendar_plan
 from capflow.plans import ingest, margin, reports, validation
@@ -522,3 +537,170 @@ def publish_share_group(spark: SparkSession, data_dir: str, target_dir: str | No
         sort_within={"shares": ["fund_code", "date"]},
     )
     return read_published(spark, target_dir, "shares")
+
+
+# ---------------------------------------------------------------------------
+# Building blocks as jobs: each runs one step of the studies over the whole feeds
+
+
+def scan_feed(spark: SparkSession, data_dir: str, table: str = "etf_share_feed") -> DataFrame:
+    """One landed feed with its contract's columns checked and projected."""
+    return Feeds(spark, data_dir)[table]
+
+
+def load_base_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated part of the map (industry groups removed), five columns, trimmed."""
+    base = universe_plan.curated_base(universe_plan.trim_universe(Feeds(spark, data_dir)["fund_index_map"]))
+    return base.select("index_code", "index_name", "index_order", "fund_code", "fund_name")
+
+
+def combine_splits(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Per fund and day within the fund's share range: multiplied ratios and joined split types."""
+    return _study(spark, data_dir, cap).flows.combined_splits
+
+
+def subscription_batches(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Fund-days with a positive split-adjusted net subscription (before valuation)."""
+    net = _study(spark, data_dir, cap).flows.net_subscriptions
+    return net.where(F.col("net_subscription_shares") > 0).select(
+        "fund_code", F.col("date").alias("subscription_date"), "net_subscription_shares"
+    )
+
+
+def nav_timeline(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Mapped NAVs up to the as-of date, numbered per fund, with horizon and as-of values."""
+    study = _study(spark, data_dir, cap)
+    return sub.nav_timeline(study.navs.rows, study.universe.rows, study.as_of, study.horizon)
+
+
+def first_day_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive margin purchases of the earliest trade date."""
+    clean = std.standardize_margin(Feeds(spark, data_dir)["margin_feed"]).rows
+    day = margin.first_day(clean)
+    return clean.where((F.col("trade_date") == F.lit(day)) & (F.col("financing_buy_amount") > 0))
+
+
+def cumulative_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every positive first-day purchase ranked by amount with running amount and share."""
+    study = _margin_study(spark, data_dir)
+    return study.ranked.drop("_before", "_day_total")
+
+
+def security_type_summary(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Per security type of the sample: count, amount and share of the sample total."""
+    return margin.security_type_summary(_margin_study(spark, data_dir, threshold).sample)
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed feed: keys delivered more than once, and keys whose deliveries disagree."""
+    feeds = Feeds(spark, data_dir)
+    keyed = {
+        "etf_share_feed": (feeds["etf_share_feed"].select(normalize_code("fund_code").alias("fund_code"), F.col("stat_date").alias("date"), "total_shares", "exchange", "fund_name"), ["fund_code", "date"]),
+        "etf_nav_feed": (feeds["etf_nav_feed"].select(normalize_code("fund_code").alias("fund_code"), "trade_date", "unit_nav", "daily_return_pct"), ["fund_code", "trade_date"]),
+        "margin_feed": (feeds["margin_feed"].select("trade_date", "exchange", "security_code", "security_name", "financing_buy_amount"), ["trade_date", "exchange", "security_code"]),
+        "security_list": (feeds["security_list"], ["bs_code"]),
+        "daily_bars": (feeds["daily_bars"], ["bs_code", "trade_date", "adjust_flag"]),
+        "fund_index_map": (universe_plan.trim_universe(feeds["fund_index_map"]), ["fund_code"]),
+    }
+    reports = []
+    for table, (frame, key) in keyed.items():
+        per_key = frame.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*[c for c in frame.columns if c not in key])).alias("versions")
+        )
+        reports.append(
+            per_key.agg(
+                F.count_if(F.col("rows") > 1).alias("repeated_keys"), F.count_if(F.col("versions") > 1).alias("conflicting_keys")
+            ).select(F.lit(table).alias("table_name"), F.lit(", ".join(key)).alias("key"), "repeated_keys", "conflicting_keys")
+        )
+    result = reports[0]
+    for report in reports[1:]:
+        result = result.unionByName(report)
+    return result
+
+
+def check_join_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup sides that must be unique per join key, with the number of repeated keys.
+
+    Covers the fund map, clean shares and NAVs, combined splits, the security master and
+    paired prices; every count should be 0.
+    """
+    feeds = Feeds(spark, data_dir)
+    lookups = {
+        "fund_index_map": (universe_plan.trim_universe(feeds["fund_index_map"]), ["fund_code"]),
+        "shares": (std.standardize_shares(feeds["etf_share_feed"]).rows, ["fund_code", "date"]),
+        "navs": (std.standardize_navs(feeds["etf_nav_feed"]).rows, ["fund_code", "trade_date"]),
+        "splits": (std.standardize_splits(feeds["etf_split_feed"]).rows, ["fund_code", "split_date", "split_type", "split_ratio"]),
+        "security_master": (std.standardize_security_list(feeds["security_list"]).rows.where(F.col("exchange").isNotNull()), ["exchange", "security_code"]),
+        "prices": (margin.pair_price_bars(feeds["daily_bars"], None), ["trade_date", "exchange", "security_code"]),
+    }
+    reports = []
+    for name, (frame, key) in lookups.items():
+        repeated = frame.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+        reports.append(
+            repeated.agg(F.count(F.lit(1)).alias("repeated_keys")).select(
+                F.lit(name).alias("lookup"), F.lit(", ".join(key)).alias("key"), "repeated_keys"
+            )
+        )
+    result = reports[0]
+    for report in reports[1:]:
+        result = result.unionByName(report)
+    return result
+
+
+def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct fund code as delivered in the share feed, cleaned in each mode."""
+    raw = Feeds(spark, data_dir)["etf_share_feed"].select(F.col("fund_code").alias("raw_code")).distinct()
+    return raw.select(
+        "raw_code", *[normalize_code("raw_code", mode).alias(f"code_{mode}") for mode in ("pad", "float", "float_trim", "strict", "extract")]
+    )
+
+
+def parse_split_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each split ratio text with its parsed value (new shares per old share) and validity."""
+    feed = Feeds(spark, data_dir)["etf_split_feed"]
+    return feed.select(
+        normalize_code("fund_code").alias("fund_code"), "split_date", "split_ratio_text", split_ratio("split_ratio_text").alias("split_ratio")
+    ).withColumn("valid", F.col("split_ratio").isNotNull())
+
+
+def vendor_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor symbols split into (exchange, code) and rebuilt from them."""
+    listing = Feeds(spark, data_dir)["security_list"]
+    keyed = listing.select("bs_code", symbol_exchange("bs_code").alias("exchange"), symbol_code("bs_code").alias("security_code"))
+    return keyed.withColumn("rebuilt_symbol", vendor_symbol("exchange", "security_code"))
+
+
+def decode_security_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor type code with its type name, report label and display order."""
+    codes = Feeds(spark, data_dir)["security_list"].select(F.col("type").alias("type_code")).distinct()
+    named = codes.withColumn("security_type", decode_security_type("type_code"))
+    return named.select(
+        "type_code", "security_type", security_type_label("security_type").alias("security_type_name"),
+        security_type_order("security_type").alias("security_type_order"),
+    )
+
+
+def coerce_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily-bar text parsed to day and numbers, with a flag for non-blank text that failed."""
+    bars = Feeds(spark, data_dir)["daily_bars"]
+    parsed = {name: lenient_number(name) for name in ("close", "volume", "amount")}
+    day = lenient_date("trade_date")
+    return bars.select(
+        "bs_code", "adjust_flag", day.alias("trade_date"), *[column.alias(name) for name, column in parsed.items()],
+        reduce(or_, [strict_violation(name, column) for name, column in parsed.items()], strict_violation("trade_date", day)).alias("rejected"),
+    )
+
+
+def calendar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange's landed share range: each calendar year touched, the six-month look-back
+    from the last day, and the range ends as ``yyyyMMdd`` request keys."""
+    spans = Feeds(spark, data_dir)["etf_share_feed"].groupBy("exchange").agg(
+        F.min("stat_date").alias("first_date"), F.max("stat_date").alias("last_date")
+    )
+    return spans.select(
+        "exchange", "first_date", "last_date",
+        F.explode(calendar_plan.years_touched(F.col("first_date"), F.col("last_date"))).alias("year"),
+        calendar_plan.six_months_before(F.col("last_date")).alias("six_months_before_last"),
+        calendar_plan.compact_day(F.col("first_date")).alias("first_key"),
+        calendar_plan.compact_day(F.col("last_date")).alias("last_key"),
+    )

@@ -77,6 +77,7 @@ class Flows:
     net_subscriptions: DataFrame
     split_adjustments: DataFrame
     misaligned_splits: DataFrame
+    combined_splits: DataFrame
 
 
 def net_subscriptions(shares: DataFrame, splits: DataFrame, universe: DataFrame, as_of: Column) -> Flows:
@@ -144,7 +145,7 @@ def net_subscriptions(shares: DataFrame, splits: DataFrame, universe: DataFrame,
             "net_subscription_shares",
         )
     )
-    return Flows(net, adjustments, misaligned)
+    return Flows(net, adjustments, misaligned, combined.drop("first_date"))
 
 
 def nav_timeline(navs: DataFrame, universe: DataFrame, as_of: Column, horizon: int = HORIZON_ROWS) -> DataFrame:
