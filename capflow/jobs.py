@@ -561,10 +561,7 @@ def combine_splits(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
 
 def subscription_batches(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
     """Fund-days with a positive split-adjusted net subscription (before valuation)."""
-    net = _study(spark, data_dir, cap).flows.net_subscriptions
-    return net.where(F.col("net_subscription_shares") > 0).select(
-        "fund_code", F.col("date").alias("subscription_date"), "net_subscription_shares"
-    )
+    return _study(spark, data_dir, cap).candidates
 
 
 def nav_timeline(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
@@ -704,3 +701,186 @@ def calendar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         calendar_plan.compact_day(F.col("first_date")).alias("first_key"),
         calendar_plan.compact_day(F.col("last_date")).alias("last_key"),
     )
+
+
+def _mapped_codes(feeds: Feeds) -> DataFrame:
+    return load_universe(feeds["fund_index_map"]).rows.select("fund_code")
+
+
+def load_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean shares (one per fund and day, latest delivery, above zero) of mapped funds only."""
+    feeds = Feeds(spark, data_dir)
+    return std.standardize_shares(feeds["etf_share_feed"]).rows.join(_mapped_codes(feeds), "fund_code", "left_semi")
+
+
+def load_navs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean NAVs of mapped funds only, keyed by (fund_code, date)."""
+    feeds = Feeds(spark, data_dir)
+    navs = std.standardize_navs(feeds["etf_nav_feed"]).rows.join(_mapped_codes(feeds), "fund_code", "left_semi")
+    return navs.withColumnRenamed("trade_date", "date")
+
+
+def standardize_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One margin-detail row per (trade_date, exchange, security_code), codes padded to six."""
+    return std.standardize_margin(Feeds(spark, data_dir)["margin_feed"]).rows
+
+
+def standardize_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor list split into exchange and code, types decoded, dates parsed; repeated keys removed."""
+    return std.standardize_security_list(Feeds(spark, data_dir)["security_list"]).rows
+
+
+def splits_in_range(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Parsed splits of mapped funds that fall within the fund's first and last share dates
+    (shares cut at the as-of date), one row per split event."""
+    return _study(spark, data_dir, cap).flows.in_range_splits.select("fund_code", "split_date", "split_type", "split_ratio", "first_date", "last_date")
+
+
+def attach_splits(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Every share row of a mapped fund with the previous row's shares and that day's combined
+    split, if any (NULL split columns on ordinary days)."""
+    return _study(spark, data_dir, cap).flows.share_rows
+
+
+def entry_nav(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Each candidate batch with the NAV and NAV position of exactly its subscription date."""
+    return _study(spark, data_dir, cap).entries.select(
+        "fund_code", "subscription_date", "net_subscription_shares", "entry_unit_nav", "entry_nav_position"
+    )
+
+
+def as_of_nav(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Each mapped fund's NAV and NAV position on the common as-of date."""
+    study = _study(spark, data_dir, cap)
+    return study.timeline.where(F.col("trade_date") == study.as_of).select(
+        "fund_code", F.col("trade_date").alias("as_of_date"), F.col("unit_nav").alias("as_of_unit_nav"),
+        F.col("nav_position").alias("as_of_nav_position"),
+    )
+
+
+def horizon_nav(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Per priced batch: the NAV and date 60 NAV rows after entry, capped at the as-of row,
+    and whether the full horizon was reached."""
+    return _study(spark, data_dir, cap).priced.select(
+        "fund_code", "subscription_date", "entry_unit_nav", "return_60_date", "return_60_unit_nav", "completed_60_trade_days"
+    )
+
+
+def eligible_dividends(spark: SparkSession, data_dir: str, cap=None, exit_column: str = "return_60_date") -> DataFrame:
+    """Dividends credited to each batch by its horizon exit (``exit_column`` picks the exit:
+    ``return_60_date`` or ``as_of_date``)."""
+    study = _study(spark, data_dir, cap)
+    events = sub.eligible_dividend_events(study.priced, study.dividends.rows, exit_column)
+    return events.select(
+        "fund_code", "subscription_date", exit_column, "record_date", "ex_date", "payment_date", "cash_dividend_per_share"
+    )
+
+
+def batch_dividends(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Per priced batch: eligible cash per share by the horizon exit and by the as-of date, 0 if none."""
+    study = _study(spark, data_dir, cap)
+    cash = sub.batch_cash_dividends(sub.eligible_dividend_events(study.priced, study.dividends.rows))
+    return sub.with_cash_dividends(study.priced, cash).select(
+        "fund_code", "subscription_date", "return_60_date", "as_of_date",
+        "cash_dividend_per_share_60_trade_days", "cash_dividend_per_share_to_date",
+    )
+
+
+def batch_returns(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Per priced batch: amount, both returns with dividends, flags, profitable amounts and weights."""
+    study = _study(spark, data_dir, cap)
+    cash = sub.batch_cash_dividends(sub.eligible_dividend_events(study.priced, study.dividends.rows))
+    return sub.batch_returns(sub.with_cash_dividends(study.priced, cash))
+
+
+def attach_index(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Candidate batches with their fund name and index keys."""
+    study = _study(spark, data_dir, cap)
+    return sub.attach_index(study.candidates, study.universe.rows)
+
+
+def check_batch_navs(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Batches missing their entry or as-of NAV, one row per missing value; empty when all
+    batches can be valued (the horizon NAV falls back to the as-of NAV, so it is never missing)."""
+    entries = _study(spark, data_dir, cap).entries
+    missing = F.array_compact(
+        F.array(
+            F.when(F.col("entry_unit_nav").isNull(), F.lit("entry_unit_nav")),
+            F.when(F.col("entry_unit_nav").isNotNull() & F.col("as_of_unit_nav").isNull(), F.lit("as_of_unit_nav")),
+        )
+    )
+    return entries.select("fund_code", "subscription_date", F.explode(missing).alias("missing_nav"))
+
+
+def overall_summary(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """The grand-total row of the index summary (present even when there are no batches)."""
+    return index_summary(spark, data_dir, cap).where(F.col("index_code") == sub.ALL_INDEX[0])
+
+
+def index_totals(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """Every mapped index, with zero amounts and counts where it had no batches."""
+    return index_summary(spark, data_dir, cap).where(F.col("index_code") != sub.ALL_INDEX[0])
+
+
+def index_summary_display(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
+    """The index summary for review: ratios as percent text, a dash where nothing was subscribed."""
+    return reports.summary_display(index_summary(spark, data_dir, cap))
+
+
+def latest_share_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last-arriving share delivery per (fund, day), before value rules."""
+    return std.latest_shares(Feeds(spark, data_dir)["etf_share_feed"])
+
+
+def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exchange's share deliveries combined into one table, aligned by column name.
+
+    Columns one exchange lacks are filled with NULL; rows of other exchanges are not kept.
+    """
+    feed = Feeds(spark, data_dir)["etf_share_feed"]
+    slices = [feed.where(F.col("exchange") == name) for name in validation.EXCHANGES]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), slices)
+
+
+def universe_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean share fund code with whether the fund map holds it (semi and anti join)."""
+    feeds = Feeds(spark, data_dir)
+    codes = std.standardize_shares(feeds["etf_share_feed"]).rows.select("fund_code").distinct()
+    mapped = _mapped_codes(feeds)
+    return codes.join(mapped, "fund_code", "left_semi").withColumn("mapped", F.lit(True)).unionByName(
+        codes.join(mapped, "fund_code", "left_anti").withColumn("mapped", F.lit(False))
+    )
+
+
+def index_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct (index_code, index_name, index_order) of the validated map."""
+    return universe_plan.index_reference(load_universe(Feeds(spark, data_dir)["fund_index_map"]).rows)
+
+
+def check_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of broken fund-map rules (empty cells, bad or repeated codes, index keys not one-to-one)."""
+    return load_universe(Feeds(spark, data_dir)["fund_index_map"]).quarantine
+
+
+def first_day_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every positive first-day purchase with its security type, label, order and rank within type."""
+    study = _margin_study(spark, data_dir)
+    return margin.annotate_types(study.ranked.drop("_before", "_day_total"), study.master)
+
+
+def type_rank(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Sample securities ranked from 1 within their security type by amount."""
+    return _margin_study(spark, data_dir, threshold).sample.select(
+        "security_type", "type_rank", "exchange", "security_code", "security_name", "financing_buy_amount", "rank"
+    )
+
+
+def coverage_sample(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """The shortest ranked prefix of first-day purchases reaching ``threshold``, crossing row included."""
+    return _margin_study(spark, data_dir, threshold).selected.drop("_before", "_day_total")
+
+
+def merge_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unadjusted and adjusted daily bars of every security paired by day; a day missing from
+    either flag is dropped."""
+    return margin.pair_price_bars(Feeds(spark, data_dir)["daily_bars"], None)

@@ -79,6 +79,24 @@ class EtfStudy:
     def flows(self) -> sub.Flows:
         return sub.net_subscriptions(self.shares.rows, self.splits.rows, self.universe.rows, self.as_of)
 
+    @cached_property
+    def timeline(self) -> DataFrame:
+        return sub.nav_timeline(self.navs.rows, self.universe.rows, self.as_of, self.horizon)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return sub.subscription_candidates(self.flows.net_subscriptions)
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """Candidate batches with their entry NAV row (NULL when the fund has none that day)."""
+        return sub.attach_entry_navs(self.candidates, self.timeline)
+
+    @cached_property
+    def priced(self) -> DataFrame:
+        """Batches with an entry NAV, with their horizon and as-of exits."""
+        return sub.exit_navs(self.entries, self.as_of)
+
     @cached_property
     def valued(self) -> sub.Batches:
         return sub.value_batches(

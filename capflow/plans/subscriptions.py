@@ -78,6 +78,8 @@ class Flows:
     split_adjustments: DataFrame
     misaligned_splits: DataFrame
     combined_splits: DataFrame
+    in_range_splits: DataFrame
+    share_rows: DataFrame
 
 
 def net_subscriptions(shares: DataFrame, splits: DataFrame, universe: DataFrame, as_of: Column) -> Flows:
@@ -145,7 +147,7 @@ def net_subscriptions(shares: DataFrame, splits: DataFrame, universe: DataFrame,
             "net_subscription_shares",
         )
     )
-    return Flows(net, adjustments, misaligned, combined.drop("first_date"))
+    return Flows(net, adjustments, misaligned, combined.drop("first_date"), in_range, flows)
 
 
 def nav_timeline(navs: DataFrame, universe: DataFrame, as_of: Column, horizon: int = HORIZON_ROWS) -> DataFrame:
@@ -206,40 +208,46 @@ BATCH_COLUMNS = (
 )
 
 
-def value_batches(
-    net: DataFrame,
-    navs: DataFrame,
-    dividends: DataFrame,
-    universe: DataFrame,
-    as_of: Column,
-    horizon: int = HORIZON_ROWS,
-) -> Batches:
-    """Value every batch at the horizon and at the as-of date, dividends included.
-
-    ``return = (exit NAV + dividends - entry NAV) / entry NAV``, evaluated in that order;
-    profitable means strictly above zero.  Splits do not adjust NAVs.  A batch without a
-    NAV on its own date is quarantined.
-    """
-    timeline = nav_timeline(navs, universe, as_of, horizon)
-    candidates = net.where(F.col("net_subscription_shares") > 0).select(
+def subscription_candidates(net: DataFrame) -> DataFrame:
+    """Fund-days with a positive split-adjusted net subscription: the batches to value."""
+    return net.where(F.col("net_subscription_shares") > 0).select(
         "fund_code", F.col("date").alias("subscription_date"), "net_subscription_shares"
     )
+
+
+def attach_entry_navs(candidates: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Each candidate batch with the NAV row of exactly its subscription date (left join).
+
+    Carries the entry NAV, its position in the fund's timeline and the horizon and as-of
+    values of that row; all are NULL when the fund has no NAV on that day.
+    """
     entries = timeline.select(
         "fund_code",
         F.col("trade_date").alias("subscription_date"),
         F.col("unit_nav").alias("entry_unit_nav"),
+        F.col("nav_position").alias("entry_nav_position"),
         "horizon_unit_nav",
         "horizon_date",
         "as_of_unit_nav",
     )
-    joined = candidates.join(entries, ["fund_code", "subscription_date"], "left")
-    missing_nav = joined.where(F.col("entry_unit_nav").isNull()).select(
+    return candidates.join(entries, ["fund_code", "subscription_date"], "left")
+
+
+def batches_without_entry_nav(joined: DataFrame) -> DataFrame:
+    """Candidate batches with no NAV on their own date, as quarantine rows."""
+    return joined.where(F.col("entry_unit_nav").isNull()).select(
         F.lit("batches").alias("table_name"),
         F.lit("no_entry_nav").alias("reason"),
         F.concat_ws("/", "fund_code", F.col("subscription_date").cast("string")).alias("key"),
         F.lit(None).cast("string").alias("detail"),
     )
-    priced = joined.where(F.col("entry_unit_nav").isNotNull()).select(
+
+
+def exit_navs(joined: DataFrame, as_of: Column) -> DataFrame:
+    """Priced batches with their two exits: the as-of NAV, and the NAV ``horizon`` rows after
+    entry capped at the as-of row (``completed_60_trade_days`` says whether the cap was
+    needed)."""
+    return joined.where(F.col("entry_unit_nav").isNotNull()).select(
         "fund_code",
         "subscription_date",
         "net_subscription_shares",
@@ -251,31 +259,49 @@ def value_batches(
         F.col("horizon_date").isNotNull().alias("completed_60_trade_days"),
     )
 
-    events = eligible_dividend_events(priced, dividends)
-    cash = events.groupBy("fund_code", "subscription_date").agg(
+
+def batch_cash_dividends(events: DataFrame) -> DataFrame:
+    """Per batch: cash per share paid by the horizon exit and by the as-of date.
+
+    Batches with no eligible event have no row here; joins fill them with 0.
+    """
+    return events.groupBy("fund_code", "subscription_date").agg(
         F.sum(F.when(F.col("payment_date") <= F.col("return_60_date"), F.col("cash_dividend_per_share")).otherwise(F.lit(0.0))).alias(
             "cash_dividend_per_share_60_trade_days"
         ),
         F.sum("cash_dividend_per_share").alias("cash_dividend_per_share_to_date"),
     )
-    names = universe.select("fund_code", "fund_name", *INDEX_KEYS)
-    amount = F.col("net_subscription_shares") * F.col("entry_unit_nav")
-    cash_60 = F.coalesce(F.col("cash_dividend_per_share_60_trade_days"), F.lit(0.0))
-    cash_to_date = F.coalesce(F.col("cash_dividend_per_share_to_date"), F.lit(0.0))
-    returns = {
-        "60_trade_days": (F.col("return_60_unit_nav") + cash_60 - F.col("entry_unit_nav")) / F.col("entry_unit_nav"),
-        "to_date": (F.col("as_of_unit_nav") + cash_to_date - F.col("entry_unit_nav")) / F.col("entry_unit_nav"),
-    }
-    base = priced.join(cash, ["fund_code", "subscription_date"], "left").join(names, "fund_code", "left").select(
-        *[name for name in priced.columns],
-        *INDEX_KEYS,
-        "fund_name",
-        amount.alias("estimated_subscription_amount"),
-        cash_60.alias("cash_dividend_per_share_60_trade_days"),
-        cash_to_date.alias("cash_dividend_per_share_to_date"),
-        *[returns[period].alias(f"return_{period}") for period in PERIODS],
+
+
+def with_cash_dividends(priced: DataFrame, cash: DataFrame) -> DataFrame:
+    """Priced batches with both cash-per-share columns, 0 where nothing was paid."""
+    return priced.join(cash, ["fund_code", "subscription_date"], "left").select(
+        *priced.columns,
+        *[
+            F.coalesce(F.col(f"cash_dividend_per_share_{period}"), F.lit(0.0)).alias(f"cash_dividend_per_share_{period}")
+            for period in PERIODS
+        ],
+    )
+
+
+def batch_returns(paid: DataFrame) -> DataFrame:
+    """Amount, both dividend-inclusive returns, profit flags, profitable amounts and weights.
+
+    ``return = (exit NAV + dividends - entry NAV) / entry NAV``, evaluated in that order;
+    profitable means strictly above zero.
+    """
+    exits = {"60_trade_days": F.col("return_60_unit_nav"), "to_date": F.col("as_of_unit_nav")}
+    returned = paid.select(
+        "*",
+        (F.col("net_subscription_shares") * F.col("entry_unit_nav")).alias("estimated_subscription_amount"),
+        *[
+            ((exits[period] + F.col(f"cash_dividend_per_share_{period}") - F.col("entry_unit_nav")) / F.col("entry_unit_nav")).alias(
+                f"return_{period}"
+            )
+            for period in PERIODS
+        ],
     )
-    valued = base.select(
+    return returned.select(
         "*",
         *[(F.col(f"return_{period}") > 0).alias(f"profitable_{period}") for period in PERIODS],
         *[
@@ -286,10 +312,40 @@ def value_batches(
         ],
         *[(F.col("estimated_subscription_amount") * F.col(f"return_{period}")).alias(f"weighted_return_{period}") for period in PERIODS],
     )
+
+
+def attach_index(batches: DataFrame, universe: DataFrame) -> DataFrame:
+    """Fund name and index keys of each batch: a many-to-one lookup on the fund code.
+
+    The map holds one row per fund and is joined by key, so Spark may broadcast it when
+    its measured size is under the broadcast limit and shuffle it otherwise.
+    """
+    return batches.join(universe.select("fund_code", "fund_name", *INDEX_KEYS), "fund_code", "left")
+
+
+def value_batches(
+    net: DataFrame,
+    navs: DataFrame,
+    dividends: DataFrame,
+    universe: DataFrame,
+    as_of: Column,
+    horizon: int = HORIZON_ROWS,
+) -> Batches:
+    """Value every batch at the horizon and at the as-of date, dividends included.
+
+    Candidates meet their entry NAV row, take both exits, collect eligible dividends and
+    get their returns and index keys.  Splits do not adjust NAVs.  A batch without a NAV
+    on its own date is quarantined.
+    """
+    timeline = nav_timeline(navs, universe, as_of, horizon)
+    joined = attach_entry_navs(subscription_candidates(net), timeline)
+    priced = exit_navs(joined, as_of)
+    events = eligible_dividend_events(priced, dividends)
+    valued = attach_index(batch_returns(with_cash_dividends(priced, batch_cash_dividends(events))), universe)
     event_rows = events.select(
         "fund_code", "subscription_date", "as_of_date", "record_date", "ex_date", "payment_date", "cash_dividend_per_share"
     )
-    return Batches(valued.select(*BATCH_COLUMNS), event_rows, missing_nav)
+    return Batches(valued.select(*BATCH_COLUMNS), event_rows, batches_without_entry_nav(joined))
 
 
 def eligible_dividend_events(batches: DataFrame, dividends: DataFrame, exit_column: str = "as_of_date") -> DataFrame:
