@@ -779,8 +779,7 @@ def eligible_dividends(spark: SparkSession, data_dir: str, cap=None, exit_column
 def batch_dividends(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
     """Per priced batch: eligible cash per share by the horizon exit and by the as-of date, 0 if none."""
     study = _study(spark, data_dir, cap)
-    cash = sub.batch_cash_dividends(sub.eligible_dividend_events(study.priced, study.dividends.rows))
-    return sub.with_cash_dividends(study.priced, cash).select(
+    return sub.credit_dividends(study.priced, study.dividends.rows).select(
         "fund_code", "subscription_date", "return_60_date", "as_of_date",
         "cash_dividend_per_share_60_trade_days", "cash_dividend_per_share_to_date",
     )
@@ -789,8 +788,7 @@ def batch_dividends(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
 def batch_returns(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
     """Per priced batch: amount, both returns with dividends, flags, profitable amounts and weights."""
     study = _study(spark, data_dir, cap)
-    cash = sub.batch_cash_dividends(sub.eligible_dividend_events(study.priced, study.dividends.rows))
-    return sub.batch_returns(sub.with_cash_dividends(study.priced, cash))
+    return sub.batch_returns(sub.credit_dividends(study.priced, study.dividends.rows))
 
 
 def attach_index(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:

@@ -103,6 +103,12 @@ def net_subscriptions(shares: DataFrame, splits: DataFrame, universe: DataFrame,
         F.product("split_ratio").alias("split_ratio"),
         F.first("first_date").alias("first_date"),
     )
+    # A split on a share row lies within the fund's share range by definition, so the flows
+    # join the splits combined per fund-day without the range: the shares are read once.
+    per_day = splits.join(_fund_codes(universe), "fund_code", "left_semi").groupBy("fund_code", "split_date").agg(
+        F.array_join(F.array_sort(F.collect_set("split_type")), SPLIT_TYPE_SEPARATOR).alias("split_type"),
+        F.product("split_ratio").alias("split_ratio"),
+    )
     no_row = combined.join(
         cut.select("fund_code", F.col("date").alias("split_date")), ["fund_code", "split_date"], "left_anti"
     ).select("fund_code", "split_date", F.lit("no_share_row").alias("problem"))
@@ -116,7 +122,7 @@ def net_subscriptions(shares: DataFrame, splits: DataFrame, universe: DataFrame,
     flows = (
         cut.select("fund_code", "date", "total_shares", F.lag("total_shares").over(by_date).alias("previous_total_shares"))
         .join(
-            combined.select("fund_code", F.col("split_date").alias("date"), "split_date", "split_type", "split_ratio"),
+            per_day.select("fund_code", F.col("split_date").alias("date"), "split_date", "split_type", "split_ratio"),
             ["fund_code", "date"],
             "left",
         )
@@ -284,6 +290,30 @@ def with_cash_dividends(priced: DataFrame, cash: DataFrame) -> DataFrame:
     )
 
 
+def credit_dividends(priced: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Priced batches with cash per share paid by the horizon exit and by the as-of date.
+
+    One left join whose condition is the eligibility rule (same fund, subscribed before
+    the record date, paid by the as-of date), then one aggregate per batch: the batches
+    are read once, and a batch with no eligible event gets 0.  A fund's events are few,
+    so each batch meets only its own fund's handful of rows.
+    """
+    left = priced.alias("b")
+    right = dividends.alias("d")
+    condition = (
+        (F.col("b.fund_code") == F.col("d.fund_code"))
+        & (F.col("b.subscription_date") < F.col("d.record_date"))
+        & F.col("d.payment_date").isNotNull()
+        & (F.col("d.payment_date") <= F.col("b.as_of_date"))
+    )
+    cash = F.col("d.cash_dividend_per_share")
+    by_horizon = F.when(F.col("d.payment_date") <= F.col("b.return_60_date"), cash).otherwise(F.lit(0.0))
+    return left.join(right, condition, "left").groupBy(*[F.col(f"b.{name}") for name in priced.columns]).agg(
+        F.coalesce(F.sum(by_horizon), F.lit(0.0)).alias("cash_dividend_per_share_60_trade_days"),
+        F.coalesce(F.sum(cash), F.lit(0.0)).alias("cash_dividend_per_share_to_date"),
+    )
+
+
 def batch_returns(paid: DataFrame) -> DataFrame:
     """Amount, both dividend-inclusive returns, profit flags, profitable amounts and weights.
 
@@ -341,7 +371,7 @@ def value_batches(
     joined = attach_entry_navs(subscription_candidates(net), timeline)
     priced = exit_navs(joined, as_of)
     events = eligible_dividend_events(priced, dividends)
-    valued = attach_index(batch_returns(with_cash_dividends(priced, batch_cash_dividends(events))), universe)
+    valued = attach_index(batch_returns(credit_dividends(priced, dividends)), universe)
     event_rows = events.select(
         "fund_code", "subscription_date", "as_of_date", "record_date", "ex_date", "payment_date", "cash_dividend_per_share"
     )
@@ -407,33 +437,36 @@ def index_summary(day_totals: DataFrame, universe: DataFrame) -> DataFrame:
     Indexes without batches get zeros and NULL ratios.  ``subscription_batches`` counts
     index-days with batches and ``completed_60_trade_day_batches`` those whose batches
     all completed; ``ALL`` sums the index rows and is present even with no batches.
+
+    The per-index rows and the grand total come from one grouping-sets aggregate, so the
+    batches are read once; the aggregate is then left-joined onto the index list plus the
+    ``ALL`` key, which keeps indexes without batches and the total row.
     """
-    per_index = day_totals.groupBy(*INDEX_KEYS).agg(
+    amounts = ["subscription_amount", "profitable_amount_60_trade_days", "profitable_amount_to_date"]
+    counts = ["subscription_batches", "completed_60_trade_day_batches"]
+    grouped = day_totals.groupingSets([list(INDEX_KEYS), []], *INDEX_KEYS).agg(
         F.sum("estimated_subscription_amount").alias("subscription_amount"),
         F.sum("profitable_amount_60_trade_days").alias("profitable_amount_60_trade_days"),
         F.sum("profitable_amount_to_date").alias("profitable_amount_to_date"),
         F.count(F.lit(1)).alias("subscription_batches"),
         F.count_if("completed_60_trade_days").alias("completed_60_trade_day_batches"),
+        F.grouping_id().alias("_level"),
     )
-    amounts = ["subscription_amount", "profitable_amount_60_trade_days", "profitable_amount_to_date"]
-    counts = ["subscription_batches", "completed_60_trade_day_batches"]
-    indexes = (
-        index_reference(universe)
-        .join(per_index, list(INDEX_KEYS), "left")
-        .fillna(0.0, subset=amounts)
-        .fillna(0, subset=counts)
-    )
-    overall = indexes.agg(
-        *[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in amounts],
-        *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in counts],
-    ).select(
-        F.lit(ALL_INDEX[0]).alias("index_code"),
-        F.lit(ALL_INDEX[1]).alias("index_name"),
-        F.lit(ALL_INDEX[2]).alias("index_order"),
+    is_total = F.col("_level") != 0
+    labelled = grouped.select(
+        *[F.when(is_total, F.lit(value)).otherwise(F.col(name)).alias(name) for name, value in zip(INDEX_KEYS, ALL_INDEX)],
         *amounts,
         *counts,
     )
-    both = indexes.select(*INDEX_KEYS, *amounts, *[F.col(name).cast("long").alias(name) for name in counts]).unionByName(overall)
+    total_key = universe.sparkSession.range(1).select(
+        *[F.lit(value).alias(name) for name, value in zip(INDEX_KEYS, ALL_INDEX)]
+    )
+    keys = index_reference(universe).unionByName(total_key)
+    both = keys.join(labelled, list(INDEX_KEYS), "left").select(
+        *INDEX_KEYS,
+        *[F.coalesce(F.col(name), F.lit(0.0)).alias(name) for name in amounts],
+        *[F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in counts],
+    )
     return both.select(
         *INDEX_KEYS,
         *amounts,

@@ -19,8 +19,15 @@ def _frame(spark, small_dir, table):
 
 def test_valuation_steps_compose_to_the_batches(spark):
     study = _worked_case(spark)
+    # The per-batch cash from listing each credited event must equal the single-join credit.
     cash = sub.batch_cash_dividends(sub.eligible_dividend_events(study.priced, study.dividends.rows))
     stepped = sub.batch_returns(sub.with_cash_dividends(study.priced, cash))
+    credited = {(r.fund_code, r.subscription_date): r for r in sub.credit_dividends(study.priced, study.dividends.rows).collect()}
+    for row in stepped.collect():
+        other = credited.pop((row.fund_code, row.subscription_date))
+        assert other.cash_dividend_per_share_60_trade_days == pytest.approx(row.cash_dividend_per_share_60_trade_days)
+        assert other.cash_dividend_per_share_to_date == pytest.approx(row.cash_dividend_per_share_to_date)
+    assert not credited
     by_key = {(r.fund_code, r.subscription_date): r for r in stepped.collect()}
     for batch in study.batches.collect():
         step = by_key.pop((batch.fund_code, batch.subscription_date))
