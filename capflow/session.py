@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition counts at
 # run time, and skew-join splitting breaks up hot keys.
@@ -45,3 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` once to the shared checkpoint folder and continue from the written rows.
+
+    Later plans that use the result several times read it instead of recomputing its
+    lineage, and a lost executor resumes from the files, not from the sources.
+    """
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
