@@ -40,7 +40,7 @@ from capflow.plans.etf_study import EtfStudy
 from capflow.plans.universe import load_universe
 from capflow.sources.export import export_csv, read_exported_csv
 from capflow.sources.publish import NothingPublishedError, publish_tables, read_published
-from capflow.session import checkpoint_root
+from capflow.session import checkpoint_root, materialize
 from capflow.sources.tables import Feeds
 
 # ---------------------------------------------------------------------------
@@ -442,14 +442,14 @@ def candidate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _candidates(Feeds(spark, data_dir))
 
 
-def _upserted(spark: SparkSession, feeds: Feeds, store_dir: str | None) -> DataFrame:
+def _upserted(spark: SparkSession, feeds: Feeds, store_dir: str | None, candidates: DataFrame | None = None) -> DataFrame:
     store = None
     if store_dir:
         try:
             store = read_published(spark, store_dir, "overviews")
         except NothingPublishedError:
             store = None
-    return universe_plan.upsert_overviews(store, _profiles(feeds).rows, _candidates(feeds))
+    return universe_plan.upsert_overviews(store, _profiles(feeds).rows, _candidates(feeds) if candidates is None else candidates)
 
 
 def upsert_overviews(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -479,14 +479,20 @@ def refresh_universe(spark: SparkSession, data_dir: str, store_dir: str | None =
     """The rebuilt fund map: curated funds with stored targets plus regenerated industry groups.
 
     Overviews are upserted first; the map is written (as a new published run) only when
-    every curated fund has a stored overview and no fund code repeats.
+    every curated fund has a stored overview and no fund code repeats.  The candidate
+    codes and the merged store (one row per fund each) are written once and read from
+    there, so the share and overview feeds are not cleaned again for every use.
     """
     feeds = Feeds(spark, data_dir)
-    store = _upserted(spark, feeds, store_dir)
+    candidates = materialize(_candidates(feeds))
+    store = _upserted(spark, feeds, store_dir, candidates)
     if store_dir:
         publish_tables({"overviews": store}, store_dir)
+        store = read_published(spark, store_dir, "overviews")
+    else:
+        store = materialize(store)
     curated = universe_plan.curated_base(universe_plan.trim_universe(feeds["fund_index_map"]))
-    profiles = store.select("fund_code", "fund_name", "tracking_target").join(_candidates(feeds), "fund_code", "left_semi")
+    profiles = store.select("fund_code", "fund_name", "tracking_target").join(candidates, "fund_code", "left_semi")
     classified = universe_plan.classify_industries(profiles, curated).rows
     rebuilt = universe_plan.rebuild_universe(feeds["fund_index_map"], store, classified)
     if output_dir:
