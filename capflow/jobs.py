@@ -178,6 +178,9 @@ def _margin_study(spark: SparkSession, data_dir: str, threshold: float = margin.
         threshold,
         as_date(price_start),
         as_date(price_end),
+        # Deduplication keeps every (day, exchange, code) key, so the landed feed has the
+        # cleaned table's dates: its minimum needs one column and no shuffle.
+        margin.first_day(feeds["margin_feed"]),
     )
 
 
@@ -578,9 +581,9 @@ def nav_timeline(spark: SparkSession, data_dir: str, cap=None) -> DataFrame:
 
 def first_day_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive margin purchases of the earliest trade date."""
-    clean = std.standardize_margin(Feeds(spark, data_dir)["margin_feed"]).rows
-    day = margin.first_day(clean)
-    return clean.where((F.col("trade_date") == F.lit(day)) & (F.col("financing_buy_amount") > 0))
+    feed = Feeds(spark, data_dir)["margin_feed"]
+    day = margin.first_day(feed)
+    return std.standardize_margin(feed).rows.where((F.col("trade_date") == F.lit(day)) & (F.col("financing_buy_amount") > 0))
 
 
 def cumulative_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

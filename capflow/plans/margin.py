@@ -381,10 +381,14 @@ class MarginStudy:
     threshold: float = DEFAULT_THRESHOLD
     price_start: dt.date | None = None
     price_end: dt.date | None = None
+    # The first day when already known (for example from the landed feed, whose dates are
+    # those of the cleaned table); found from the cleaned rows otherwise.
+    base_date: dt.date | None = None
 
     def __post_init__(self):
         check_threshold(self.threshold)
-        self.base_date = first_day(self.margin)
+        if self.base_date is None:
+            self.base_date = first_day(self.margin)
         self.ranked = materialize(rank_first_day(self.margin, self.base_date))
         self.selected = select_sample(self.ranked, self.threshold)
         self._derive()
