@@ -553,7 +553,7 @@ def publish_share_group(spark: SparkSession, data_dir: str, target_dir: str | No
 
 
 def scan_feed(spark: SparkSession, data_dir: str, table: str = "etf_share_feed") -> DataFrame:
-    """One landed feed with its contract's columns checked and projected."""
+    """One landed feed with its required columns checked and projected."""
     return Feeds(spark, data_dir)[table]
 
 
