@@ -53,6 +53,6 @@ def test_matches_reference_sql(spark, small_dir, duck_small, name):
     _compare(spark, small_dir, duck_small, name)
 
 
-@pytest.mark.parametrize("name", ["standardize_shares", "standardize_navs", "standardize_dividends", "load_universe", "first_day_sample", "sample_coverage", "margin_profit_curve", "ingest_prices"])
+@pytest.mark.parametrize("name", ["standardize_shares", "standardize_navs", "standardize_dividends", "load_universe", "first_day_sample", "sample_coverage", "margin_profit_curve", "ingest_prices", "standardize_margin", "cumulative_ranking", "merge_price_series"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, duck_odd, name):
     _compare(spark, str(data_root / "odd"), duck_odd, name)
