@@ -170,9 +170,21 @@ def curated_base(universe: DataFrame, rules=INDUSTRY_RULES) -> DataFrame:
 
 
 def latest_snapshot(shares: DataFrame) -> DataFrame:
-    """Clean share rows on each exchange's own latest date."""
-    latest = shares.groupBy("exchange").agg(F.max("date").alias("date"))
-    return shares.join(latest, ["exchange", "date"], "left_semi").select("exchange", "fund_code", "date", "total_shares")
+    """Clean share rows on each exchange's own latest date.
+
+    The latest date per exchange (one row per exchange) is resolved with one small action;
+    the rows are then selected by literal dates, a filter on the cleaning's grouping key
+    that reaches the scan, so the second pass reads only those days.
+    """
+    latest = [row for row in shares.groupBy("exchange").agg(F.max("date").alias("date")).collect() if row["date"] is not None]
+    columns = ["exchange", "fund_code", "date", "total_shares"]
+    if not latest:
+        return shares.select(*columns).limit(0)
+    on_latest = F.lit(False)
+    for row in latest:
+        on_latest = on_latest | (F.col("exchange").eqNullSafe(F.lit(row["exchange"])) & (F.col("date") == F.lit(row["date"])))
+    days = sorted({row["date"] for row in latest})
+    return shares.where(F.col("date").isin(days)).where(on_latest).select(*columns)
 
 
 def candidate_codes(shares: DataFrame) -> DataFrame:

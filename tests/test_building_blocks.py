@@ -112,3 +112,12 @@ def test_type_ranks_restart_within_each_type(spark, small_dir):
         assert list(ordered["type_rank"]) == list(range(1, len(group) + 1))
     sample = jobs.coverage_sample(spark, small_dir).toPandas()
     assert sorted(sample["rank"]) == list(range(1, len(sample) + 1))
+
+
+def test_latest_snapshot_matches_pandas(spark, small_dir):
+    clean = jobs.standardize_shares(spark, small_dir).toPandas()
+    latest = clean.groupby("exchange")["date"].transform("max")
+    expected = clean[clean["date"] == latest]
+    got = jobs.latest_snapshot(spark, small_dir).toPandas()
+    key = ["exchange", "fund_code", "date"]
+    assert sorted(map(tuple, got[key].astype(str).values)) == sorted(map(tuple, expected[key].astype(str).values))
