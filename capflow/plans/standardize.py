@@ -143,20 +143,20 @@ def standardize_splits(feed: DataFrame) -> Cleaned:
 DIVIDEND_EVENT_KEY = ["fund_code", "record_date", "ex_date", "payment_date"]
 
 
+def _fund_dividend_rows(feed: DataFrame, fund_codes: DataFrame) -> DataFrame:
+    codes = fund_codes.select(trim_ws("fund_code").alias("fund_code")).distinct()
+    return feed.select(
+        normalize_code("fund_code").alias("fund_code"),
+        "record_date",
+        "ex_date",
+        nan_to_null("cash_dividend_per_share").alias("cash_dividend_per_share"),
+        "payment_date",
+    ).join(codes, "fund_code", "left_semi")
+
+
 def dividend_rows(feed: DataFrame, fund_codes: DataFrame) -> DataFrame:
     """Distinct distribution rows of the given funds, codes cleaned, before value rules."""
-    codes = fund_codes.select(trim_ws("fund_code").alias("fund_code")).distinct()
-    return (
-        feed.select(
-            normalize_code("fund_code").alias("fund_code"),
-            "record_date",
-            "ex_date",
-            nan_to_null("cash_dividend_per_share").alias("cash_dividend_per_share"),
-            "payment_date",
-        )
-        .join(codes, "fund_code", "left_semi")
-        .distinct()
-    )
+    return _fund_dividend_rows(feed, fund_codes).distinct()
 
 
 def standardize_dividends(feed: DataFrame, fund_codes: DataFrame) -> Cleaned:
@@ -167,23 +167,32 @@ def standardize_dividends(feed: DataFrame, fund_codes: DataFrame) -> Cleaned:
     an event (fund, record, ex, payment; payment may be NULL) with two different amounts
     is quarantined whole.
     """
-    rows = dividend_rows(feed, fund_codes)
     invalid_rule = (
         F.col("record_date").isNull()
         | F.col("ex_date").isNull()
         | F.col("cash_dividend_per_share").isNull()
         | ~F.coalesce(F.col("cash_dividend_per_share") > 0, F.lit(False))
     )
-    valid = rows.where(~invalid_rule)
-    conflicts = valid.groupBy(*DIVIDEND_EVENT_KEY).agg(F.count(F.lit(1)).alias("amounts")).where(F.col("amounts") > 1)
-    # Grouping treats NULL payment dates as equal; the anti join must too.
-    event_match = [valid[name].eqNullSafe(conflicts[name]) for name in DIVIDEND_EVENT_KEY]
-    clean = valid.join(conflicts, event_match, "left_anti").select(
-        "fund_code", "record_date", "ex_date", "cash_dividend_per_share", "payment_date"
+    # One aggregate per event (combined map-side, so repeats collapse before the shuffle):
+    # an event keeps its amount when its least and greatest amounts agree.  Grouping treats
+    # NULL payment dates as equal.
+    cash = F.col("cash_dividend_per_share")
+    events = (
+        _fund_dividend_rows(feed, fund_codes)
+        .where(~invalid_rule)
+        .groupBy(*DIVIDEND_EVENT_KEY)
+        .agg(F.min(cash).alias("_low"), F.max(cash).alias("_high"))
+    )
+    clean = events.where(F.col("_low") == F.col("_high")).select(
+        "fund_code", "record_date", "ex_date", F.col("_low").alias("cash_dividend_per_share"), "payment_date"
     )
 
     def quarantine() -> DataFrame:
-        conflicting = valid.join(conflicts.select(*DIVIDEND_EVENT_KEY), event_match, "left_semi")
+        rows = dividend_rows(feed, fund_codes)
+        valid = rows.where(~invalid_rule)
+        conflicts = events.where(F.col("_low") != F.col("_high")).select(*DIVIDEND_EVENT_KEY)
+        event_match = [valid[name].eqNullSafe(conflicts[name]) for name in DIVIDEND_EVENT_KEY]
+        conflicting = valid.join(conflicts, event_match, "left_semi")
         invalid = quarantine_rows(
             rows.where(invalid_rule), "dividends", "invalid_event", DIVIDEND_EVENT_KEY, F.col("cash_dividend_per_share")
         )
