@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from capflow.operators.quality import rule_counts
 from capflow.plans import standardize as std
 from capflow.plans import validation
 from capflow.plans.margin import pair_price_bars
+from capflow.session import materialize
 from capflow.sources.publish import publish_tables
 
 SHARE_KEY = ["fund_code", "date"]
@@ -214,9 +216,30 @@ def load_nav_bundle(nav_feed: DataFrame, split_feed: DataFrame, dividend_feed: D
 
 @dataclass
 class MarginLoad:
-    margin: DataFrame
-    report: DataFrame
-    missing_days: DataFrame
+    """A margin load: the loaded table now, its per-day checks only when read."""
+
+    def __init__(self, margin: DataFrame, keyed: DataFrame, calendar: DataFrame, start: dt.date | None, end: dt.date | None):
+        self.margin = margin
+        self._keyed = keyed
+        self._calendar = calendar
+        self._start = start
+        self._end = end
+
+    @cached_property
+    def days(self) -> DataFrame:
+        """Per (day, exchange) key counts, written once: every rule reads this small table,
+        so the landed rows are read once for the whole report."""
+        return materialize(validation.margin_days(self._keyed))
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return validation.margin_report(self.days, self._calendar, self._start, self._end)
+
+    @cached_property
+    def missing_days(self) -> DataFrame:
+        if self._start is None or self._end is None:
+            return self.margin.limit(0).select("trade_date", "exchange")
+        return validation.missing_exchange_days(self.days, self._calendar, self._start, self._end)
 
     def publish(self, output_dir: str) -> str | None:
         """Publish the margin table sorted by exchange then code within a day, if valid."""
@@ -235,20 +258,14 @@ def load_margin(feed: DataFrame, calendar: DataFrame, start: dt.date | None, end
     """
     landed = in_range(feed, "trade_date", start, end)
     margin = std.standardize_margin(landed).rows
-    padded = landed.select(
-        "trade_date", "exchange", pad_code("security_code").alias("security_code"), "security_name",
+    keyed = landed.select(
+        "ingest_seq", "trade_date", "exchange", pad_code("security_code").alias("security_code"), "security_name",
         std.nan_to_null("financing_buy_amount").alias("financing_buy_amount"),
     )
     if start is None or end is None:
         low, high = date_span(landed, "trade_date")
         start, end = start or low, end or high
-    report = validation.margin_report(padded, margin, calendar, start, end)
-    missing = (
-        validation.missing_exchange_days(margin, calendar, start, end)
-        if start is not None and end is not None
-        else margin.limit(0).select("trade_date", "exchange")
-    )
-    return MarginLoad(margin, report, missing)
+    return MarginLoad(margin, keyed, calendar, start, end)
 
 
 def master_violations(master: DataFrame) -> DataFrame:
