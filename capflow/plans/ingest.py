@@ -170,27 +170,26 @@ def load_nav_bundle(nav_feed: DataFrame, split_feed: DataFrame, dividend_feed: D
     mapped_navs = navs.rows.join(codes, "fund_code", "left_semi")
     mapped_splits = splits.rows.join(codes, "fund_code", "left_semi")
 
-    def per_fund(frame: DataFrame, name: str) -> DataFrame:
-        return frame.groupBy("fund_code").agg(F.count(F.lit(1)).alias(name))
-
-    def fund_flag(frame: DataFrame, name: str) -> DataFrame:
-        return frame.select("fund_code").distinct().withColumn(name, F.lit(True))
-
-    bad_navs = std.latest_navs(nav_feed).where(F.col("unit_nav") <= 0)
-    bad_splits = std.standardize_splits(split_feed).quarantine.select(F.split("key", "/")[0].alias("fund_code"))
-    valid_dividends = std.dividend_rows(dividend_feed, universe).where(
-        F.col("record_date").isNotNull() & F.col("ex_date").isNotNull() & (F.col("cash_dividend_per_share") > 0)
+    # Each feed is read once: one aggregate per fund gives both its clean row count and
+    # its failure flag.
+    nav_counts = (
+        std.latest_navs(nav_feed).join(codes, "fund_code", "left_semi").groupBy("fund_code")
+        .agg(F.count_if(F.col("unit_nav") > 0).alias("nav_rows"), F.bool_or(F.col("unit_nav") <= 0).alias("_bad_nav"))
+    )
+    split_counts = (
+        std.parsed_splits(split_feed).join(codes, "fund_code", "left_semi")
+        .groupBy("fund_code", "split_date", "split_type", "split_ratio").agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("fund_code")
+        .agg(F.count_if(F.col("split_ratio").isNotNull()).alias("split_rows"), F.bool_or(F.col("split_ratio").isNull()).alias("_bad_split"))
     )
-    conflicts = (
-        valid_dividends.groupBy(*std.DIVIDEND_EVENT_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    dividend_counts = (
+        std.dividend_event_amounts(dividend_feed, universe).groupBy("fund_code")
+        .agg(F.count_if(F.col("_low") == F.col("_high")).alias("dividend_rows"), F.bool_or(F.col("_low") != F.col("_high")).alias("_conflict"))
     )
     outcomes = (
-        codes.join(per_fund(mapped_navs, "nav_rows"), "fund_code", "left")
-        .join(per_fund(mapped_splits, "split_rows"), "fund_code", "left")
-        .join(per_fund(dividends.rows, "dividend_rows"), "fund_code", "left")
-        .join(fund_flag(bad_navs, "_bad_nav"), "fund_code", "left")
-        .join(fund_flag(bad_splits, "_bad_split"), "fund_code", "left")
-        .join(fund_flag(conflicts, "_conflict"), "fund_code", "left")
+        codes.join(nav_counts, "fund_code", "left")
+        .join(split_counts, "fund_code", "left")
+        .join(dividend_counts, "fund_code", "left")
     )
     nav_rows = F.coalesce(F.col("nav_rows"), F.lit(0))
     error = F.concat_ws(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capflow.functions.codes import normalize_code, pad_code, trim_ws
@@ -121,6 +121,17 @@ def funds_without_navs(feed: DataFrame, clean_navs: DataFrame, fund_codes: DataF
     return quarantine_rows(missing, "navs", "no_nav_rows", ["fund_code"])
 
 
+def parsed_splits(feed: DataFrame) -> DataFrame:
+    """Split rows with cleaned codes and the parsed ratio (NULL when the text does not parse)."""
+    return feed.select(
+        normalize_code("fund_code").alias("fund_code"),
+        "split_date",
+        "split_type",
+        "split_ratio_text",
+        split_ratio("split_ratio_text").alias("split_ratio"),
+    )
+
+
 def standardize_splits(feed: DataFrame) -> Cleaned:
     """Split events with numeric ratios (new shares per old share).
 
@@ -128,13 +139,7 @@ def standardize_splits(feed: DataFrame) -> Cleaned:
     quarantined with its text.  Exact repeats on the four output fields collapse; several
     different splits on one day are all kept.
     """
-    rows = feed.select(
-        normalize_code("fund_code").alias("fund_code"),
-        "split_date",
-        "split_type",
-        "split_ratio_text",
-        split_ratio("split_ratio_text").alias("split_ratio"),
-    )
+    rows = parsed_splits(feed)
     clean = rows.where(F.col("split_ratio").isNotNull()).select("fund_code", "split_date", "split_type", "split_ratio").distinct()
     bad = rows.where(F.col("split_ratio").isNull())
     return Cleaned(clean, lambda: quarantine_rows(bad, "splits", "invalid_ratio", ["fund_code", "split_date"], F.col("split_ratio_text")))
@@ -159,30 +164,40 @@ def dividend_rows(feed: DataFrame, fund_codes: DataFrame) -> DataFrame:
     return _fund_dividend_rows(feed, fund_codes).distinct()
 
 
-def standardize_dividends(feed: DataFrame, fund_codes: DataFrame) -> Cleaned:
-    """Unique cash-distribution events of the given funds.
-
-    Funds outside ``fund_codes`` are dropped before any rule.  Exact repeats collapse.
-    Rows without a record or ex date, or without a positive cash amount, are quarantined;
-    an event (fund, record, ex, payment; payment may be NULL) with two different amounts
-    is quarantined whole.
-    """
-    invalid_rule = (
+def _invalid_dividend() -> Column:
+    return (
         F.col("record_date").isNull()
         | F.col("ex_date").isNull()
         | F.col("cash_dividend_per_share").isNull()
         | ~F.coalesce(F.col("cash_dividend_per_share") > 0, F.lit(False))
     )
-    # One aggregate per event (combined map-side, so repeats collapse before the shuffle):
-    # an event keeps its amount when its least and greatest amounts agree.  Grouping treats
-    # NULL payment dates as equal.
+
+
+def dividend_event_amounts(feed: DataFrame, fund_codes: DataFrame) -> DataFrame:
+    """Per valid event (fund, record, ex, payment): its least and greatest cash amount.
+
+    One aggregate, combined map-side so repeats collapse before the shuffle; an event has
+    one amount when the two agree.  Grouping treats NULL payment dates as equal.
+    """
     cash = F.col("cash_dividend_per_share")
-    events = (
+    return (
         _fund_dividend_rows(feed, fund_codes)
-        .where(~invalid_rule)
+        .where(~_invalid_dividend())
         .groupBy(*DIVIDEND_EVENT_KEY)
         .agg(F.min(cash).alias("_low"), F.max(cash).alias("_high"))
     )
+
+
+def standardize_dividends(feed: DataFrame, fund_codes: DataFrame) -> Cleaned:
+    """Unique cash-distribution events of the given funds.
+
+    Funds outside ``fund_codes`` are dropped before any rule.  Exact repeats collapse.
+    Rows without a record or ex date, or without a positive cash amount, are quarantined;
+    an event (fund, record, ex, payment; payment may be NULL) with two different amounts
+    is quarantined whole.
+    """
+    invalid_rule = _invalid_dividend()
+    events = dividend_event_amounts(feed, fund_codes)
     clean = events.where(F.col("_low") == F.col("_high")).select(
         "fund_code", "record_date", "ex_date", F.col("_low").alias("cash_dividend_per_share"), "payment_date"
     )
