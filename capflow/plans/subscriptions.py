@@ -109,13 +109,7 @@ def net_subscriptions(shares: DataFrame, splits: DataFrame, universe: DataFrame,
         F.array_join(F.array_sort(F.collect_set("split_type")), SPLIT_TYPE_SEPARATOR).alias("split_type"),
         F.product("split_ratio").alias("split_ratio"),
     )
-    no_row = combined.join(
-        cut.select("fund_code", F.col("date").alias("split_date")), ["fund_code", "split_date"], "left_anti"
-    ).select("fund_code", "split_date", F.lit("no_share_row").alias("problem"))
-    first_row = combined.where(F.col("split_date") == F.col("first_date")).select(
-        "fund_code", "split_date", F.lit("first_row").alias("problem")
-    )
-    misaligned = no_row.unionByName(first_row)
+    misaligned = misaligned_split_days(cut, per_day)
 
     by_date = Window.partitionBy("fund_code").orderBy("date")
     previous = F.col("previous_total_shares")
@@ -156,6 +150,34 @@ def net_subscriptions(shares: DataFrame, splits: DataFrame, universe: DataFrame,
     return Flows(net, adjustments, misaligned, combined.drop("first_date"), in_range, flows)
 
 
+def misaligned_split_days(cut: DataFrame, split_days: DataFrame) -> DataFrame:
+    """In-range split days on no share row (``no_share_row``) or on the fund's first row
+    (``first_row``).
+
+    Share days and split days are unioned and hash-partitioned by fund once; within that
+    partitioning each (fund, day) is flagged and the fund's first and last share days come
+    from a window, so the shares are read once.  A fund holds at most one row per calendar
+    day, so no partition outgrows the calendar.
+    """
+    shares = cut.select("fund_code", "date", F.lit(True).alias("_share"), F.lit(False).alias("_split"))
+    splits = split_days.select("fund_code", F.col("split_date").alias("date"), F.lit(False).alias("_share"), F.lit(True).alias("_split"))
+    marks = (
+        shares.unionByName(splits)
+        .repartition("fund_code")
+        .groupBy("fund_code", "date")
+        .agg(F.bool_or("_share").alias("has_share"), F.bool_or("_split").alias("has_split"))
+    )
+    fund = Window.partitionBy("fund_code")
+    share_day = F.when(F.col("has_share"), F.col("date"))
+    bounded = marks.select("*", F.min(share_day).over(fund).alias("first_date"), F.max(share_day).over(fund).alias("last_date"))
+    problem = F.when(~F.col("has_share"), F.lit("no_share_row")).when(F.col("date") == F.col("first_date"), F.lit("first_row"))
+    return (
+        bounded.where(F.col("has_split") & F.col("date").between(F.col("first_date"), F.col("last_date")))
+        .select("fund_code", F.col("date").alias("split_date"), problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def nav_timeline(navs: DataFrame, universe: DataFrame, as_of: Column, horizon: int = HORIZON_ROWS) -> DataFrame:
     """Mapped NAVs up to ``as_of``, numbered per fund from 0, with horizon and as-of values.
 

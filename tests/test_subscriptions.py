@@ -186,3 +186,10 @@ def test_net_subscription_row_order_independent(spark):
     study = _worked_case(spark)
     shuffled = study.flows.net_subscriptions.repartition(7, F.rand(seed=3))
     assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, study.flows.net_subscriptions.collect()))
+
+
+def test_split_after_last_share_row_is_out_of_range(spark):
+    # Shares end on day 3, so a split on day 4 lies outside the fund's range and is ignored.
+    study = _worked_case(spark, split_day=4)
+    assert study.flows.misaligned_splits.count() == 0
+    assert study.flows.split_adjustments.count() == 0
