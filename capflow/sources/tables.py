@@ -1,9 +1,9 @@
 """Landed feed tables: their required columns and a checked Parquet scan.
 
 Each feed is one Parquet dataset named after the table under a data folder.  A scan checks
-the file's own columns against the table contract before selecting them, so a missing
-column fails loudly instead of silently turning into NULLs, and only the named columns
-reach the Parquet reader.
+the file's own columns against the columns the table requires before selecting them, so a
+missing column fails loudly instead of silently turning into NULLs, and only the named
+columns reach the Parquet reader.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ FEED_COLUMNS: dict[str, tuple[str, ...]] = {
 
 
 class MissingColumnsError(ValueError):
-    """A scanned table lacks columns its contract requires."""
+    """A scanned table lacks columns it is required to have."""
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,7 +60,7 @@ def scan_parquet(spark: SparkSession, path: str, required: tuple[str, ...] | lis
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
-    """Scan one landed feed by name, keeping the contract's columns (or a subset)."""
+    """Scan one landed feed by name, keeping its required columns (or a subset)."""
     required = tuple(columns) if columns is not None else FEED_COLUMNS[name]
     return scan_parquet(spark, table_path(data_dir, name), required)
 
