@@ -18,18 +18,35 @@ DEFAULT_CONF = {
 }
 
 
+# Partitioning for large inputs, used on a cluster where nothing else is set: shuffles
+# start with many partitions and adaptive execution merges them to the advisory size, so a
+# partition neither spills nor stays tiny whatever the input volume; scans split files
+# into tasks of the same size.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "capflow", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the package defaults.
 
-    On a cluster ``master`` stays ``None`` so the launcher decides.  Extra settings in
-    ``conf`` override the defaults.
+    On a cluster ``master`` stays ``None`` so the launcher decides, and the partitioning
+    settings of :data:`CLUSTER_CONF` fill in whatever the launch left unset.  Extra
+    settings in ``conf`` override the defaults.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if master is None:
+        for key, value in CLUSTER_CONF.items():
+            if key not in (conf or {}) and spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
