@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from capflow.plans import standardize as std
 from capflow.plans import subscriptions as sub
 from capflow.plans.universe import profile_is_valid, trim_universe, universe_profile, universe_violations
+from capflow.session import materialize
 from capflow.sources.tables import Feeds
 
 
@@ -59,9 +60,15 @@ class EtfStudy:
     def dividends(self) -> std.Cleaned:
         return std.standardize_dividends(self.feeds["etf_dividend_feed"], self.universe.rows)
 
+    @cached_property
+    def mapped_navs(self) -> DataFrame:
+        """Clean NAVs of mapped funds, written once to the shared checkpoint folder: the as-of
+        date and the NAV timeline both read them, so the NAV feed is cleaned once per run."""
+        return materialize(self.navs.rows.join(self.universe.rows.select("fund_code"), "fund_code", "left_semi"))
+
     @cached_property
     def as_of_frame(self) -> DataFrame:
-        return sub.common_as_of_date(self.navs.rows, self.universe.rows, self.cap, self.fund_count)
+        return sub.common_as_of_date(self.mapped_navs, self.universe.rows, self.cap, self.fund_count)
 
     @cached_property
     def as_of_date(self) -> dt.date | None:
@@ -81,7 +88,7 @@ class EtfStudy:
 
     @cached_property
     def timeline(self) -> DataFrame:
-        return sub.nav_timeline(self.navs.rows, self.universe.rows, self.as_of, self.horizon)
+        return sub.nav_timeline(self.mapped_navs, self.universe.rows, self.as_of, self.horizon)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -100,7 +107,7 @@ class EtfStudy:
     @cached_property
     def valued(self) -> sub.Batches:
         return sub.value_batches(
-            self.flows.net_subscriptions, self.navs.rows, self.dividends.rows, self.universe.rows, self.as_of, self.horizon
+            self.flows.net_subscriptions, self.mapped_navs, self.dividends.rows, self.universe.rows, self.as_of, self.horizon
         )
 
     @property

@@ -20,10 +20,13 @@ def test_no_python_or_cartesian(spark, small_dir, name):
 
 
 def test_scans_are_pruned(spark, small_dir):
-    plan = _plan(jobs.etf_batches(spark, small_dir))
-    # The NAV feed is read without the columns the study never uses.
-    nav_scans = [line for line in plan.splitlines() if "etf_nav_feed" in line]
+    # The NAV feed is read once, when the mapped clean NAVs are written, and without the
+    # columns the study never uses; the batches then read the written rows.
+    nav_plan = _plan(jobs.load_navs(spark, small_dir))
+    nav_scans = [line for line in nav_plan.splitlines() if "etf_nav_feed" in line]
     assert nav_scans and all("accum_nav" not in line and "fetched_at" not in line for line in nav_scans)
+    batches_plan = _plan(jobs.etf_batches(spark, small_dir))
+    assert not [line for line in batches_plan.splitlines() if "etf_nav_feed" in line]
 
 
 def test_as_of_cut_reaches_the_scan(spark, small_dir):
