@@ -25,27 +25,44 @@ def _words(line: Column) -> Column:
 
 
 def _half_keys(words: Column) -> Column:
-    """Hashes of the first and last words, as many as the power of two within half the line.
+    """Hashes of the first and of the last words, as many as the power of two within half the line.
 
-    A line at the lower end of its power also gets the hashes that a line one word shorter has.
+    They are made for the line's length and for one word less, and hold that length, so
+    that only lines whose lengths differ by one word at most can share them.
     """
-    n = F.size(words)
-    power = lambda m: F.pow(F.lit(2.0), F.floor(F.log2(m.cast("double"))) - 1).cast("int")
-    ends = lambda h: F.array(F.xxhash64(F.lit(0), F.slice(words, F.lit(1), h)), F.xxhash64(F.lit(1), F.slice(words, -h, h)))
-    shorter = F.greatest(power(n - 1), F.lit(1))
-    return F.when(power(n) == shorter, ends(shorter)).otherwise(F.concat(ends(power(n)), ends(shorter)))
+
+    def ends(n: Column) -> Column:
+        half = F.pow(F.lit(2.0), F.floor(F.log2(n.cast("double"))) - 1).cast("int")
+        return F.array(F.xxhash64(F.lit(0), n, F.slice(words, F.lit(1), half)), F.xxhash64(F.lit(1), n, F.slice(words, -half, half)))
+
+    return F.concat(ends(F.size(words)), ends(F.size(words) - 1))
+
+
+GAP, WHOLE, SHORTER = 0, 1, 2
 
 
 def _variants(words: Column) -> Column:
-    """(key, role): each word left out in its place, each word deleted, and the whole line."""
+    """(key, role): the line with a gap at each word, without each word, and as a whole.
+
+    A line's hash is the exclusive or over its neighbouring words' hashes, so taking a word
+    out changes two of them whatever the line's length.
+    """
     n = F.size(words)
+    none = F.array(F.lit(None).cast("string"))
+    following = F.concat(F.slice(words, F.lit(2), n), none)
+    around = F.arrays_zip(F.slice(F.concat(none, words), F.lit(1), n), F.slice(words, F.lit(1), n), following)
+    pair = lambda a, b: F.xxhash64(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
+    whole_hash = F.aggregate(F.zip_with(words, following, pair), pair(F.lit(""), words[0]), lambda a, b: a.bitwiseXOR(b))
+    row = lambda key, role: F.struct(key.alias("key"), F.lit(role).cast("tinyint").alias("role"))
+
+    def of_line(line: Column) -> Column:
+        def without(t: Column, i: Column) -> Column:
+            rest = line.bitwiseXOR(pair(t["0"], t["1"])).bitwiseXOR(pair(t["1"], t["2"]))
+            return F.array(row(F.xxhash64(rest, i, n), GAP), row(F.xxhash64(rest.bitwiseXOR(pair(t["0"], t["2"])), n - 1), SHORTER))
 
-    def without(i: Column) -> Column:
-        rest = F.concat(F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, n))
-        return F.array(F.struct(F.xxhash64(rest, i, n).alias("key"), F.lit("gap").alias("role")), F.struct(F.xxhash64(rest).alias("key"), F.lit("shorter").alias("role")))
+        return F.concat(F.array(row(F.xxhash64(line, n), WHOLE)), F.flatten(F.transform(around, without)))
 
-    whole = F.array(F.struct(F.xxhash64(words).alias("key"), F.lit("whole").alias("role")))
-    return F.concat(whole, F.flatten(F.transform(F.sequence(F.lit(1), n), without)))
+    return F.flatten(F.transform(F.array(whole_hash), of_line))
 
 
 def within_one_word(a: Column, b: Column) -> Column:
@@ -76,22 +93,24 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     distinct = written(
         lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("halves").alias("halves")), "distinct-lines"
     )
-    halves = distinct.select("line", "first", F.explode("halves").alias("half"))
+    halves = distinct.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half")
-    alike = halves.join(shared, "half", "left_semi").select("line", "first").distinct()
+    alike = written(halves.join(shared, "half", "left_semi").select("line").distinct(), "lines-sharing-halves").join(distinct.select("line", "first"), "line")
 
     wanted = alike.groupBy(F.col("first.id").alias("of")).agg(F.collect_list(F.struct("first.place", "line")).alias("wanted"))
-    whole = texts.join(written(wanted, "wanted-lines"), F.col("id") == F.col("of")).select("id", F.split("text", "\n").alias("all"), F.explode("wanted").alias("w"))
+    # Texts meet their lines by a shuffle at every size, so that plans and disk use grow evenly.
+    whole = texts.join(written(wanted, "wanted-lines").hint("merge"), F.col("id") == F.col("of")).select("id", F.split("text", "\n").alias("all"), F.explode("wanted").alias("w"))
     alike = written(
         whole.select("w.line", F.struct("id", F.col("w.place").alias("place")).alias("at"), _words(F.col("all")[F.col("w.place")]).alias("words")).dropDuplicates(["at"]),
         "similar-lines",
     )
-    variants = alike.select("line", "at", F.explode(_variants(F.col("words"))).alias("v")).select("line", "at", "v.key", "v.role")
-    earliest = variants.groupBy("key").agg(
-        F.min(F.when(F.col("role") != "shorter", F.col("at"))).alias("kept_whole"), F.min(F.when(F.col("role") == "shorter", F.col("at"))).alias("kept_shorter")
+    variants = alike.select("at", "words").repartition("at").select("at", F.explode(_variants(F.col("words"))).alias("v")).select("at", "v.key", "v.role")
+    shared_keys = variants.groupBy("key").agg(
+        F.min(F.when(F.col("role") != SHORTER, F.col("at"))).alias("whole"), F.min(F.when(F.col("role") == SHORTER, F.col("at"))).alias("shorter"), F.count(F.lit(1)).alias("n")
     )
-    partner = F.when(F.col("role") == "whole", F.col("kept_shorter")).otherwise(F.col("kept_whole"))
-    pairs = variants.join(earliest.where("kept_whole <> kept_shorter or kept_shorter is null"), "key").select("at", partner.alias("earlier")).where("earlier < at").distinct()
+    earliest = written(shared_keys.where("n > 1 and whole is not null").drop("n"), "shared-variants")
+    partner = F.when(F.col("role") == WHOLE, F.col("shorter")).otherwise(F.col("whole"))
+    pairs = variants.join(earliest, "key").select("at", partner.alias("earlier")).where("earlier < at").distinct()
     named = alike.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words"))
     near = pairs.join(alike, "at").join(named, "earlier").where(within_one_word(F.col("words"), F.col("earlier_words"))).select("line").distinct()
 
@@ -116,6 +135,6 @@ def deduplicate_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     gone = F.col("_repeated.lines")
     left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
     text = F.when(gone.isNull(), docs["text"]).otherwise(left).alias("text")
-    return docs.join(repeated, docs["doc_id"] == F.col("_repeated.id"), "left").select(
+    return docs.join(repeated.hint("merge"), docs["doc_id"] == F.col("_repeated.id"), "left").select(
         *[text if c == "text" else docs[c] for c in docs.columns], F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines")
     )
