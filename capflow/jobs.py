@@ -402,15 +402,38 @@ def ingest_nav_bundle(spark: SparkSession, data_dir: str, output_dir: str | None
     return bundle.outcomes
 
 
-def ingest_margin(spark: SparkSession, data_dir: str, start=None, end=None, output_dir: str | None = None) -> DataFrame:
-    """Margin details of both exchanges over a range; published only when valid."""
+def ingest_margin(spark: SparkSession, data_dir: str, start=None, end=None, output_dir: str | None = None, report_dir: str | None = None) -> DataFrame:
+    """Margin details of both exchanges over a range; published only when valid.
+
+    With ``report_dir`` the days that an exchange missed are written there.
+    """
     feeds = Feeds(spark, data_dir)
     load = ingest.load_margin(feeds["margin_feed"], feeds["trading_days"], as_date(start), as_date(end))
     if output_dir:
-        load.publish(output_dir)
+        load.publish(output_dir, report_dir)
     return load.margin
 
 
+def missing_margin_days(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Trading days on which an exchange delivered no margin details at all."""
+    feeds = Feeds(spark, data_dir)
+    return ingest.load_margin(feeds["margin_feed"], feeds["trading_days"], as_date(start), as_date(end)).missing_days
+
+
+def funds_without_navs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds of the NAV feed, mapped or not, that never had a NAV, with their delivered rows."""
+    navs = Feeds(spark, data_dir)["etf_nav_feed"].select(normalize_code("fund_code").alias("fund_code"), std.nan_to_null("unit_nav").alias("unit_nav"))
+    counts = navs.groupBy("fund_code").agg(F.count(F.lit(1)).alias("feed_rows"), F.count("unit_nav").alias("_navs"))
+    return counts.where("_navs = 0").drop("_navs")
+
+
+def ambiguous_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate funds whose tracking target matches several industries, for a decision by hand."""
+    feeds = Feeds(spark, data_dir)
+    profiles = _profiles(feeds).rows.join(_candidates(feeds), "fund_code", "left_semi")
+    return universe_plan.ambiguous_targets(profiles)
+
+
 def ingest_security_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The vendor security list as a master keyed by symbol.
 
@@ -541,7 +564,7 @@ def publish_share_group(spark: SparkSession, data_dir: str, target_dir: str | No
     clean = std.standardize_shares(feeds["etf_share_feed"]).rows
     raw = feeds["etf_share_feed"]
     publish_tables(
-        {"shares": clean, **{f"raw_{name.lower()}_shares": raw.where(F.col("exchange") == name) for name in validation.EXCHANGES}},
+        {"shares": clean, **{f"raw_{name.lower()}_shares": rows for name, rows in validation.by_exchange(raw).items()}},
         target_dir,
         sort_within={"shares": ["fund_code", "date"]},
     )
@@ -840,13 +863,8 @@ def latest_share_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exchange's share deliveries combined into one table, aligned by column name.
-
-    Columns one exchange lacks are filled with NULL; rows of other exchanges are not kept.
-    """
-    feed = Feeds(spark, data_dir)["etf_share_feed"]
-    slices = [feed.where(F.col("exchange") == name) for name in validation.EXCHANGES]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), slices)
+    """The share deliveries of all exchanges in one table, in which they are landed."""
+    return Feeds(spark, data_dir)["etf_share_feed"]
 
 
 def universe_filter(spark: SparkSession, data_dir: str) -> DataFrame:

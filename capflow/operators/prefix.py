@@ -5,6 +5,10 @@ range-partitioned on the full ordering key (unique, so ties cannot pile up in on
 each range computes its local rank and running sum, the per-range totals (one row per
 range, so their size is bounded by the range count) are turned into offsets, and the
 offsets are added back.
+
+The ranged rows are written once and read twice.  Range boundaries are sampled anew each
+time Spark plans the partitioning, so totals computed from a second partitioning would
+belong to other ranges than the rows.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capflow.session import materialize
+
 
 def global_rank_and_running_sum(
     frame: DataFrame,
@@ -30,7 +36,7 @@ def global_rank_and_running_sum(
     """
     spark = frame.sparkSession
     count = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = frame.repartitionByRange(count, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(frame.repartitionByRange(count, *order).withColumn("_range", F.spark_partition_id()))
     in_range = Window.partitionBy("_range").orderBy(*order)
     local = ranged.select(
         "*",

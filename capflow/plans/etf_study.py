@@ -191,10 +191,14 @@ class EtfStudy:
         the five dependent outputs neither recompute the cleaning nor hold it in memory,
         and a lost executor resumes from the written batches.  Review tables are exported
         as CSV with a byte-order mark when ``review_dir`` is given.  Returns the run id.
+        Without a valid fund map or an as-of date it raises an error and leaves the
+        published tables as they are.
         """
         from capflow.sources.export import export_csv
         from capflow.sources.publish import RunWriter
 
+        if self.as_of_date is None:
+            raise ValueError("nothing to publish: the fund map was rejected or no day has a NAV of every fund")
         writer = RunWriter(self.feeds.spark, output_dir)
         staged = writer.stage_and_read("batches", self.batches, ["fund_code", "subscription_date"])
         self.valued = sub.Batches(staged, self.valued.dividend_events, self.valued.quarantine)

@@ -73,6 +73,11 @@ def completeness_units(feed: DataFrame, calendar: DataFrame, start: dt.date, end
     return counted.select("exchange", "trade_date", status.alias("status"), rows.cast("long").alias("rows"))
 
 
+def no_funds(funds: DataFrame) -> DataFrame:
+    """One row if ``funds`` is empty, as after a rejected fund map; a load must not pass then."""
+    return funds.agg(F.count(F.lit(1)).alias("funds")).where("funds = 0")
+
+
 @dataclass
 class ShareLoad:
     """One share load over a date range: tables, warnings and its completeness gate."""
@@ -83,6 +88,7 @@ class ShareLoad:
     missing_funds: DataFrame
     jumps: DataFrame
     gaps: DataFrame
+    funds: DataFrame
 
     def blocking(self) -> DataFrame:
         """Reasons the load is incomplete, as (reason, key); empty when complete."""
@@ -90,7 +96,7 @@ class ShareLoad:
             F.col("status").alias("reason"), F.concat_ws("/", "exchange", F.col("trade_date").cast("string")).alias("key")
         )
         absent = self.missing_funds.select(F.lit("missing_fund").alias("reason"), F.col("fund_code").alias("key"))
-        return bad_units.unionByName(absent)
+        return bad_units.unionByName(absent).unionByName(no_funds(self.funds).select(F.lit("no_valid_fund_map").alias("reason"), F.lit("fund_index_map").alias("key")))
 
     def publish(self, output_dir: str) -> str | None:
         """Publish raw, clean and warning tables together if complete; None otherwise."""
@@ -114,7 +120,7 @@ def load_shares(feed: DataFrame, calendar: DataFrame, universe: DataFrame, start
     clean = in_range(std.standardize_shares(feed).rows, "date", start, end)
     mapped = clean.join(universe.select("fund_code"), "fund_code", "left_semi")
     raw = feed.where(F.col("stat_date").between(F.lit(start), F.lit(end)))
-    raw_by_exchange = {name: raw.where(F.col("exchange") == name) for name in validation.EXCHANGES}
+    raw_by_exchange = validation.by_exchange(raw)
     absent = universe.select("fund_code").distinct().join(mapped.select("fund_code"), "fund_code", "left_anti")
     return ShareLoad(
         shares=mapped.select("fund_code", "exchange", "fund_name", "date", "total_shares"),
@@ -123,6 +129,7 @@ def load_shares(feed: DataFrame, calendar: DataFrame, universe: DataFrame, start
         missing_funds=absent,
         jumps=validation.share_jumps(mapped),
         gaps=validation.calendar_gaps(mapped, calendar),
+        funds=universe.select("fund_code"),
     )
 
 
@@ -138,7 +145,9 @@ class NavBundle:
     outcomes: DataFrame
 
     def failures(self) -> DataFrame:
-        return self.outcomes.where(F.col("error").isNotNull()).select("fund_code", "error")
+        """Failed funds; without any mapped fund, one row that says so."""
+        unmapped = no_funds(self.outcomes).select(F.lit(None).cast("string").alias("fund_code"), F.lit("no valid fund map").alias("error"))
+        return self.outcomes.where(F.col("error").isNotNull()).select("fund_code", "error").unionByName(unmapped)
 
     def publish(self, output_dir: str, report_dir: str) -> bool:
         """All three tables together if every fund passed, and an empty failure report;
@@ -240,9 +249,15 @@ class MarginLoad:
             return self.margin.limit(0).select("trade_date", "exchange")
         return validation.missing_exchange_days(self.days, self._calendar, self._start, self._end)
 
-    def publish(self, output_dir: str) -> str | None:
-        """Publish the margin table sorted by exchange then code within a day, if valid."""
-        if self.report.limit(1).count() > 0:
+    def publish(self, output_dir: str, report_dir: str | None = None) -> str | None:
+        """Publish the margin table sorted by exchange then code within a day, if valid.
+
+        A key delivered again with another value is a correction, not a fault.  The days an
+        exchange missed are written to ``report_dir`` either way, if it is given.
+        """
+        if report_dir:
+            publish_tables({"missing_margin_days": self.missing_days}, report_dir)
+        if self.report.where("rule <> 'duplicate_key'").limit(1).count() > 0:
             return None
         return publish_tables(
             {"margin": self.margin}, output_dir, sort_within={"margin": ["trade_date", "exchange", "security_code"]}
@@ -252,8 +267,8 @@ class MarginLoad:
 def load_margin(feed: DataFrame, calendar: DataFrame, start: dt.date | None, end: dt.date | None) -> MarginLoad:
     """Margin details of both exchanges in ``[start, end]``, latest delivery per key.
 
-    Invalid when empty, with a negative amount, a date off the calendar, a key delivered
-    with different values, or a trading day without rows from either exchange.
+    Invalid when empty, with a negative amount, a date off the calendar, or a trading day
+    without rows from either exchange.
     """
     landed = in_range(feed, "trade_date", start, end)
     margin = std.standardize_margin(landed).rows

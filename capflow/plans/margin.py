@@ -13,8 +13,7 @@ Plan shape:
 * Ranking the day slice by amount uses a range-partitioned running total
   (:mod:`capflow.operators.prefix`), not a window without partitions.
 * The ranked first day is written once to the shared checkpoint folder; the sample, its
-  summary, prices and entries all read those rows.  Sample keys are broadcast only when
-  the counted sample is under :data:`BROADCAST_KEY_LIMIT`; beyond it the joins shuffle.
+  summary, prices and entries all read those rows.
 * The sample's paired prices are written once when an output reads them twice (entries
   and the valuation both need them), so the bars are scanned once.
 * The profit curve aggregates per security with a sort-based prefix structure
@@ -48,8 +47,6 @@ SAMPLE_KEY = ["exchange", "security_code"]
 # Money is summed as an exact decimal so totals do not depend on partitioning.
 MONEY = "decimal(38,6)"
 TOTAL_TYPE = ("total", "总体", -1)
-# Most sample keys shipped to every task; a larger sample joins by shuffle instead.
-BROADCAST_KEY_LIMIT = 1_000_000
 
 
 def check_threshold(threshold: float) -> float:
@@ -167,25 +164,19 @@ def security_type_summary(sample: DataFrame) -> DataFrame:
     return security_type_rollup(sample, None).where(F.col("security_type_order") >= 0).drop("base_date")
 
 
-def sample_keys(sample: DataFrame, sample_size: int | None = None) -> DataFrame:
-    """Distinct (exchange, security_code) of the sample.
-
-    Marked for broadcast only when ``sample_size`` (a counted row number) is within
-    :data:`BROADCAST_KEY_LIMIT`; otherwise the join is left to the planner, which shuffles
-    or broadcasts by the measured size.
-    """
-    keys = sample.select(*SAMPLE_KEY).distinct()
-    return F.broadcast(keys) if sample_size is not None and sample_size <= BROADCAST_KEY_LIMIT else keys
+def sample_keys(sample: DataFrame) -> DataFrame:
+    """Distinct (exchange, security_code) of the sample."""
+    return sample.select(*SAMPLE_KEY).distinct()
 
 
-def sample_coverage(margin: DataFrame, sample: DataFrame, sample_size: int | None = None) -> DataFrame:
+def sample_coverage(margin: DataFrame, sample: DataFrame) -> DataFrame:
     """Per trade date: market purchases, sample purchases, active sample codes, coverage.
 
     Active codes count distinct security codes without the exchange, zero amounts
     included.  Coverage is NULL when the day's market total is 0; days without sample
     rows give zeros.
     """
-    flagged = margin.join(sample_keys(sample, sample_size).withColumn("_in_sample", F.lit(True)), SAMPLE_KEY, "left")
+    flagged = margin.join(sample_keys(sample).withColumn("_in_sample", F.lit(True)), SAMPLE_KEY, "left")
     in_sample = F.coalesce(F.col("_in_sample"), F.lit(False))
     money = F.col("financing_buy_amount").cast(MONEY)
     daily = flagged.groupBy("trade_date").agg(
@@ -208,7 +199,6 @@ def pair_price_bars(
     securities: DataFrame | None,
     start: dt.date | None = None,
     end: dt.date | None = None,
-    sample_size: int | None = None,
 ) -> DataFrame:
     """Daily prices of ``securities``: the unadjusted (flag 3) and adjusted (flag 1) bars paired.
 
@@ -216,8 +206,7 @@ def pair_price_bars(
     ``amount`` from the unadjusted one.  A day missing from either is dropped.  Exact
     repeats collapse; conflicting repeats of a bar keep the greatest values.
 
-    Bars are narrowed to the securities (broadcast when ``sample_size`` is within the
-    limit) before their text is parsed, and both flags of a day meet in one grouped aggregate rather than a
+    Bars are narrowed to the securities before their text is parsed, and both flags of a day meet in one grouped aggregate rather than a
     self-join.  With ``securities`` None every security is paired.
     """
     keyed = bars.select(
@@ -230,7 +219,7 @@ def pair_price_bars(
         "amount",
     )
     if securities is not None:
-        keyed = keyed.join(sample_keys(securities, sample_size), SAMPLE_KEY, "left_semi")
+        keyed = keyed.join(sample_keys(securities), SAMPLE_KEY, "left_semi")
     parsed = keyed.select(
         *SAMPLE_KEY,
         lenient_date("trade_date").alias("trade_date"),
@@ -264,14 +253,14 @@ def price_violations(prices: DataFrame) -> DataFrame:
     return prices.where(F.coalesce(negative, F.lit(False)))
 
 
-def entry_prices(margin: DataFrame, sample: DataFrame, prices: DataFrame, sample_size: int | None = None) -> DataFrame:
+def entry_prices(margin: DataFrame, sample: DataFrame, prices: DataFrame) -> DataFrame:
     """Sample purchases with a same-day entry price.
 
     Keeps purchases above 0 on days with a price row whose volume and unadjusted close are
     above 0.  ``entry_price = amount / volume * close / close_unadjusted``, the day's
     average traded price on the adjusted scale.
     """
-    bought = margin.join(sample_keys(sample, sample_size), SAMPLE_KEY, "left_semi").where(F.col("financing_buy_amount") > 0)
+    bought = margin.join(sample_keys(sample), SAMPLE_KEY, "left_semi").where(F.col("financing_buy_amount") > 0)
     priced = bought.join(prices, ["trade_date", *SAMPLE_KEY], "inner").where(
         (F.col("volume") > 0) & (F.col("close_unadjusted") > 0)
     )
@@ -394,11 +383,9 @@ class MarginStudy:
         self._derive()
 
     def _derive(self) -> None:
-        """Frames that follow from the selected sample; the sample is counted once (it is
-        read from written rows) so joins know whether its keys may be broadcast."""
-        self.sample_size = self.selected.count()
-        self.prices = pair_price_bars(self.bars, self.selected, self.price_start, self.price_end, self.sample_size)
-        self.entries = entry_prices(self.margin, self.selected, self.prices, self.sample_size)
+        """Frames that follow from the selected sample."""
+        self.prices = pair_price_bars(self.bars, self.selected, self.price_start, self.price_end)
+        self.entries = entry_prices(self.margin, self.selected, self.prices)
         self.__dict__.pop("staged_prices", None)
 
     def fixed_to(self, sample: DataFrame) -> MarginStudy:
@@ -448,17 +435,17 @@ class MarginStudy:
 
     @property
     def coverage(self) -> DataFrame:
-        return sample_coverage(self.margin, self.selected, self.sample_size)
+        return sample_coverage(self.margin, self.selected)
 
     @property
     def marked(self) -> DataFrame:
         prices = self.staged_prices
-        return mark_to_market(entry_prices(self.margin, self.selected, prices, self.sample_size), prices)
+        return mark_to_market(entry_prices(self.margin, self.selected, prices), prices)
 
     @property
     def curve(self) -> DataFrame:
         prices = self.staged_prices
-        return profit_curve(entry_prices(self.margin, self.selected, prices, self.sample_size), prices)
+        return profit_curve(entry_prices(self.margin, self.selected, prices), prices)
 
     @property
     def missing(self) -> DataFrame:

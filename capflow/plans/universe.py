@@ -126,6 +126,25 @@ def index_reference(universe: DataFrame) -> DataFrame:
     return universe.select(*INDEX_KEYS).distinct()
 
 
+def _matched_industries(profiles: DataFrame, rules) -> DataFrame:
+    """Profiles with ``hits``, the industries whose keyword their tracking target has."""
+    matches = []
+    for code, name, order, keyword, exclusions in rules:
+        hit = F.col("tracking_target").contains(keyword)
+        for word in exclusions:
+            hit = hit & ~F.col("tracking_target").contains(word)
+        matches.append(F.when(hit, F.struct(F.lit(code).alias("index_code"), F.lit(name).alias("index_name"), F.lit(order).alias("index_order"))))
+    return profiles.select(
+        "fund_code", "fund_name", "tracking_target", F.filter(F.array(*matches), lambda m: m.isNotNull()).alias("hits")
+    )
+
+
+def ambiguous_targets(profiles: DataFrame, rules=INDUSTRY_RULES) -> DataFrame:
+    """Funds that match several industries, with the industries' names in order."""
+    names = F.transform(F.array_sort(F.transform("hits", lambda m: F.struct(m["index_order"], m["index_name"]))), lambda m: m["index_name"])
+    return _matched_industries(profiles, rules).where(F.size("hits") > 1).select("fund_code", "fund_name", "tracking_target", F.array_join(names, "、").alias("industries"))
+
+
 def classify_industries(profiles: DataFrame, mapped_codes: DataFrame, rules=INDUSTRY_RULES) -> Cleaned:
     """Assign industry groups by keyword in each profile's tracking target.
 
@@ -135,15 +154,7 @@ def classify_industries(profiles: DataFrame, mapped_codes: DataFrame, rules=INDU
     The rule list is a handful of literals, so each rule is one ``contains`` expression
     evaluated per profile row; no join between profiles and rules is needed.
     """
-    matches = []
-    for code, name, order, keyword, exclusions in rules:
-        hit = F.col("tracking_target").contains(keyword)
-        for word in exclusions:
-            hit = hit & ~F.col("tracking_target").contains(word)
-        matches.append(F.when(hit, F.struct(F.lit(code).alias("index_code"), F.lit(name).alias("index_name"), F.lit(order).alias("index_order"))))
-    matched = profiles.select(
-        "fund_code", "fund_name", "tracking_target", F.filter(F.array(*matches), lambda m: m.isNotNull()).alias("hits")
-    )
+    matched = _matched_industries(profiles, rules)
     ambiguous = matched.where(F.size("hits") > 1)
     single = matched.where(F.size("hits") == 1).join(mapped_codes.select("fund_code"), "fund_code", "left_anti")
     classified = single.select(

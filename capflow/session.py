@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"capflow-checkpoints-{uuid.uuid4().hex}")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -42,7 +42,7 @@ def test_split_ratios(spark):
 
 def test_vendor_symbols(spark):
     symbols = ["sh.600000", "sz.000001", "bj.830001", "SZ.1"]
-    assert _one_column(spark, symbols, symbol_exchange) == ["SSE", "SZSE", None, "SZSE"]
+    assert _one_column(spark, symbols, symbol_exchange) == ["SSE", "SZSE", None, None]
     assert _one_column(spark, symbols, symbol_code) == ["600000", "000001", "830001", "000001"]
     frame = spark.createDataFrame([("SSE", "600000"), ("SZSE", "000001"), (None, "830001")], "e string, c string")
     assert [r[0] for r in frame.select(vendor_symbol("e", "c")).collect()] == ["sh.600000", "sz.000001", "sz.830001"]

@@ -62,25 +62,34 @@ def test_first_day_ignores_positive_filter(spark):
     assert margin.rank_first_day(table, D[0]).count() == 0
 
 
-def test_type_annotation(spark):
-    sample = spark.createDataFrame(
-        [("510300", "SSE", 20.0, 3), ("600000", "SSE", 10.0, 2), ("300001", "SZSE", 30.0, 1), ("900001", "SSE", 5.0, 4)],
-        "security_code string, exchange string, financing_buy_amount double, rank long",
-    ).select(
-        F.lit(D[0]).alias("trade_date"), "exchange", "security_code", F.lit("n").alias("security_name"), "financing_buy_amount", "rank",
-        F.lit(0.0).alias("cumulative_amount"), F.lit(0.0).alias("cumulative_ratio"),
+def test_rank_restarts_within_each_type(spark):
+    """Ten securities dealt over four types, one of them missing from the master."""
+    kinds = ["stock", "etf", "index", None]
+    table = _first_day(spark, [float(100 - i) for i in range(10)])
+    keys = [("SSE" if i % 2 else "SZSE", f"{i:06d}", kinds[i % 4]) for i in range(10)]
+    master = spark.createDataFrame([k for k in keys if k[2]], "exchange string, security_code string, security_type string")
+    typed = margin.annotate_types(margin.rank_first_day(table, D[0]), master)
+    ranks = {int(r.security_code): (r.security_type, r.type_rank) for r in typed.collect()}
+    assert ranks == {i: (kinds[i % 4] or "unknown", i // 4 + 1) for i in range(10)}
+    rollup = {r.security_type: (r.security_count, r.financing_buy_amount) for r in margin.security_type_rollup(typed, D[0]).collect()}
+    assert rollup == {"total": (10, 955.0), "stock": (3, 288.0), "etf": (3, 285.0), "index": (2, 192.0), "unknown": (2, 190.0)}
+
+
+def test_ranking_of_many_rows_equals_one_plain_window(spark, scratch):
+    """Read from files with every column kept, 60,000 purchases rank as in a single sorted list."""
+    rows = spark.range(60_000).selectExpr(
+        "date'2026-01-05' trade_date", "if(id % 2 = 0, 'SSE', 'SZSE') exchange", "lpad(id, 6, '0') security_code", "concat('s', id) security_name",
+        "cast(pmod(xxhash64(id), 9000) + 1 as double) financing_buy_amount",
     )
-    master = spark.createDataFrame(
-        [("510300", "SSE", "etf"), ("600000", "SSE", "stock"), ("300001", "SZSE", "stock")],
-        "security_code string, exchange string, security_type string",
-    )
-    typed = {r.security_code: r for r in margin.annotate_types(sample, master).collect()}
-    assert typed["300001"].type_rank == 1 and typed["600000"].type_rank == 2 and typed["510300"].type_rank == 1
-    assert typed["900001"].security_type == "unknown" and typed["900001"].security_type_order == 4
-    rollup = {r.security_type: r for r in margin.security_type_rollup(margin.annotate_types(sample, master), D[0]).collect()}
-    assert rollup["total"].security_type_order == -1 and rollup["total"].security_type_name == "总体"
-    assert rollup["total"].sample_amount_ratio == 1.0 and rollup["total"].security_count == 4
-    assert rollup["stock"].security_count == 2 and rollup["stock"].sample_amount_ratio == pytest.approx(40 / 65)
+    rows.write.parquet(f"{scratch}/margin")
+    ranked = margin.rank_first_day(spark.read.parquet(f"{scratch}/margin"), D[0])
+    found = ranked.select("rank", "cumulative_amount", "financing_buy_amount", "exchange", "security_code").toPandas().sort_values("rank")
+    plain = rows.toPandas().sort_values(["financing_buy_amount", "exchange", "security_code"], ascending=[False, True, True])
+    assert found["rank"].tolist() == list(range(1, 60_001))
+    assert found["security_code"].tolist() == plain["security_code"].tolist()
+    assert found["cumulative_amount"].tolist() == plain["financing_buy_amount"].cumsum().tolist()
+    total = plain["financing_buy_amount"].sum()
+    assert margin.select_sample(ranked, 0.8).count() == int((plain["financing_buy_amount"].cumsum() < 0.8 * total).sum()) + 1
 
 
 def _curve_inputs(spark):

@@ -132,33 +132,35 @@ def test_horizon_boundary(spark):
     assert batches[nav_days[1]].return_60_date == nav_days[61] == batches[nav_days[2]].return_60_date
 
 
-def test_dividend_eligibility(spark):
-    batches = spark.createDataFrame(
-        [("510300", dt.date(2026, 1, 1), dt.date(2026, 1, 10)), ("510300", dt.date(2026, 1, 5), dt.date(2026, 1, 10)), ("510300", dt.date(2026, 1, 1), dt.date(2026, 1, 6))],
-        "fund_code string, subscription_date date, as_of_date date",
-    )
+def test_dividend_needs_purchase_before_ex_date_and_payment_by_the_end(spark):
+    """Every combination of purchase day and end day against one paid and one unpaid dividend."""
+    day = lambda n: dt.date(2025, 6, n)
+    bought, ends = (2, 3, 4, 9), (10, 12, 20)
+    batches = spark.createDataFrame([("560030", day(b), day(e)) for b in bought for e in ends], "fund_code string, subscription_date date, as_of_date date")
     dividends = spark.createDataFrame(
-        [("510300", dt.date(2026, 1, 5), dt.date(2026, 1, 6), 0.1, dt.date(2026, 1, 8)), ("510300", dt.date(2026, 1, 5), dt.date(2026, 1, 6), 0.2, None)],
+        [("560030", day(3), day(4), 0.25, day(12)), ("560030", day(3), day(4), 9.0, None), ("560031", day(3), day(4), 7.0, day(5))],
         "fund_code string, record_date date, ex_date date, cash_dividend_per_share double, payment_date date",
     )
-    events = sub.eligible_dividend_events(batches, dividends)
-    credited = {(r.subscription_date, r.as_of_date): r.cash_dividend_per_share for r in events.collect()}
-    assert credited == {(dt.date(2026, 1, 1), dt.date(2026, 1, 10)): 0.1}
+    credited = sub.eligible_dividend_events(batches, dividends).collect()
+    # A batch counts for shares held on the record date, so the purchase comes before it.
+    held = {r.subscription_date.day for r in credited}
+    assert held <= {2, 3} and 2 in held
+    assert {(r.as_of_date.day, r.cash_dividend_per_share) for r in credited} == {(12, 0.25), (20, 0.25)}
 
 
-def test_weighting_does_not_net_funds(spark):
-    batches = spark.createDataFrame(
-        [("X", "n", 1, dt.date(2026, 1, 5), 100.0, 10.0, 10.0, 10.0, 10.0, 100.0, 100.0, True),
-         ("X", "n", 1, dt.date(2026, 1, 5), 300.0, -15.0, -15.0, 0.0, 0.0, 0.0, 0.0, False)],
+def test_index_day_sums_money_not_funds(spark):
+    """Three batches on one day and one on the next: returns weigh by amount, profit counts each batch alone."""
+    columns = (
         "index_code string, index_name string, index_order int, subscription_date date, estimated_subscription_amount double, "
         "weighted_return_60_trade_days double, weighted_return_to_date double, profitable_amount_60_trade_days double, "
-        "profitable_amount_to_date double, a double, b double, completed_60_trade_days boolean",
+        "profitable_amount_to_date double, a double, b double, completed_60_trade_days boolean"
     )
-    totals = sub.index_day_totals(batches)
-    daily = sub.index_daily_batches(totals).first()
-    assert daily.weighted_return_to_date == pytest.approx(-0.0125)
-    ratios = sub.index_daily_ratios(totals).first()
-    assert ratios.profitable_capital_ratio_to_date == pytest.approx(0.025)
+    batch = lambda n, amount, gain: ("I", "i", 1, dt.date(2025, 6, n), amount, amount * gain, amount * gain, amount * (gain > 0), amount * (gain > 0), 0.0, 0.0, True)
+    totals = sub.index_day_totals(spark.createDataFrame([batch(2, 50.0, 0.5), batch(2, 20.0, -0.25), batch(2, 30.0, 0.0), batch(3, 100.0, 0.1)], columns))
+    daily = {r.subscription_date.day: r.weighted_return_to_date for r in sub.index_daily_batches(totals).collect()}
+    assert daily == {2: pytest.approx(0.2), 3: pytest.approx(0.1)}
+    ratios = {r.subscription_date.day: r.profitable_capital_ratio_to_date for r in sub.index_daily_ratios(totals).collect()}
+    assert ratios == {2: pytest.approx(0.25), 3: pytest.approx(0.5)}
 
 
 def test_common_as_of_with_cap_and_missing_fund(spark):

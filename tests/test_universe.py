@@ -38,42 +38,34 @@ def _profiles(spark, rows):
     return spark.createDataFrame(rows, "fund_code string, fund_name string, tracking_target string")
 
 
-def test_classification_rules(spark):
-    profiles = _profiles(
-        spark,
-        [
-            ("512480", "半导体ETF", "中证全指半导体产品与设备指数"),
-            ("512400", "有色ETF", "中证申万有色金属指数"),
-            ("512170", "医疗ETF", "中证医疗指数"),
-            ("588000", "生物医药ETF", "中证生物医药指数"),
-            ("512010", "医药ETF", "沪深300医药卫生指数"),
-        ],
-    )
-    mapped = spark.createDataFrame([("999999",)], "fund_code string")
-    result = universe.classify_industries(profiles, mapped)
-    assert sorted((r.fund_code, r.index_code) for r in result.rows.collect()) == [
-        ("512010", "industry_medicine"),
-        ("512400", "industry_nonferrous"),
-        ("512480", "industry_semiconductor"),
-    ]
-    assert result.quarantine.count() == 0
-
-
-def test_ambiguous_target_is_reported_even_if_mapped(spark):
-    profiles = _profiles(spark, [("512480", "x", "半导体电力指数")])
-    mapped = spark.createDataFrame([("512480",)], "fund_code string")
-    result = universe.classify_industries(profiles, mapped)
-    assert result.rows.count() == 0
-    assert [r.reason for r in result.quarantine.collect()] == ["multiple_industries"]
-
-
-def test_candidate_codes_use_each_exchange_latest_day(spark):
-    shares = spark.createDataFrame(
-        [("SSE", "510050", dt.date(2026, 7, 15), 1.0), ("SSE", "512480", dt.date(2026, 7, 16), 1.0),
-         ("SZSE", "159915", dt.date(2026, 7, 14), 1.0), ("SZSE", "159819", dt.date(2026, 7, 15), 1.0)],
-        "exchange string, fund_code string, date date, total_shares double",
-    )
-    assert sorted(r.fund_code for r in universe.candidate_codes(shares).collect()) == ["159819", "512480"]
+def test_each_rule_finds_its_keyword_and_respects_its_exclusions(spark):
+    """Profiles are made from the rule list itself: keyword alone, then with each excluded word."""
+    rows, expected = [], {}
+    for i, (code, _, _, keyword, exclusions) in enumerate(universe.INDUSTRY_RULES):
+        rows.append((f"56{i:02d}00", "made up", f"示例{keyword}主题"))
+        expected[f"56{i:02d}00"] = code
+        rows += [(f"56{i:02d}{j:02d}", "made up", f"{word}{keyword}主题") for j, word in enumerate(exclusions, 1)]
+    mapped = spark.createDataFrame([("560000",)], "fund_code string")
+    found = universe.classify_industries(_profiles(spark, rows), mapped).rows.collect()
+    del expected["560000"]
+    assert {r.fund_code: r.index_code for r in found} == expected
+
+
+def test_target_of_two_industries_is_listed_with_both_names(spark):
+    first, second = universe.INDUSTRY_RULES[1], universe.INDUSTRY_RULES[2]
+    profiles = _profiles(spark, [("560001", "both", f"{second[3]}与{first[3]}"), ("560002", "one", first[3])])
+    listed = universe.ambiguous_targets(profiles).collect()
+    assert [(r.fund_code, r.industries) for r in listed] == [("560001", f"{first[1]}、{second[1]}")]
+    nothing_mapped = spark.createDataFrame([], "fund_code string")
+    assert [r.fund_code for r in universe.classify_industries(profiles, nothing_mapped).rows.collect()] == ["560002"]
+
+
+def test_candidates_of_exchanges_with_different_last_days(spark):
+    """A fund that left before its exchange's last day is no candidate, whatever the other exchange does."""
+    listed = {"SSE": {"560010": (1, 2, 3), "560011": (1, 2), "560012": (3,)}, "SZSE": {"160010": (1,), "160011": (1, 2)}}
+    rows = [(e, fund, dt.date(2025, 3, d), 10.0) for e, funds in listed.items() for fund, on in funds.items() for d in on]
+    shares = spark.createDataFrame(rows, "exchange string, fund_code string, date date, total_shares double")
+    assert {r.fund_code for r in universe.candidate_codes(shares).collect()} == {"560010", "560012", "160011"}
 
 
 def test_upsert_keeps_old_rows_and_takes_newer(spark):
@@ -91,12 +83,13 @@ def test_upsert_keeps_old_rows_and_takes_newer(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
-def test_rebuild_keeps_curated_and_appends_industries(spark):
-    existing = _map(spark, [("000016", "上证50", 1, "510050", "上证50ETF", "old"), ("industry_medicine", "医药", 11, "512170", "医疗ETF", "x")])
-    store = _profiles(spark, [("510050", "上证50ETF", "上证50指数"), ("512480", "半导体ETF", "中证全指半导体产品与设备指数")])
+def test_rebuilt_map_replaces_industry_groups_and_refreshes_targets(spark):
+    """Curated funds take the stored target; an industry fund not classified again leaves the map."""
+    code, name, order, keyword, _ = universe.INDUSTRY_RULES[0]
+    existing = _map(spark, [("C1", "Curated", 1, "560020", "kept", "before"), (code, name, order, "560021", "leaves", "before")])
+    store = _profiles(spark, [("560020", "kept", "after"), ("560022", "joins", keyword), ("560021", "leaves", "no keyword")])
     classified = universe.classify_industries(store, universe.curated_base(existing)).rows
-    rebuilt = universe.rebuild_universe(existing, store, classified)
-    rows = sorted((r.index_code, r.fund_code, r.tracking_target) for r in rebuilt.rows.collect())
-    assert rows == [("000016", "510050", "上证50指数"), ("industry_semiconductor", "512480", "中证全指半导体产品与设备指数")]
-    missing = universe.rebuild_universe(existing, _profiles(spark, [("512480", "x", "中证全指半导体产品与设备指数")]), classified)
-    assert missing.rows.count() == 0 and [r.rule for r in missing.quarantine.collect()] == ["missing_overview"]
+    rebuilt = universe.rebuild_universe(existing, store, classified).rows.collect()
+    assert {(r.fund_code, r.index_code, r.tracking_target) for r in rebuilt} == {("560020", "C1", "after"), ("560022", code, keyword)}
+    without_profile = universe.rebuild_universe(existing, store.where("fund_code <> '560020'"), classified)
+    assert without_profile.rows.count() == 0 and without_profile.quarantine.first().rule == "missing_overview"
