@@ -75,7 +75,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_document_quality(spark: SparkSession, data_dir: str) -> QualityModel:
     """A quality model from the labels of four fifths of the labelled documents."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out(5, 0)).select("doc_id", "quality")
-    return fit_quality(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
 
 
 def score_document_quality(spark: SparkSession, data_dir: str, least_score: float = 0.3) -> DataFrame:

@@ -103,8 +103,8 @@ def fit_network(texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray
     return model
 
 
-def fit_quality(labelled: DataFrame, per_label: int = 800, chunks_each: int = 4, seed: int = 5) -> QualityModel:
-    """Learn from rows of (doc_id, text, quality), quality being 0 or 1; null labels don't count.
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 800, chunks_each: int = 4, seed: int = 5) -> QualityModel:
+    """Learn the quality, 0 or 1, that ``labels`` (doc_id, quality) give ``docs``; null labels don't count.
 
     Uses about ``per_label`` texts of each label, and of a longer text ``chunks_each`` chunks
     spread evenly over all of it; the driver receives 512 bytes for each.
@@ -116,7 +116,9 @@ def fit_quality(labelled: DataFrame, per_label: int = 800, chunks_each: int = 4,
             kept = [r[np.unique(np.linspace(0, len(r) - 1, chunks_each).round().astype(int))] for r in rows]
             yield batch[["order", "quality", "stands_for"]].assign(data=[k.tobytes() for k in kept])
 
-    sample = sample_per_label(labelled.where("quality is not null"), "quality", per_label, seed).select("order", F.col("quality").cast("int"), "stands_for", "text")
+    # Drawn from the labels alone and then bounded, so the texts stay where they are.
+    sample = sample_per_label(labels.select("doc_id", "quality").where("quality is not null"), "quality", per_label, seed)
+    sample = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("order", F.col("quality").cast("int"), "stands_for", "text")
     rows = sorted(sample.mapInPandas(spread, "order long, quality int, stands_for double, data binary").collect())
     texts = [np.frombuffer(bytes(r["data"]), np.uint8).reshape(-1, CHUNK) for r in rows]
     return fit_network(texts, np.array([r["quality"] for r in rows]), np.array([r["stands_for"] for r in rows]), seed=seed)

@@ -235,7 +235,7 @@ def test_languages_and_quality_on_held_out_texts(spark):
     direct = language.normalized(np.stack([language.presence("abc abd"), language.presence("abc")]))
     assert (direct @ direct.T).diagonal() == pytest.approx([1, 1])
     junk = spark.createDataFrame([(i, t if i % 3 else " ".join([t.split()[0] + "%%%"] * 60), int(i % 3 > 0)) for i, t, _ in rows], "doc_id long, text string, quality int")
-    judge = quality.fit_quality(junk.where("doc_id < 110"))
+    judge = quality.fit_quality(junk.select("doc_id", "text"), junk.select("doc_id", "quality").where("doc_id < 110"))
     assert all((judge.score(r.text) >= 0.3) == r.quality for r in junk.where("doc_id >= 110").collect())
     assert 0 <= judge.score(None) == judge.score("") <= 1
     nothing = language.fit_languages(labelled.limit(0))
