@@ -160,6 +160,23 @@ def etf_profitability(
     return study.index_summary
 
 
+def split_corrected_summary(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None) -> DataFrame:
+    """Per index, the capital in profit with and without correcting returns for share splits.
+
+    A split lowers the NAV of each share while its holder gets more shares, so the plain
+    return of a batch held over one is too low.
+    """
+    study = _study(spark, data_dir, cap)
+    batches = materialize(study.batches)
+    summary = sub.index_summary(sub.index_day_totals(batches), study.universe.rows)
+    return sub.split_corrected_summary(summary, sub.split_corrected_batches(batches, study.splits.rows, study.dividends.rows))
+
+
+def entry_date_profit(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """For each date on which money entered, the share of ETF and of margin money now in profit."""
+    return sub.entry_date_profit(_study(spark, data_dir, cap).batches).unionByName(_margin_study(spark, data_dir, threshold).entry_date_profit)
+
+
 def quarantine(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None) -> DataFrame:
     """Every input row or batch the ETF study set aside, with its reason."""
     return _study(spark, data_dir, cap).quarantine
@@ -216,6 +233,20 @@ def security_type_rollup(spark: SparkSession, data_dir: str, threshold: float =
     return _margin_study(spark, data_dir, threshold).type_rollup
 
 
+def sample_review(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """The first-day sample as a readable list, grouped by security type."""
+    sample = _margin_study(spark, data_dir, threshold).sample.orderBy("security_type_order", "security_type", "type_rank")
+    return sample.select(
+        "security_type_name", "type_rank", "rank", "security_code", "security_name", "exchange", "financing_buy_amount", "cumulative_ratio"
+    )
+
+
+def sample_drift(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """Per trading day, how well the fixed sample still matches the one that day would give."""
+    study = _margin_study(spark, data_dir, threshold)
+    return margin.sample_drift(study.margin, study.selected, threshold)
+
+
 def sample_coverage(spark: SparkSession, data_dir: str, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
     """Per trading day, the sample's share of all margin purchases."""
     return _margin_study(spark, data_dir, threshold).coverage
@@ -226,11 +257,11 @@ def ingest_prices(
 ) -> DataFrame:
     """Paired adjusted and unadjusted daily prices of the sample securities over a range.
 
-    Publishing refuses prices with a negative close, volume or amount.
+    A negative close, volume or amount is an error.
     """
-    prices = _margin_study(spark, data_dir, threshold, start, end).prices
+    prices = _margin_study(spark, data_dir, threshold, start, end).staged_prices
+    raise_if_any(margin.price_violations(prices), "negative prices")
     if output_dir:
-        raise_if_any(margin.price_violations(prices), "negative prices")
         publish_tables({"prices": prices}, output_dir, sort_within={"prices": ["exchange", "security_code", "trade_date"]})
     return prices
 
@@ -437,11 +468,11 @@ def ambiguous_industries(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_security_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The vendor security list as a master keyed by symbol.
 
-    Publishing refuses a master where (exchange, code) repeats among known exchanges.
+    A key (exchange, code) that repeats among known exchanges is an error.
     """
     master = std.security_master(Feeds(spark, data_dir)["security_list"])
+    raise_if_any(ingest.master_violations(master), "repeated security keys")
     if output_dir:
-        raise_if_any(ingest.master_violations(master), "repeated security keys")
         publish_tables({"security_master": master}, output_dir)
     return master
 
@@ -491,6 +522,19 @@ def upsert_overviews(spark: SparkSession, data_dir: str, store_dir: str | None =
     return merged.select("fund_code", "fund_name", "tracking_target")
 
 
+def universe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh would change in the fund map, fund by fund, to review before it replaces the old one."""
+    feeds = Feeds(spark, data_dir)
+    profiles = materialize(_profiles(feeds).rows.join(_candidates(feeds), "fund_code", "left_semi"))
+    return universe_plan.universe_changes(load_universe(feeds["fund_index_map"]), profiles)
+
+
+def industry_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regenerated industry groups as a readable list of funds and tracking targets."""
+    classified = classify_industries(spark, data_dir).orderBy("index_order", "fund_code")
+    return classified.select(F.col("index_name").alias("industry"), "fund_name", "tracking_target")
+
+
 def classify_industries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Industry groups of candidate funds by keyword in their tracking target."""
     feeds = Feeds(spark, data_dir)
@@ -517,10 +561,10 @@ def refresh_universe(spark: SparkSession, data_dir: str, store_dir: str | None =
         store = read_published(spark, store_dir, "overviews")
     else:
         store = materialize(store)
-    curated = universe_plan.curated_base(universe_plan.trim_universe(feeds["fund_index_map"]))
+    current = universe_plan.trim_universe(feeds["fund_index_map"])
     profiles = store.select("fund_code", "fund_name", "tracking_target").join(candidates, "fund_code", "left_semi")
-    classified = universe_plan.classify_industries(profiles, curated).rows
-    rebuilt = universe_plan.rebuild_universe(feeds["fund_index_map"], store, classified)
+    classified = universe_plan.classify_industries(profiles, universe_plan.curated_base(current)).rows
+    rebuilt = universe_plan.rebuild_universe(current, store, classified)
     if output_dir:
         raise_if_any(rebuilt.quarantine, "universe refresh failed")
         publish_tables({"universe": rebuilt.rows}, output_dir)

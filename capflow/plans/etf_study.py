@@ -153,8 +153,8 @@ class EtfStudy:
             F.lit("splits").alias("table_name"), F.col("problem").alias("reason"),
             F.concat_ws("/", "fund_code", F.col("split_date").cast("string")).alias("key"), F.lit(None).cast("string").alias("detail"),
         )
-        # Only mapped codes are compared, so the written mapped NAVs serve as the clean rows.
-        no_navs = std.funds_without_navs(self.feeds["etf_nav_feed"], self.mapped_navs, self.universe.rows)
+        # Funds that the feed has, but without a clean NAV, are in the NAV quarantine already.
+        no_navs = std.funds_without_navs(self.universe.rows, std.delivered_nav_funds(self.feeds["etf_nav_feed"]))
         parts = [
             universe_rules,
             self.shares.quarantine,

@@ -311,12 +311,10 @@ def value_range_report(
     and amount at least 0; keys and required dates present.  One (table, rule, count) row
     per rule with a breach.
     """
-    shares = std.latest_shares(share_feed)
-    navs = std.latest_navs(nav_feed)
-    splits = split_feed.select(
-        std.normalize_code("fund_code").alias("fund_code"), "split_date", std.split_ratio("split_ratio_text").alias("split_ratio")
-    )
-    dividends = std.dividend_rows(dividend_feed, universe)
+    shares = std.standardize_shares(share_feed).rows
+    navs = std.standardize_navs(nav_feed).rows
+    splits = std.standardize_splits(split_feed).rows
+    dividends = std.standardize_dividends(dividend_feed, universe).rows
     margin = std.standardize_margin(margin_feed).rows
     everything = pair_price_bars(bars, None)
     reports = [

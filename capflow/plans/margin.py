@@ -194,6 +194,37 @@ def sample_coverage(margin: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
+def sample_drift(margin: DataFrame, sample: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per trade date, the overlap of ``sample`` with the sample chosen on that day alone.
+
+    ``kept_ratio`` counts securities, ``kept_amount_ratio`` weighs them by the day's
+    purchases.  The window of a day is bounded by the number of listed securities.
+    """
+    day = Window.partitionBy("trade_date")
+    ranked = day.orderBy(F.col("financing_buy_amount").desc(), F.col("exchange").asc(), F.col("security_code").asc())
+    money = F.col("financing_buy_amount").cast(MONEY)
+    own = (
+        margin.where(F.col("financing_buy_amount") > 0)
+        .select("trade_date", *SAMPLE_KEY, "financing_buy_amount")
+        .withColumn("_before", F.sum(money).over(ranked.rowsBetween(Window.unboundedPreceding, 0)) - money)
+        .withColumn("_day_total", F.sum(money).over(day))
+    )
+    flagged = select_sample(own, threshold).join(sample_keys(sample).withColumn("_kept", F.lit(True)), SAMPLE_KEY, "left")
+    daily = flagged.groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("day_sample_count"),
+        F.count("_kept").alias("kept_count"),
+        F.coalesce(F.sum(F.when(F.col("_kept"), money)), F.lit(0).cast(MONEY)).cast("double").alias("_kept_amount"),
+        F.sum(money).cast("double").alias("_amount"),
+    )
+    return daily.select(
+        "trade_date",
+        "day_sample_count",
+        "kept_count",
+        (F.col("kept_count") / F.col("day_sample_count")).alias("kept_ratio"),
+        (F.col("_kept_amount") / F.col("_amount")).alias("kept_amount_ratio"),
+    )
+
+
 def pair_price_bars(
     bars: DataFrame,
     securities: DataFrame | None,
@@ -305,6 +336,29 @@ def mark_to_market(entries: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def entry_date_profit(entries: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per entry date, the margin money that is in profit on the latest day with a valued entry.
+
+    Only that day's prices are joined; entries whose security has none then are left out.
+    """
+    latest = prices.join(sample_keys(entries), SAMPLE_KEY, "left_semi").agg(F.max("trade_date")).scalar()
+    amount = F.col("financing_buy_amount")
+    return (
+        mark_to_market(entries, prices.where(F.col("trade_date") == latest))
+        .groupBy("entry_date", "evaluation_date")
+        .agg(
+            F.sum(amount).alias("entry_amount"),
+            F.sum(F.when(F.col("profitable"), amount).otherwise(0.0)).alias("profitable_amount"),
+            F.count_if("profitable").alias("profitable_batch_count"),
+            F.count(F.lit(1)).alias("batch_count"),
+        )
+        .select(
+            F.lit("margin").alias("source"), "entry_date", "evaluation_date", "entry_amount", "profitable_amount",
+            F.try_divide("profitable_amount", "entry_amount").alias("profit_ratio"), "profitable_batch_count", "batch_count",
+        )
+    )
+
+
 def profit_curve(entries: DataFrame, prices: DataFrame) -> DataFrame:
     """Per evaluation day: amount entered so far and still priced, profitable amount, ratio.
 
@@ -447,6 +501,11 @@ class MarginStudy:
         prices = self.staged_prices
         return profit_curve(entry_prices(self.margin, self.selected, prices), prices)
 
+    @property
+    def entry_date_profit(self) -> DataFrame:
+        prices = self.staged_prices
+        return entry_date_profit(materialize(entry_prices(self.margin, self.selected, prices)), prices)
+
     @property
     def missing(self) -> DataFrame:
         return missing_prices(self.selected, self.prices)

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from capflow.functions.codes import normalize_code, pad_code, trim_ws
 from capflow.functions.parsing import (
     decode_security_type,
-    lenient_date,
-    lenient_number,
     nan_to_null,
     split_ratio,
     symbol_code,
@@ -107,17 +105,28 @@ def standardize_navs(feed: DataFrame) -> Cleaned:
     """One unit NAV per cleaned fund code and trading day.
 
     NULL NAVs are dropped before picking the latest delivery, so a NULL correction never
-    erases a valid value.  A winning NAV not above zero is quarantined.
+    erases a valid value.  A winning NAV not above zero is quarantined, as is every fund
+    of the feed that is left without a row.
     """
     latest = latest_navs(feed)
     clean = latest.where(F.col("unit_nav") > 0).select("fund_code", "trade_date", "unit_nav", "daily_return_pct")
     bad = latest.where(F.col("unit_nav") <= 0)
-    return Cleaned(clean, lambda: quarantine_rows(bad, "navs", "non_positive_nav", ["fund_code", "trade_date"], F.col("unit_nav")))
+
+    def quarantine() -> DataFrame:
+        rejected = quarantine_rows(bad, "navs", "non_positive_nav", ["fund_code", "trade_date"], F.col("unit_nav"))
+        return rejected.unionByName(funds_without_navs(delivered_nav_funds(feed), clean))
+
+    return Cleaned(clean, quarantine)
 
 
-def funds_without_navs(feed: DataFrame, clean_navs: DataFrame, fund_codes: DataFrame) -> DataFrame:
-    """Requested funds left with no clean NAV row, as quarantine rows."""
-    missing = fund_codes.select("fund_code").distinct().join(clean_navs.select("fund_code"), "fund_code", "left_anti")
+def delivered_nav_funds(feed: DataFrame) -> DataFrame:
+    """The cleaned fund codes of the NAV feed, with or without values."""
+    return feed.select(normalize_code("fund_code").alias("fund_code")).distinct()
+
+
+def funds_without_navs(fund_codes: DataFrame, navs: DataFrame) -> DataFrame:
+    """Funds of ``fund_codes`` that ``navs`` has no row of, as quarantine rows."""
+    missing = fund_codes.select("fund_code").distinct().join(navs.select("fund_code"), "fund_code", "left_anti")
     return quarantine_rows(missing, "navs", "no_nav_rows", ["fund_code"])
 
 
@@ -277,22 +286,6 @@ def standardize_security_list(feed: DataFrame) -> Cleaned:
     return Cleaned(clean, lambda: quarantine_rows(bad, "security_master", "duplicate_key", ["exchange", "security_code"], F.col("bs_code")))
 
 
-def standardize_bars(bars: DataFrame) -> DataFrame:
-    """Daily bars with parsed day and numbers, keyed by exchange and code.
-
-    All values arrive as text; empty text parses to NULL.
-    """
-    return bars.select(
-        symbol_exchange("bs_code").alias("exchange"),
-        symbol_code("bs_code").alias("security_code"),
-        lenient_date("trade_date").alias("trade_date"),
-        F.col("adjust_flag"),
-        lenient_number("close").alias("close"),
-        lenient_number("volume").alias("volume"),
-        lenient_number("amount").alias("amount"),
-    )
-
-
 def standardize_overviews(feed: DataFrame) -> Cleaned:
     """One validated fund profile per requested code.
 
@@ -308,7 +301,7 @@ def standardize_overviews(feed: DataFrame) -> Cleaned:
     )
     checked = latest.select(
         F.col("requested_code"),
-        normalize_code("fund_code", "extract").alias("returned_code"),
+        normalize_code("fund_code").alias("returned_code"),
         trim_ws("fund_name").alias("fund_name"),
         trim_ws("tracking_target").alias("tracking_target"),
         "fetched_at",

@@ -547,3 +547,78 @@ def component_review(universe: DataFrame) -> DataFrame:
             SPLIT_TYPE_SEPARATOR,
         ).alias("fund_names"),
     )
+
+
+def entry_date_profit(batches: DataFrame) -> DataFrame:
+    """Per subscription date, the money whose batches are in profit on the as-of date."""
+    amount, profitable = F.col("estimated_subscription_amount"), F.col("profitable_to_date")
+    return (
+        batches.groupBy(F.col("subscription_date").alias("entry_date"), F.col("as_of_date").alias("evaluation_date"))
+        .agg(
+            F.sum(amount).alias("entry_amount"),
+            F.sum(F.when(profitable, amount).otherwise(0.0)).alias("profitable_amount"),
+            F.count_if(profitable).alias("profitable_batch_count"),
+            F.count(F.lit(1)).alias("batch_count"),
+        )
+        .select(
+            F.lit("etf").alias("source"), "entry_date", "evaluation_date", "entry_amount", "profitable_amount",
+            F.try_divide("profitable_amount", "entry_amount").alias("profit_ratio"), "profitable_batch_count", "batch_count",
+        )
+    )
+
+
+LEAST_GAIN = 1e-9  # per share; less is rounding noise
+
+
+def split_corrected_batches(batches: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Batches held over a share split, with ``corrected``: whether they are in profit then.
+
+    One share of the batch has become the product of the splits' ratios by the as-of date,
+    and as many as the splits up to the record date gave when a dividend was paid.
+    """
+    key = ["fund_code", "subscription_date"]
+    events = splits.select("fund_code", "split_date", "split_ratio")
+    held = F.col("split_date") > F.col("subscription_date")
+    factors = (
+        batches.select(*key, "as_of_date").join(events, "fund_code").where(held & (F.col("split_date") <= F.col("as_of_date")))
+        .groupBy(*key).agg(F.product("split_ratio").alias("_factor"))
+    )
+    affected = batches.join(factors, key)
+    credited = eligible_dividend_events(affected.select(*key, "as_of_date"), dividends).alias("c")
+    before_record = (
+        (F.col("c.fund_code") == F.col("s.fund_code"))
+        & (F.col("s.split_date") > F.col("c.subscription_date"))
+        & (F.col("s.split_date") <= F.least("c.record_date", "c.as_of_date"))
+    )
+    event_key = [F.col(f"c.{name}") for name in (*key, "record_date", "ex_date", "payment_date", "cash_dividend_per_share")]
+    cash = (
+        credited.join(events.alias("s"), before_record, "left")
+        .groupBy(*event_key).agg(F.product(F.coalesce("s.split_ratio", F.lit(1.0))).alias("_shares"))
+        .groupBy(*key).agg(F.sum(F.col("cash_dividend_per_share") * F.col("_shares")).alias("_cash"))
+    )
+    gain = F.col("as_of_unit_nav") * F.col("_factor") + F.coalesce("_cash", F.lit(0.0)) - F.col("entry_unit_nav")
+    return affected.join(cash, key, "left").withColumn("corrected", gain > LEAST_GAIN)
+
+
+def split_corrected_summary(summary: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The index summary's profitable share next to the one after correction for splits."""
+    amount = F.col("estimated_subscription_amount")
+    gained = F.when(F.col("corrected"), amount).otherwise(0.0) - F.when(F.col("profitable_to_date"), amount).otherwise(0.0)
+    grouped = corrected.groupingSets([["index_code"], []], "index_code").agg(
+        F.sum(amount).alias("_affected"),
+        F.count_if(F.col("corrected") != F.col("profitable_to_date")).alias("_changed"),
+        F.sum(gained).alias("_gained"),
+        F.grouping_id().alias("_level"),
+    )
+    changes = grouped.select(
+        F.when(F.col("_level") != 0, F.lit(ALL_INDEX[0])).otherwise(F.col("index_code")).alias("index_code"), "_affected", "_changed", "_gained"
+    )
+    profitable = F.col("profitable_amount_to_date") + F.coalesce("_gained", F.lit(0.0))
+    return summary.join(changes, "index_code", "left").select(
+        *INDEX_KEYS,
+        "subscription_amount",
+        F.coalesce("_affected", F.lit(0.0)).alias("affected_amount"),
+        F.coalesce("_changed", F.lit(0)).cast("long").alias("changed_batches"),
+        "profitable_capital_ratio_to_date",
+        F.when(F.col("subscription_amount") > 0, profitable / F.col("subscription_amount")).alias("corrected_capital_ratio_to_date"),
+    )

@@ -114,8 +114,12 @@ def load_universe(raw: DataFrame, expected_indexes: Mapping[str, tuple[str, int]
 
 
 def read_universe_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a map stored as CSV: all text, no inference (``000016`` stays text), exact header."""
-    frame = spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").csv(path)
+    """Read a map stored as CSV: all text, no inference (``000016`` stays text), exact header.
+
+    Cells may hold commas, doubled quotes and line breaks if they are quoted; an empty cell
+    is NULL.  Another header is an error.
+    """
+    frame = spark.read.csv(path, header=True, encoding="UTF-8", multiLine=True, quote='"', escape='"')
     header = [name.lstrip("\ufeff") for name in frame.columns]
     if header != list(UNIVERSE_COLUMNS):
         raise ValueError(f"universe header must be {', '.join(UNIVERSE_COLUMNS)}, got {', '.join(header)}")
@@ -180,6 +184,41 @@ def curated_base(universe: DataFrame, rules=INDUSTRY_RULES) -> DataFrame:
     return universe.where(~F.col("index_code").isin(industry_codes))
 
 
+def universe_changes(current: Cleaned, profiles: DataFrame) -> DataFrame:
+    """Per fund that a refresh would change: the kind of change, and old and new index and target.
+
+    Funds outside the industry groups keep their index and take their profile's target; the
+    industry groups are classified anew.  ``no_profile`` marks a fund that would stop the
+    refresh.  A rejected map gives no rows.
+    """
+    old = current.rows.select("fund_code", F.col("index_code").alias("old_index_code"), F.col("tracking_target").alias("old_tracking_target"))
+    curated = curated_base(current.rows)
+    kept = curated.select("fund_code", F.col("index_code").alias("new_index_code")).join(
+        profiles.select("fund_code", F.col("tracking_target").alias("new_tracking_target")), "fund_code", "left"
+    )
+    classified = classify_industries(profiles, curated).rows.select(
+        "fund_code", F.col("index_code").alias("new_index_code"), F.col("tracking_target").alias("new_tracking_target")
+    )
+    both = old.join(kept.unionByName(classified), "fund_code", "full")
+    no_profile = F.col("new_index_code").isNotNull() & F.col("new_tracking_target").isNull()
+    change = (
+        F.when(no_profile, "no_profile")
+        .when(F.col("old_index_code").isNull(), "added")
+        .when(F.col("new_index_code").isNull(), "removed")
+        .when(F.col("old_index_code") != F.col("new_index_code"), "moved")
+        .when(F.col("old_tracking_target") != F.col("new_tracking_target"), "retargeted")
+    )
+    changed = both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "fund_code",
+        "change",
+        "old_index_code",
+        F.when(F.col("change") != "no_profile", F.col("new_index_code")).alias("new_index_code"),
+        "old_tracking_target",
+        "new_tracking_target",
+    )
+    return only_if_clean(changed, current.quarantine)
+
+
 def latest_snapshot(shares: DataFrame) -> DataFrame:
     """Clean share rows on each exchange's own latest date.
 
