@@ -160,6 +160,11 @@ def etf_profitability(
     return study.index_summary
 
 
+def etf_profit_curve(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None) -> DataFrame:
+    """For each index and day, the share of the ETF money entered so far that is in profit."""
+    return _study(spark, data_dir, cap).profit_curve
+
+
 def split_corrected_summary(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None) -> DataFrame:
     """Per index, the capital in profit with and without correcting returns for share splits.
 

@@ -1,170 +1,97 @@
-"""Daily mark-to-market totals of open positions, without materializing position-day pairs.
-
-For one security, a position entered on day ``e`` at price ``p`` with amount ``a`` is
-valued on every later price day ``d >= e`` at that day's close ``c``; it is profitable
-when ``c / p - 1 > 0`` (or ``c > 0`` when ``p`` is 0).  A day's totals need, over the
-positions entered up to that day, the sum and count of all of them and of the profitable
-ones.  The joined position-day pairs grow with the square of the history, so instead:
-
-* rows are grouped by security; a security has at most one position and one price per
-  trading day, so a group is bounded by twice the calendar length however much of the
-  market one security carries;
-* inside a group, positions are kept in a Fenwick tree indexed by entry-price rank and
-  added in date order.  For a fixed close the profitable entry prices form a prefix of
-  that order (rounded division is monotone), so each day is one prefix query:
-  ``O((positions + days) log positions)`` per security.
-
-The per-security day totals then combine across securities with an ordinary grouped sum.
+"""Daily mark-to-market totals of open positions, without a table of position-day pairs.
+
+A position entered on one day is valued on every later price day of its security.  A day's
+totals need the sum and count of the positions entered by then and of those in profit.
+Joined pairs of positions and days would grow with the square of the history, so rows are
+grouped by security instead, and inside a group all positions are compared with a block of
+days at a time.  A security has at most one position and one price per trading day, so a
+group is bounded by the calendar however much of the market it carries, and only one row
+per security and day leaves it.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Ship this module's code with the task, so Python workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TOTALS_SCHEMA = (
-    "evaluation_date date, cumulative_entry_amount double, profitable_amount double, "
-    "profitable_batch_count long, total_batch_count long"
-)
+DAYS_AT_ONCE = 256
+TOTALS = {
+    "cumulative_entry_amount": "double",
+    "profitable_amount": "double",
+    "profitable_batch_count": "long",
+    "total_batch_count": "long",
+}
+
+Rule = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _profitable(close: np.ndarray, entry: np.ndarray) -> np.ndarray:
-    """``close / entry - 1 > 0`` elementwise in float64; NaN and 0/0 count as not profitable."""
+def return_above_zero(value: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """``value / entry - 1 > 0``; a missing price and 0/0 are no profit."""
     with np.errstate(divide="ignore", invalid="ignore"):
-        return (close / entry - 1.0) > 0
+        return value / entry - 1.0 > 0
 
 
-def _prefix_bounds(closes: np.ndarray, sorted_entry: np.ndarray) -> np.ndarray:
-    """For each close, how many of the ascending entry prices are profitable at it.
+def gain_above(least: float) -> Rule:
+    """``value - entry > least``."""
+    return lambda value, entry: value - entry > least
 
-    Profitability implies ``entry < close``, so the count of smaller entry prices is an
-    upper bound; near-equal prices whose rounded ratio is not above 1 are stepped off.
-    NaN entry prices sort last and are never counted.
-    """
-    finite = int(np.count_nonzero(~np.isnan(sorted_entry)))
-    bounds = np.searchsorted(sorted_entry[:finite], closes, side="left")
-    bounds[np.isnan(closes)] = 0
-    while True:
-        check = bounds > 0
-        if not check.any():
-            break
-        index = np.where(check, bounds - 1, 0)
-        failing = check & ~_profitable(closes, sorted_entry[index])
-        if not failing.any():
-            break
-        bounds = bounds - failing.astype(bounds.dtype)
-    return bounds
-
-
-class _Fenwick:
-    def __init__(self, size: int):
-        self.amount = np.zeros(size + 1)
-        self.count = np.zeros(size + 1, dtype=np.int64)
-
-    def add(self, position: int, amount: float) -> None:
-        index = position + 1
-        while index < len(self.amount):
-            self.amount[index] += amount
-            self.count[index] += 1
-            index += index & -index
-
-    def prefix(self, length: int) -> tuple[float, int]:
-        total, count = 0.0, 0
-        index = length
-        while index > 0:
-            total += self.amount[index]
-            count += self.count[index]
-            index -= index & -index
-        return total, count
-
-
-def security_day_totals(group: pd.DataFrame) -> pd.DataFrame:
-    """Day totals of one security's positions; rows tagged ``kind`` 'position' or 'price'."""
-    positions = group[group["kind"] == "position"].sort_values("day", kind="stable")
-    prices = group[group["kind"] == "price"].sort_values("day", kind="stable")
+
+def security_day_totals(group: pd.DataFrame, profitable: Rule = return_above_zero) -> pd.DataFrame:
+    """Day totals of one security from rows of ``kind`` 'position', 'price' and 'payout'."""
+    positions, prices, payouts = (group[group["kind"] == kind] for kind in ("position", "price", "payout"))
     if positions.empty or prices.empty:
-        return pd.DataFrame(columns=["evaluation_date", "cumulative_entry_amount", "profitable_amount", "profitable_batch_count", "total_batch_count"])
-    entry = positions["entry_price"].to_numpy(dtype="float64", na_value=np.nan)
-    amounts = positions["amount"].to_numpy(dtype="float64", na_value=np.nan)
-    entry_days = positions["day"].to_numpy()
-    order = np.argsort(entry, kind="stable")  # NaN last
-    rank = np.empty(len(order), dtype=np.int64)
-    rank[order] = np.arange(len(order))
-    sorted_entry = entry[order]
-
-    days = prices["day"].to_numpy()
-    closes = prices["close"].to_numpy(dtype="float64", na_value=np.nan)
-    bounds = _prefix_bounds(closes, sorted_entry)
-    opened = np.searchsorted(entry_days, days, side="right")
-    running_amount = np.concatenate([[0.0], np.nancumsum(amounts)])
-
-    tree = _Fenwick(len(order))
-    added = 0
-    out_days, totals, profitable, profitable_counts, counts = [], [], [], [], []
-    for day_index in range(len(days)):
-        while added < opened[day_index]:
-            tree.add(int(rank[added]), 0.0 if np.isnan(amounts[added]) else float(amounts[added]))
-            added += 1
-        if opened[day_index] == 0:
-            continue
-        won_amount, won_count = tree.prefix(int(bounds[day_index]))
-        out_days.append(days[day_index])
-        totals.append(running_amount[opened[day_index]])
-        profitable.append(won_amount)
-        profitable_counts.append(won_count)
-        counts.append(int(opened[day_index]))
-    return pd.DataFrame(
-        {
-            "evaluation_date": out_days,
-            "cumulative_entry_amount": totals,
-            "profitable_amount": profitable,
-            "profitable_batch_count": np.asarray(profitable_counts, dtype="int64"),
-            "total_batch_count": np.asarray(counts, dtype="int64"),
-        }
-    )
-
-
-def daily_position_totals(positions: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per evaluation day: entered and profitable amounts and counts over all securities.
-
-    ``positions``: (exchange, security_code, trade_date, financing_buy_amount, entry_price),
-    at most one per security and day.  ``prices``: (exchange, security_code, trade_date,
-    close), one per security and day.  Only days with at least one open, priced position
-    are returned, and a security without a price on a day drops out of that day.
+        return pd.DataFrame(columns=["evaluation_day", *TOTALS])
+    numbers = lambda rows, column: rows[column].to_numpy("float64", na_value=np.nan)
+    entry_days, entry = numbers(positions, "day"), numbers(positions, "entry_price")
+    amounts = np.nan_to_num(numbers(positions, "amount"))
+    credited = None
+    if len(payouts):
+        credited = (entry_days < numbers(payouts, "record_day")[:, None]) * numbers(payouts, "amount")[:, None]
+
+    parts = []
+    for start in range(0, len(prices), DAYS_AT_ONCE):
+        block = prices.iloc[start : start + DAYS_AT_ONCE]
+        days = numbers(block, "day")[:, None]
+        value = numbers(block, "close")[:, None]
+        if credited is not None:
+            value = value + (numbers(payouts, "day") <= days).astype("float64") @ credited
+        entered = entry_days <= days
+        won = entered & profitable(value, entry)
+        sums = (entered @ amounts, won @ amounts, won.sum(axis=1), entered.sum(axis=1))
+        parts.append(pd.DataFrame({"evaluation_day": block["day"].to_numpy(), **dict(zip(TOTALS, sums))}))
+    totals = pd.concat(parts)
+    return totals[totals["total_batch_count"] > 0]
+
+
+def position_totals(positions: DataFrame, prices: DataFrame, keys: list[str], profitable: Rule = return_above_zero, payouts: DataFrame | None = None) -> DataFrame:
+    """Per security and evaluation day: entered and profitable amounts and counts.
+
+    ``keys`` are the text columns that name a security.  ``positions`` has them with (day,
+    amount, entry_price), at most one per security and day; ``prices`` with (day, close),
+    one per security and day.  ``payouts`` (record_date, day, amount) add cash to the value
+    from ``day`` on, for positions entered before the record date.  A security without a
+    price on a day has no row for it.
     """
-    tagged = positions.select(
-        "exchange",
-        "security_code",
-        F.lit("position").alias("kind"),
-        F.col("trade_date").alias("day"),
-        F.col("financing_buy_amount").alias("amount"),
-        "entry_price",
-        F.lit(None).cast("double").alias("close"),
-    ).unionByName(
-        prices.select(
-            "exchange",
-            "security_code",
-            F.lit("price").alias("kind"),
-            F.col("trade_date").alias("day"),
-            F.lit(None).cast("double").alias("amount"),
-            F.lit(None).cast("double").alias("entry_price"),
-            "close",
-        )
-    )
-    per_security = tagged.groupBy("exchange", "security_code").applyInPandas(
-        lambda frame: security_day_totals(frame), TOTALS_SCHEMA
-    )
-    return per_security.groupBy("evaluation_date").agg(
-        F.sum("cumulative_entry_amount").alias("cumulative_entry_amount"),
-        F.sum("profitable_amount").alias("profitable_amount"),
-        F.sum("profitable_batch_count").alias("profitable_batch_count"),
-        F.sum("total_batch_count").alias("total_batch_count"),
-    )
+    empty = lambda name: F.lit(None).cast("double").alias(name)
+    day = F.unix_date("day").alias("day")
+    tagged = positions.select(*keys, F.lit("position").alias("kind"), day, "amount", "entry_price", empty("close"), empty("record_day"))
+    tagged = tagged.unionByName(prices.select(*keys, F.lit("price").alias("kind"), day, empty("amount"), empty("entry_price"), "close", empty("record_day")))
+    if payouts is not None:
+        record_day = F.unix_date("record_date").cast("double").alias("record_day")
+        tagged = tagged.unionByName(payouts.select(*keys, F.lit("payout").alias("kind"), day, "amount", empty("entry_price"), empty("close"), record_day))
+
+    def totals(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        return security_day_totals(group, profitable).assign(**dict(zip(keys, key)))
+
+    schema = ", ".join(["evaluation_day int", *(f"{name} {kind}" for name, kind in TOTALS.items()), *(f"{name} string" for name in keys)])
+    found = tagged.groupBy(*keys).applyInPandas(totals, schema)
+    return found.select(*keys, F.date_from_unix_date("evaluation_day").alias("evaluation_date"), *TOTALS)

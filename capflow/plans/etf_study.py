@@ -134,6 +134,10 @@ class EtfStudy:
     def index_daily_ratios(self) -> DataFrame:
         return sub.index_daily_ratios(self.day_totals)
 
+    @property
+    def profit_curve(self) -> DataFrame:
+        return sub.profit_curve(self.priced, self.mapped_navs, self.dividends.rows, self.universe.rows, self.as_of)
+
     @property
     def dividend_review(self) -> DataFrame:
         return sub.dividend_review(self.dividend_events, self.universe.rows)

@@ -16,7 +16,7 @@ Plan shape:
   summary, prices and entries all read those rows.
 * The sample's paired prices are written once when an output reads them twice (entries
   and the valuation both need them), so the bars are scanned once.
-* The profit curve aggregates per security with a sort-based prefix structure
+* The profit curve compares a security's positions with blocks of its price days
   (:mod:`capflow.operators.marking`) instead of joining positions to every later price.
 """
 
@@ -38,7 +38,7 @@ from capflow.functions.parsing import (
     symbol_code,
     symbol_exchange,
 )
-from capflow.operators.marking import daily_position_totals
+from capflow.operators.marking import TOTALS, position_totals
 from capflow.operators.prefix import global_rank_and_running_sum
 from capflow.session import materialize
 
@@ -364,8 +364,10 @@ def profit_curve(entries: DataFrame, prices: DataFrame) -> DataFrame:
 
     A security without a price that day leaves both sums, so the entered amount can fall.
     """
-    totals = daily_position_totals(entries, prices.select("trade_date", *SAMPLE_KEY, "close"))
-    return totals.select(
+    day = F.col("trade_date").alias("day")
+    positions = entries.select(*SAMPLE_KEY, day, F.col("financing_buy_amount").alias("amount"), "entry_price")
+    per_security = position_totals(positions, prices.select(*SAMPLE_KEY, day, "close"), SAMPLE_KEY)
+    return per_security.groupBy("evaluation_date").agg(*[F.sum(name).alias(name) for name in TOTALS]).select(
         "evaluation_date",
         "cumulative_entry_amount",
         "profitable_amount",

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capflow.functions.calendar import as_date
+from capflow.operators.marking import TOTALS, gain_above, position_totals
 from capflow.plans.standardize import DIVIDEND_EVENT_KEY
 from capflow.plans.universe import INDEX_KEYS, index_reference
 
@@ -570,6 +571,34 @@ def entry_date_profit(batches: DataFrame) -> DataFrame:
 LEAST_GAIN = 1e-9  # per share; less is rounding noise
 
 
+def profit_curve(priced: DataFrame, navs: DataFrame, dividends: DataFrame, universe: DataFrame, as_of: Column) -> DataFrame:
+    """Per index and day, plus ``ALL``: the share of the money entered so far that is in profit.
+
+    A batch is worth the day's NAV and the dividends paid to it by then.  A fund without a
+    NAV on a day leaves both sums, so the entered amount can fall.
+    """
+    amount = F.col("net_subscription_shares") * F.col("entry_unit_nav")
+    positions = priced.select("fund_code", F.col("subscription_date").alias("day"), amount.alias("amount"), F.col("entry_unit_nav").alias("entry_price"))
+    prices = navs.where(F.col("trade_date") <= as_of).select("fund_code", F.col("trade_date").alias("day"), F.col("unit_nav").alias("close"))
+    payouts = dividends.where(F.col("payment_date") <= as_of).select(
+        "fund_code", "record_date", F.col("payment_date").alias("day"), F.col("cash_dividend_per_share").alias("amount")
+    )
+    per_fund = position_totals(positions, prices, ["fund_code"], gain_above(LEAST_GAIN), payouts)
+    day = "evaluation_date"
+    grouped = per_fund.join(universe.select("fund_code", *INDEX_KEYS), "fund_code").groupingSets([[*INDEX_KEYS, day], [day]], *INDEX_KEYS, day).agg(
+        *[F.sum(name).alias(name) for name in TOTALS], F.grouping_id().alias("_level")
+    )
+    return grouped.select(
+        *[F.when(F.col("_level") != 0, F.lit(value)).otherwise(F.col(name)).alias(name) for name, value in zip(INDEX_KEYS, ALL_INDEX)],
+        day,
+        "cumulative_entry_amount",
+        "profitable_amount",
+        F.try_divide("profitable_amount", "cumulative_entry_amount").alias("profit_ratio"),
+        "profitable_batch_count",
+        "total_batch_count",
+    )
+
+
 def split_corrected_batches(batches: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
     """Batches held over a share split, with ``corrected``: whether they are in profit then.
 

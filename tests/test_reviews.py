@@ -7,9 +7,10 @@ import pytest
 from capflow import jobs
 from capflow.operators.quality import QualityGateError
 from capflow.plans import ingest, margin, standardize, subscriptions
+from capflow.plans.etf_study import EtfStudy
 from capflow.plans.universe import load_universe, read_universe_csv, universe_changes
 from conftest import day
-from etf_rows import DIVIDEND_SCHEMA, NAV_SCHEMA, SHARE_SCHEMA, SPLIT_SCHEMA, UNIVERSE_SCHEMA
+from etf_rows import DIVIDEND_SCHEMA, NAV_SCHEMA, SHARE_SCHEMA, SPLIT_SCHEMA, UNIVERSE_SCHEMA, days, feeds
 
 MARGIN_SCHEMA = "trade_date date, exchange string, security_code string, financing_buy_amount double"
 PRICE_SCHEMA = "trade_date date, exchange string, security_code string, close double"
@@ -111,3 +112,20 @@ def test_repeated_security_keys_are_an_error_without_publishing_too(spark, scrat
     spark.createDataFrame([("sh.600001", "a", "1", "", "", "1"), ("sh.0600001", "b", "1", "", "", "1"), ("sh.600001", "c", "1", "", "", "1")], columns).write.parquet(f"{scratch}/security_list.parquet")
     with pytest.raises(QualityGateError, match="repeated security keys"):
         jobs.ingest_security_master(spark, scratch)
+
+
+def test_etf_profit_curve_pays_dividends_from_their_payment_day(spark):
+    d = days(5)
+    study = EtfStudy(feeds(
+        spark,
+        universe=[("A", "Index A", 1, "100001", "one", "t"), ("B", "Index B", 2, "100002", "two", "t")],
+        shares=[("100001", d[0], 100), ("100001", d[1], 110), ("100001", d[2], 130), ("100002", d[0], 10), ("100002", d[1], 15)],
+        navs=[("100001", day, nav) for day, nav in zip(d, (1.0, 1.0, 1.2, 0.9, 0.95))] + [("100002", d[i], nav) for i, nav in ((0, 2.0), (1, 2.0), (3, 2.5), (4, 2.0))],
+        dividends=[("100001", d[2], d[2], 0.1, d[4])],
+    ))
+    found = {(r.index_code, d.index(r.evaluation_date)): (round(r.cumulative_entry_amount, 6), r.profitable_amount, r.profitable_batch_count, r.total_batch_count) for r in study.profit_curve.collect()}
+    assert found == {
+        ("A", 1): (10.0, 0.0, 0, 1), ("A", 2): (34.0, 10.0, 1, 2), ("A", 3): (34.0, 0.0, 0, 2), ("A", 4): (34.0, 10.0, 1, 2),
+        ("B", 1): (10.0, 0.0, 0, 1), ("B", 3): (10.0, 10.0, 1, 1), ("B", 4): (10.0, 0.0, 0, 1),
+        ("ALL", 1): (20.0, 0.0, 0, 2), ("ALL", 2): (34.0, 10.0, 1, 2), ("ALL", 3): (44.0, 10.0, 1, 3), ("ALL", 4): (44.0, 10.0, 1, 3),
+    }
