@@ -417,7 +417,7 @@ def ingest_shares(spark: SparkSession, data_dir: str, start=None, end=None, outp
     feeds = Feeds(spark, data_dir)
     start, end = _share_span(feeds, start, end)
     universe = load_universe(feeds["fund_index_map"]).rows
-    load = ingest.load_shares(feeds["etf_share_feed"], feeds["trading_days"], universe, start, end)
+    load = ingest.load_shares(feeds["etf_share_feed"], feeds["trading_days"], universe, start, end, publishing=bool(output_dir))
     if output_dir:
         load.publish(output_dir)
     return load.shares

@@ -44,9 +44,20 @@ class EtfStudy:
     def fund_count(self) -> int:
         return self.universe_profile["codes"] if profile_is_valid(self.universe_profile) else 0
 
+    @cached_property
+    def latest_shares(self) -> DataFrame:
+        return std.latest_shares(self.feeds["etf_share_feed"], described=False)
+
     @cached_property
     def shares(self) -> std.Cleaned:
-        return std.standardize_shares(self.feeds["etf_share_feed"])
+        return std.check_shares(self.latest_shares)
+
+    def write_shares_once(self) -> None:
+        """Clean the share feed now and let every result of this study read the written rows."""
+        latest = materialize(self.latest_shares)
+        for derived in ("shares", "flows", "candidates", "entries", "priced", "valued", "day_totals"):
+            self.__dict__.pop(derived, None)
+        self.latest_shares = latest
 
     @cached_property
     def navs(self) -> std.Cleaned:
@@ -191,9 +202,10 @@ class EtfStudy:
     def publish(self, output_dir: str, review_dir: str | None = None) -> str:
         """Write all six result tables as one published group, plus the quarantine.
 
-        Batches are staged first and the roll-ups are computed from the staged files, so
-        the five dependent outputs neither recompute the cleaning nor hold it in memory,
-        and a lost executor resumes from the written batches.  Review tables are exported
+        The share feed, the largest, is cleaned and written once.  Batches are staged next,
+        and the credited dividends and roll-ups are computed from the staged files, so the
+        dependent outputs neither repeat the valuation nor hold it in memory, and a lost
+        executor resumes from the written batches.  Review tables are exported
         as CSV with a byte-order mark when ``review_dir`` is given.  Returns the run id.
         Without a valid fund map or an as-of date it raises an error and leaves the
         published tables as they are.
@@ -204,8 +216,9 @@ class EtfStudy:
         if self.as_of_date is None:
             raise ValueError("nothing to publish: the fund map was rejected or no day has a NAV of every fund")
         writer = RunWriter(self.feeds.spark, output_dir)
+        self.write_shares_once()
         staged = writer.stage_and_read("batches", self.batches, ["fund_code", "subscription_date"])
-        self.valued = sub.Batches(staged, self.valued.dividend_events, self.valued.quarantine)
+        self.valued = sub.Batches(staged, sub.credited_dividends(staged, self.dividends.rows), self.valued.quarantine)
         self.__dict__.pop("day_totals", None)
         for name, frame in self.results().items():
             if name != "batches":

@@ -44,19 +44,21 @@ def in_range(frame: DataFrame, column: str, start: dt.date | None, end: dt.date
 # Shares
 
 
-def completeness_units(feed: DataFrame, calendar: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def completeness_units(feed: DataFrame, calendar: DataFrame, start: dt.date, end: dt.date, latest: DataFrame | None = None) -> DataFrame:
     """Class each (exchange, trading day) of the range as successful, empty or failed.
 
     ``rows`` counts the landed rows of the unit.  A unit is successful with at least one
     valid row (after the latest delivery per fund and day is picked, shares above 0),
-    empty without rows, failed when every row is invalid.
+    empty without rows, failed when every row is invalid.  ``latest`` may hold the range's
+    latest deliveries if they have been picked already.
     """
     landed = (
         feed.where(F.col("stat_date").between(F.lit(start), F.lit(end)))
         .groupBy("exchange", F.col("stat_date").alias("trade_date"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    latest = in_range(std.latest_shares(feed), "date", start, end)
+    if latest is None:
+        latest = in_range(std.latest_shares(feed), "date", start, end)
     valid = (
         latest.where(F.col("total_shares") > 0)
         .groupBy("exchange", F.col("date").alias("trade_date"))
@@ -111,21 +113,24 @@ class ShareLoad:
         return publish_tables(tables, output_dir, sort_within={"shares": SHARE_KEY})
 
 
-def load_shares(feed: DataFrame, calendar: DataFrame, universe: DataFrame, start: dt.date, end: dt.date) -> ShareLoad:
+def load_shares(feed: DataFrame, calendar: DataFrame, universe: DataFrame, start: dt.date, end: dt.date, publishing: bool = False) -> ShareLoad:
     """Clean shares of mapped funds in ``[start, end]``, with warnings and completeness.
 
     Complete when every (trading day, exchange) of the range is successful and every
-    mapped fund appears.
+    mapped fund appears.  A load made for ``publishing`` cleans the feed once and writes the
+    rows, since the gate, the table and each warning read them.
     """
-    clean = in_range(std.standardize_shares(feed).rows, "date", start, end)
-    mapped = clean.join(universe.select("fund_code"), "fund_code", "left_semi")
+    latest = in_range(std.latest_shares(feed), "date", start, end)
+    if publishing:
+        latest = materialize(latest)
+    mapped = std.check_shares(latest).rows.join(universe.select("fund_code"), "fund_code", "left_semi")
     raw = feed.where(F.col("stat_date").between(F.lit(start), F.lit(end)))
     raw_by_exchange = validation.by_exchange(raw)
     absent = universe.select("fund_code").distinct().join(mapped.select("fund_code"), "fund_code", "left_anti")
     return ShareLoad(
         shares=mapped.select("fund_code", "exchange", "fund_name", "date", "total_shares"),
         raw_by_exchange=raw_by_exchange,
-        units=completeness_units(feed, calendar, start, end),
+        units=completeness_units(feed, calendar, start, end, latest),
         missing_funds=absent,
         jumps=validation.share_jumps(mapped),
         gaps=validation.calendar_gaps(mapped, calendar),

@@ -44,6 +44,7 @@ from capflow.session import materialize
 
 DEFAULT_THRESHOLD = 0.8
 SAMPLE_KEY = ["exchange", "security_code"]
+RANKS_PER_STRETCH = 10_000
 # Money is summed as an exact decimal so totals do not depend on partitioning.
 MONEY = "decimal(38,6)"
 TOTAL_TYPE = ("total", "总体", -1)
@@ -106,8 +107,14 @@ def annotate_types(sample: DataFrame, master: DataFrame) -> DataFrame:
     typed = sample.join(master.select(*SAMPLE_KEY, "security_type"), SAMPLE_KEY, "left").withColumn(
         "security_type", F.coalesce(F.col("security_type"), F.lit("unknown"))
     )
-    within_type = Window.partitionBy("security_type").orderBy(F.col("financing_buy_amount").desc(), F.col("rank").asc())
-    return typed.select(
+    # Most securities are stocks.  Ranks are counted within stretches of the overall rank
+    # and the stretches before are added, so that no type has to fit into one task.
+    typed = typed.withColumn("_stretch", F.floor((F.col("rank") - 1) / RANKS_PER_STRETCH))
+    stretch = ["security_type", "_stretch"]
+    before = Window.partitionBy("security_type").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = typed.groupBy(*stretch).agg(F.count(F.lit(1)).alias("_count")).select(*stretch, F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before_stretch"))
+    in_stretch = F.row_number().over(Window.partitionBy(*stretch).orderBy("rank"))
+    return typed.withColumn("_in_stretch", in_stretch).join(counts, stretch).select(
         "trade_date",
         "exchange",
         "security_code",
@@ -119,7 +126,7 @@ def annotate_types(sample: DataFrame, master: DataFrame) -> DataFrame:
         "security_type",
         security_type_label("security_type").alias("security_type_name"),
         security_type_order("security_type").alias("security_type_order"),
-        F.row_number().over(within_type).cast("long").alias("type_rank"),
+        (F.col("_before_stretch") + F.col("_in_stretch")).cast("long").alias("type_rank"),
     )
 
 
@@ -237,9 +244,15 @@ def pair_price_bars(
     ``amount`` from the unadjusted one.  A day missing from either is dropped.  Exact
     repeats collapse; conflicting repeats of a bar keep the greatest values.
 
-    Bars are narrowed to the securities before their text is parsed, and both flags of a day meet in one grouped aggregate rather than a
-    self-join.  With ``securities`` None every security is paired.
+    Bars are narrowed to the securities and years before their text is parsed, and both
+    flags of a day meet in one grouped aggregate rather than a self-join.  With
+    ``securities`` None every security is paired.
     """
+    # Every accepted form of a day starts with the year, so this much reaches the scan.
+    if start is not None:
+        bars = bars.where(F.col("trade_date") >= F.lit(f"{start.year:04d}"))
+    if end is not None:
+        bars = bars.where(F.col("trade_date") < F.lit(f"{end.year + 1:04d}"))
     keyed = bars.select(
         symbol_exchange("bs_code").alias("exchange"),
         symbol_code("bs_code").alias("security_code"),
@@ -510,7 +523,7 @@ class MarginStudy:
 
     @property
     def missing(self) -> DataFrame:
-        return missing_prices(self.selected, self.prices)
+        return missing_prices(self.selected, self.staged_prices)
 
     @property
     def law_breaches(self) -> DataFrame:

@@ -58,16 +58,17 @@ def quarantine_rows(frame: DataFrame, table_name: str, reason, key_columns: list
     )
 
 
-def latest_shares(feed: DataFrame) -> DataFrame:
+def latest_shares(feed: DataFrame, described: bool = True) -> DataFrame:
     """The latest delivery per cleaned (fund, day), before value rules.
 
-    Rows without a date or with exactly zero shares are dropped first.
+    Rows without a date or with exactly zero shares are dropped first.  Studies that need
+    counts alone leave out the exchange and fund name (``described`` False), so that only
+    numbers are shuffled.
     """
     rows = feed.select(
         "ingest_seq",
-        "exchange",
         normalize_code("fund_code").alias("fund_code"),
-        "fund_name",
+        *["exchange", "fund_name"] * described,
         F.col("stat_date").alias("date"),
         nan_to_null("total_shares").alias("total_shares"),
     ).where(F.col("date").isNotNull() & ~F.col("total_shares").eqNullSafe(F.lit(0.0)))
@@ -82,8 +83,13 @@ def standardize_shares(feed: DataFrame) -> Cleaned:
     A winning value that is NULL or not above zero is quarantined.  Days off the trading
     calendar are kept (they are reported by the calendar-gap warning).
     """
-    latest = latest_shares(feed)
-    clean = latest.where(F.col("total_shares") > 0).select("fund_code", "exchange", "fund_name", "date", "total_shares")
+    return check_shares(latest_shares(feed))
+
+
+def check_shares(latest: DataFrame) -> Cleaned:
+    """The value rules of :func:`standardize_shares` over the latest deliveries."""
+    columns = [name for name in ("fund_code", "exchange", "fund_name", "date", "total_shares") if name in latest.columns]
+    clean = latest.where(F.col("total_shares") > 0).select(*columns)
     bad = latest.where(~F.coalesce(F.col("total_shares") > 0, F.lit(False)))
     reason = F.when(F.col("total_shares").isNull(), "null_shares").otherwise("negative_shares")
     return Cleaned(clean, lambda: quarantine_rows(bad, "shares", reason, ["fund_code", "date"], F.col("total_shares")))

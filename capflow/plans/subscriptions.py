@@ -393,12 +393,13 @@ def value_batches(
     timeline = nav_timeline(navs, universe, as_of, horizon)
     joined = attach_entry_navs(subscription_candidates(net), timeline)
     priced = exit_navs(joined, as_of)
-    events = eligible_dividend_events(priced, dividends)
     valued = attach_index(batch_returns(credit_dividends(priced, dividends)), universe)
-    event_rows = events.select(
-        "fund_code", "subscription_date", "as_of_date", "record_date", "ex_date", "payment_date", "cash_dividend_per_share"
-    )
-    return Batches(valued.select(*BATCH_COLUMNS), event_rows, batches_without_entry_nav(joined))
+    return Batches(valued.select(*BATCH_COLUMNS), credited_dividends(priced, dividends), batches_without_entry_nav(joined))
+
+
+def credited_dividends(batches: DataFrame, dividends: DataFrame) -> DataFrame:
+    """One row per batch and dividend paid to it by the as-of date."""
+    return eligible_dividend_events(batches.select("fund_code", "subscription_date", "as_of_date"), dividends)
 
 
 def eligible_dividend_events(batches: DataFrame, dividends: DataFrame, exit_column: str = "as_of_date") -> DataFrame:

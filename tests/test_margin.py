@@ -75,6 +75,16 @@ def test_rank_restarts_within_each_type(spark):
     assert rollup == {"total": (10, 955.0), "stock": (3, 288.0), "etf": (3, 285.0), "index": (2, 192.0), "unknown": (2, 190.0)}
 
 
+def test_rank_within_type_continues_over_stretches(spark):
+    ranked = spark.range(1, 25_001).selectExpr(
+        "date'2026-01-05' trade_date", "'SSE' exchange", "lpad(id, 6, '0') security_code", "'' security_name",
+        "30000.0D - id financing_buy_amount", "id rank", "0.0D cumulative_amount", "0.0D cumulative_ratio",
+    )
+    master = ranked.where("rank % 5 = 0").selectExpr("exchange", "security_code", "'etf' security_type")
+    wrong = margin.annotate_types(ranked, master).where("type_rank <> if(security_type = 'etf', rank div 5, rank - rank div 5)")
+    assert wrong.count() == 0
+
+
 def test_ranking_of_many_rows_equals_one_plain_window(spark, scratch):
     """Read from files with every column kept, 60,000 purchases rank as in a single sorted list."""
     rows = spark.range(60_000).selectExpr(

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from capflow import jobs
+from capflow.plans.etf_study import EtfStudy
+from capflow.plans.margin import pair_price_bars
+from capflow.sources.tables import Feeds
 
 
 def _plan(frame) -> str:
@@ -39,3 +44,16 @@ def test_profit_curve_groups_by_security(spark, small_dir):
     plan = _plan(jobs.margin_profit_curve(spark, small_dir))
     assert "FlatMapGroupsInPandas" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_published_study_reads_the_share_feed_once(spark, small_dir):
+    study = EtfStudy(Feeds(spark, small_dir))
+    study.write_shares_once()
+    for frame in (*study.results().values(), study.quarantine):
+        assert "etf_share_feed" not in _plan(frame)
+
+
+def test_price_range_reaches_the_scan(spark, small_dir):
+    bars = Feeds(spark, small_dir)["daily_bars"]
+    plan = _plan(pair_price_bars(bars, None, dt.date(2026, 2, 3), dt.date(2026, 3, 4)))
+    assert "GreaterThanOrEqual(trade_date,2026)" in plan and "LessThan(trade_date,2027)" in plan
