@@ -120,7 +120,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
         .join(first.select("line", "first", "near"), "line")
         .where("near or at <> first")
         .groupBy(F.col("at.id").alias("id"))
-        .agg(F.collect_list("at.place").alias("lines"))
+        .agg(F.collect_set("at.place").alias("lines"))
     )
 
 

@@ -150,6 +150,12 @@ def test_repeated_lines_equal_brute_force(docs):
     assert (found[25].text, found[26].text, found[25]["size"]) == (None, "", "x")
 
 
+def test_repeated_rows_count_as_one_document(docs):
+    line = "one two three four five six"
+    found = line_dedup.deduplicate_lines(docs([line]).union(docs(["other", line]).where("doc_id = 1")).union(docs(["other", line]).where("doc_id = 1")))
+    assert sorted((r.doc_id, r.text, r.removed_lines) for r in found.collect()) == [(0, line, 0), (1, "", 1), (1, "", 1)]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(words(rng, rng.randint(0, 30))), rng.choice(["a", "a", "a", "b", "c", None]), "x") for i in range(3000)]
