@@ -231,6 +231,16 @@ def test_fingerprints_follow_the_text(spark, docs):
     assert same == empty == 1 and near > far + 0.3
 
 
+def test_fingerprints_feel_an_edit_to_any_term(docs):
+    pool = [f"term{i}" for i in range(300)]
+    frame = docs([*pool, *pool])
+    lexicon = imatch.build_lexicon(frame, 0.001, 0.5)
+    rows = imatch.fingerprints(frame.union(frame.where("doc_id = 7")).withColumnRenamed("doc_id", "id"), lexicon).collect()
+    codes = {r.id: tuple(r.codes[:-1]) for r in rows}
+    assert len(rows) == 600 and all(any(c is not None for c in held) for held in codes.values())
+    assert len(set(codes.values())) == 300 and all(codes[i] == codes[i + 300] for i in range(300))
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(words(rng, 60, "abcdeé" if i % 2 else "klmnoß")), "xx" if i % 2 else "yy") for i in range(160)]
