@@ -76,17 +76,20 @@ def within_one_word(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & (same_start(a, b) + same_start(F.reverse(a), F.reverse(b)) >= longest - 1)
 
 
-def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_words: int = 5, least_letters: int = 10) -> DataFrame:
     """(id, lines): the places, from 0, of the lines in each document that an earlier line matches.
 
     Earlier means a smaller doc_id, then an earlier place in the text.  Lines of fewer than
-    ``least_words`` words (2 at least) never count.
+    ``least_words`` words (2 at least) match equal lines only, and only if they have
+    ``least_letters`` characters besides white space; scripts without spaces write whole
+    sentences as one word.
     """
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").alias("text"))
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line")).withColumn("words", _words(F.col("line")))
+    enough_words = F.size("words") >= max(2, least_words)
     lines = written(
-        lines.where(F.size("words") >= max(2, least_words)).select(
-            F.struct("id", "place").alias("at"), F.xxhash64("words").alias("line"), _half_keys(F.col("words")).alias("halves")
+        lines.where(enough_words | (F.length(F.array_join("words", "")) >= max(1, least_letters))).select(
+            F.struct("id", "place").alias("at"), F.xxhash64("words").alias("line"), F.when(enough_words, _half_keys(F.col("words"))).alias("halves")
         ),
         "lines",
     )
@@ -124,14 +127,14 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     )
 
 
-def deduplicate_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, least_words: int = 5, least_letters: int = 10) -> DataFrame:
     """``docs`` with repeated lines removed from ``text``, plus ``removed_lines`` (their number).
 
-    Of matching lines the earliest stays.  Null, empty and one-word texts stay as they are;
-    a text made of repeated lines alone becomes empty.  Rows that repeat an id count as one
+    Of matching lines the earliest stays.  Null and empty texts stay as they are, and so do
+    lines too short to count, see ``repeated_lines``; a text made of repeated lines alone becomes empty.  Rows that repeat an id count as one
     document.  An empty table gives an empty result.
     """
-    repeated = written(repeated_lines(docs, least_words).select(F.struct(F.col("id"), F.col("lines")).alias("_repeated")), "repeated-lines")
+    repeated = written(repeated_lines(docs, least_words, least_letters).select(F.struct(F.col("id"), F.col("lines")).alias("_repeated")), "repeated-lines")
     gone = F.col("_repeated.lines")
     left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
     text = F.when(gone.isNull(), docs["text"]).otherwise(left).alias("text")

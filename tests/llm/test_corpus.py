@@ -142,14 +142,20 @@ def test_repeated_lines_equal_brute_force(docs):
         kept = []
         for line in text.split("\n"):
             w = line.split()
-            if len(w) < 5 or not any(near(w, s) for s in seen):
+            if not any(w == s or min(len(w), len(s)) >= 5 and near(w, s) for s in seen):
                 kept.append(line)
-            if len(w) >= 5:
+            if len(w) >= 5 or len("".join(w)) >= 10:
                 seen.append(w)
         assert found[i].text == "\n".join(kept)
     assert (found[25].text, found[26].text, found[25]["size"]) == (None, "", "x")
 
 
+def test_equal_lines_without_spaces_are_removed(docs):
+    line = "今天的天气非常好我们去公园散步"
+    found = line_dedup.deduplicate_lines(docs([f"{line}\n目录", f"{line}\n目录", line + "吧"])).collect()
+    assert {r.doc_id: r.text for r in found} == {0: f"{line}\n目录", 1: "目录", 2: line + "吧"}
+
+
 def test_repeated_rows_count_as_one_document(docs):
     line = "one two three four five six"
     found = line_dedup.deduplicate_lines(docs([line]).union(docs(["other", line]).where("doc_id = 1")).union(docs(["other", line]).where("doc_id = 1")))
