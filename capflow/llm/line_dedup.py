@@ -1,10 +1,10 @@
 """Repeated lines, up to one edited word, across all documents.
 
 Two lines match when they are equal or when one word inserted, deleted or replaced turns
-one into the other.  Matching lines share a variant: the line without one of its words.
-Variants are hashed together with the place of the missing word (a replaced word) or
-compared with whole lines (an inserted one), so the earliest line with the same variant is
-a match by itself, and each line needs only that one partner however often a line repeats.
+one into the other.  Such lines share a variant: the words before a place and the words after
+it, with one word or none between them.  Different lines with an equal variant always match,
+so the earliest line with that variant is a match by itself, and each line needs only that one
+partner however often a line repeats.
 
 Most lines resemble no other.  One edit leaves either the first or the last half of a line
 as it was, so only lines that share a half with a different line have variants made.
@@ -38,42 +38,36 @@ def _half_keys(words: Column) -> Column:
     return F.concat(ends(F.size(words)), ends(F.size(words) - 1))
 
 
-GAP, WHOLE, SHORTER = 0, 1, 2
+def _running_xor(values: Column) -> Column:
+    """The exclusive or of the values up to each place, doubling the reach in each pass."""
+    n = F.size(values)
+    reaches = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(n.cast("double"))).cast("int")), lambda k: F.pow(F.lit(2.0), k).cast("int"))
+
+    def widen(held: Column, reach: Column) -> Column:
+        earlier = F.slice(F.concat(F.array_repeat(F.lit(0).cast("long"), reach), held), F.lit(1), F.size(held))
+        return F.zip_with(held, earlier, lambda a, b: a.bitwiseXOR(b))
+
+    return F.aggregate(reaches, values, widen)
 
 
 def _variants(words: Column) -> Column:
-    """(key, role): the line with a gap at each word, without each word, and as a whole.
+    """Hashes of the line without each word, and of the line parted before each word and at its end.
 
-    A line's hash is the exclusive or over its neighbouring words' hashes, so taking a word
-    out changes two of them whatever the line's length.
+    Words before the place are hashed with their position from the start, words after it
+    with their position from the end, so a hash stands for both parts in their order.
     """
     n = F.size(words)
-    none = F.array(F.lit(None).cast("string"))
-    following = F.concat(F.slice(words, F.lit(2), n), none)
-    around = F.arrays_zip(F.slice(F.concat(none, words), F.lit(1), n), F.slice(words, F.lit(1), n), following)
-    pair = lambda a, b: F.xxhash64(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
-    whole_hash = F.aggregate(F.zip_with(words, following, pair), pair(F.lit(""), words[0]), lambda a, b: a.bitwiseXOR(b))
-    row = lambda key, role: F.struct(key.alias("key"), F.lit(role).cast("tinyint").alias("role"))
-
-    def of_line(line: Column) -> Column:
-        def without(t: Column, i: Column) -> Column:
-            rest = line.bitwiseXOR(pair(t["0"], t["1"])).bitwiseXOR(pair(t["1"], t["2"]))
-            return F.array(row(F.xxhash64(rest, i, n), GAP), row(F.xxhash64(rest.bitwiseXOR(pair(t["0"], t["2"])), n - 1), SHORTER))
-
-        return F.concat(F.array(row(F.xxhash64(line, n), WHOLE)), F.flatten(F.transform(around, without)))
+    from_start = F.transform(words, lambda w, i: F.xxhash64(w, i + 1))
+    from_end = F.transform(words, lambda w, i: F.xxhash64(w, i - n))
+    xor = lambda a, b: a.bitwiseXOR(b)
 
-    return F.flatten(F.transform(F.array(whole_hash), of_line))
+    def of_line(h: Column) -> Column:
+        all_from_end = F.aggregate(h["ends"], F.lit(0).cast("long"), xor)
+        # Each place turns one more word from its position from the end to that from the start.
+        parted = F.transform(F.concat(F.array(F.lit(0).cast("long")), _running_xor(F.zip_with(h["starts"], h["ends"], xor))), lambda x: xor(x, all_from_end))
+        return F.concat(parted, F.zip_with(F.slice(parted, F.lit(1), F.size(h["ends"])), h["ends"], xor))
 
-
-def within_one_word(a: Column, b: Column) -> Column:
-    """Whether one inserted, deleted or replaced word at most turns ``a`` into ``b``."""
-
-    def same_start(x: Column, y: Column) -> Column:
-        differs = F.array_position(F.zip_with(x, y, lambda p, q: ~p.eqNullSafe(q)), True)
-        return F.when(differs == 0, F.greatest(F.size(x), F.size(y))).otherwise(differs - 1)
-
-    longest = F.greatest(F.size(a), F.size(b))
-    return (F.abs(F.size(a) - F.size(b)) <= 1) & (same_start(a, b) + same_start(F.reverse(a), F.reverse(b)) >= longest - 1)
+    return F.flatten(F.transform(F.array(F.struct(from_start.alias("starts"), from_end.alias("ends"))), of_line))
 
 
 def repeated_lines(docs: DataFrame, least_words: int = 5, least_letters: int = 10) -> DataFrame:
@@ -107,15 +101,9 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, least_letters: int = 1
         whole.select("w.line", F.struct("id", F.col("w.place").alias("place")).alias("at"), _words(F.col("all")[F.col("w.place")]).alias("words")).dropDuplicates(["at"]),
         "similar-lines",
     )
-    variants = alike.select("at", "words").repartition("at").select("at", F.explode(_variants(F.col("words"))).alias("v")).select("at", "v.key", "v.role")
-    shared_keys = variants.groupBy("key").agg(
-        F.min(F.when(F.col("role") != SHORTER, F.col("at"))).alias("whole"), F.min(F.when(F.col("role") == SHORTER, F.col("at"))).alias("shorter"), F.count(F.lit(1)).alias("n")
-    )
-    earliest = written(shared_keys.where("n > 1 and whole is not null").drop("n"), "shared-variants")
-    partner = F.when(F.col("role") == WHOLE, F.col("shorter")).otherwise(F.col("whole"))
-    pairs = variants.join(earliest, "key").select("at", partner.alias("earlier")).where("earlier < at").distinct()
-    named = alike.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words"))
-    near = pairs.join(alike, "at").join(named, "earlier").where(within_one_word(F.col("words"), F.col("earlier_words"))).select("line").distinct()
+    variants = alike.select("at", "line", "words").repartition("at").select("at", "line", F.explode(_variants(F.col("words"))).alias("key"))
+    earliest = written(variants.groupBy("key").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-variants")
+    near = variants.join(earliest, "key").where("earliest < at").select("line").distinct()
 
     first = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").where("copies > 1 or near")
     return (

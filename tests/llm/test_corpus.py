@@ -156,6 +156,11 @@ def test_equal_lines_without_spaces_are_removed(docs):
     assert {r.doc_id: r.text for r in found} == {0: f"{line}\n目录", 1: "目录", 2: line + "吧"}
 
 
+def test_lines_with_the_same_word_pairs_hide_no_match(docs):
+    texts = ["the cat and the dog and the end now", "the dog and the cat and the end now", "the dog and the cat and the end then"]
+    assert {r.doc_id: r.removed_lines for r in line_dedup.deduplicate_lines(docs(texts)).collect()} == {0: 0, 1: 0, 2: 1}
+
+
 def test_repeated_rows_count_as_one_document(docs):
     line = "one two three four five six"
     found = line_dedup.deduplicate_lines(docs([line]).union(docs(["other", line]).where("doc_id = 1")).union(docs(["other", line]).where("doc_id = 1")))
