@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CARD = r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-])"
+CARD = r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-]|(?<=[ -]\d\d)/\d)"
+# Every start of a card number as printed, also within a longer run of digits.
+CARD_WITHIN = r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d))"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)|(?<![\d-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?![\d-])"
@@ -79,10 +81,18 @@ def _fill(shape: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(shape)), place), "")
 
 
-def _card(hit: Column, digits: Column, key: str) -> Column:
+def _card(hit: Column, key: str) -> Column:
+    """A security code or another short number beside the card number stays as it is."""
+    runs = F.concat(F.regexp_extract_all(hit, F.lit(CARD_WITHIN), F.lit(1)), F.array(hit))
+    right = F.filter(runs, lambda run: F.pmod(luhn_sum(F.regexp_replace(run, "[^0-9]", "")), F.lit(10)) == 0)
+    new = F.transform(F.slice(right, 1, 1), lambda run: F.replace(hit, run, _card_number(run, F.regexp_replace(run, "[^0-9]", ""), key)))
+    return F.get(new, F.lit(0))
+
+
+def _card_number(hit: Column, digits: Column, key: str) -> Column:
     body = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
     check = F.pmod(F.lit(10) - F.pmod(luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)), F.lit(10))
-    return F.when(F.pmod(luhn_sum(digits), F.lit(10)) == 0, _fill(hit, F.concat(body, check.cast("string"))))
+    return _fill(hit, F.concat(body, check.cast("string")))
 
 
 def _phone(hit: Column, digits: Column, key: str) -> Column:
@@ -140,7 +150,7 @@ def pseudonym(hit: Column, key: str) -> Column:
         .when(whole(PHONE), _phone(hit, digits, key))
         .when(whole(SOCIAL), _social(hit, digits, key))
         .when(whole(DATE), _date(hit, key))
-        .when(whole(CARD), _card(hit, digits, key))
+        .when(whole(CARD), _card(hit, key))
         .when(F.length(hit) >= 16, _credential(hit, key)),
         hit,
     )

@@ -48,6 +48,13 @@ def test_pseudonyms_keep_format_and_links(docs):
     assert (rows[3].text, rows[4].text, rows[5].text) == (None, "", "plain words")
 
 
+def test_cards_beside_other_digits_get_their_pseudonym(docs):
+    card = "4111 1111 1111 1111"  # a made-up number for tests, like the dates and codes beside it
+    texts = [card, f"{card} 12/27", f"{card} 123", f"{card} 7", f"12 {card}"]
+    found = {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs(texts), "key").collect()}
+    assert found[0] != card and found == {i: t.replace(card, found[0]) for i, t in enumerate(texts)}
+
+
 def test_digit_permutation_is_one_to_one(spark):
     for n in (2, 3):
         rows = spark.range(10**n).selectExpr(f"lpad(id, {n}, '0') d")
