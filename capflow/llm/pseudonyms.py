@@ -21,7 +21,9 @@ CARD = r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-]|(?<=[ -]\d\d)/\d)"
 CARD_WITHIN = r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d))"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)|(?<![\d-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?![\d-])"
+PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)|(?<![\d-])(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?![\d-])"
+# No country code starts with another one, so the digits alone tell where it ends.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)"
 EMAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 CREDENTIAL = r"(?<=(?:token|secret|password|api.?key).{0,2}[=:].{0,2})(?=[A-Za-z_-]{0,40}\d)[A-Za-z0-9_-]{16,}"
@@ -96,7 +98,7 @@ def _card_number(hit: Column, digits: Column, key: str) -> Column:
 
 
 def _phone(hit: Column, digits: Column, key: str) -> Column:
-    country = F.when(hit.startswith("+"), F.coalesce(F.nullif(F.regexp_extract(hit, r"^\+(\d{1,3})\D", 1), F.lit("")), F.substring(digits, 1, 1))).otherwise("")
+    country = F.when(hit.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise("")
     number = F.substring(digits, F.length(country) + 1, F.length(digits))
     return F.when(F.length(number).between(6, 15), _fill(hit, F.concat(country, permute_digits(number, key, "phone"))))
 

@@ -55,6 +55,14 @@ def test_cards_beside_other_digits_get_their_pseudonym(docs):
     assert found[0] != card and found == {i: t.replace(card, found[0]) for i, t in enumerate(texts)}
 
 
+def test_phone_numbers_keep_their_link_however_they_are_written(docs):
+    texts = ["+33 6 12 34 56 78", "+33612345678", "+49 30 1234567", "+49301234567", "555 123 4567", "555-123-4567"]  # made up
+    found = {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs(texts), "key").collect()}
+    digits = ["".join(c for c in found[i] if c.isdigit()) for i in range(6)]
+    assert all(found[i] != t for i, t in enumerate(texts)) and digits[::2] == digits[1::2]
+    assert digits[0].startswith("33") and digits[2].startswith("49")
+
+
 def test_digit_permutation_is_one_to_one(spark):
     for n in (2, 3):
         rows = spark.range(10**n).selectExpr(f"lpad(id, {n}, '0') d")
