@@ -10,6 +10,7 @@ sequences left part-filled at its end don't count.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -31,10 +32,18 @@ PIECES_A_TASK = 1_000_000
 
 @lru_cache(maxsize=2)
 def load_encoding(ranks_file: str) -> tiktoken.Encoding:
-    """A byte-pair encoding from a file of base64 tokens and their ranks."""
+    """A byte-pair encoding from a file of base64 tokens and their ranks.
+
+    The tokens added to the vocabulary, such as an end-of-text mark, are in the JSON file of
+    the same name beside it, if there is one.
+    """
+    added, described = {}, os.path.splitext(ranks_file)[0] + ".json"
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut(total: int, capacity: int) -> list[tuple[int, int]]:
@@ -83,7 +92,7 @@ def _tokenize(batches: Iterator[pd.DataFrame], ranks_file: str, capacity: int, e
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
             for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                 part = ids[start : start + length].tobytes()
                 rows.append((doc_id, piece, start, length, zlib.crc32(part), *[part] * with_ids))

@@ -215,7 +215,6 @@ def test_packing_is_gapless_and_tight(docs):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(3)
     texts = [None, "", "  two  spaces\n\n x", "é ß <|endoftext|>", *(" ".join(words(rng, rng.randint(1, 900))) for _ in range(150))]
-    plain.encode_special_tokens = True
     pieces, places = defaultdict(dict), defaultdict(list)
     for r in packing.pack_documents(docs(texts)).collect():
         pieces[r.doc_id][r.piece] = r
