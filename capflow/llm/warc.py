@@ -109,15 +109,17 @@ def write_archives(pages: DataFrame, least_bytes: int = 1000, date: str = "2000-
         F.col("size") >= least_bytes
     )
     stored = sizes.groupBy("digest").agg(F.max("page").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "stored")
-    revisits = written(sizes.join(stored, "digest").where("page <> stored").select("page", "stored").distinct(), "revisits")
+    revisits = written(sizes.join(stored, "digest").where("page <> stored").select("page", F.col("digest").alias("copy"), "stored").distinct(), "revisits")
     name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("none")))
-    records = pages.select("page_id", "url", html.alias("html")).join(revisits, F.col("page_id") == F.col("page"), "left")
+    records = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
+    # An id may stand on pages with different payloads.
+    records = records.join(revisits, (F.col("page_id") == F.col("page")) & (F.col("digest") == F.col("copy")), "left")
     records = records.select(
         name("page_id").alias("record_id"),
         "url",
         F.when(F.col("stored").isNull(), F.col("html")).alias("payload"),
         F.octet_length("html").alias("size"),
-        F.sha1("html").alias("digest"),
+        "digest",
         F.when(F.col("stored").isNotNull(), name("stored")).alias("refers_to"),
     )
     return written(records.mapInPandas(lambda rows: _write(rows, folder, date), INDEX), "archive-index")

@@ -123,6 +123,13 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(index.where("url = 'http://d'")).count() == 1
 
 
+def test_archives_store_every_payload_of_a_repeated_id(spark):
+    copied, other = "a" * 1000, "b" * 1000
+    pages = spark.createDataFrame([(1, "http://a", copied), (1, "http://b", other), (2, "http://c", copied)], "page_id long, url string, html string")
+    found = warc.read_archives(warc.write_archives(pages)).collect()
+    assert sorted(r.payload.decode() for r in found if r.payload) == [copied, other]
+
+
 def test_repeated_lines_equal_brute_force(docs):
     rng = random.Random(9)
     lines = [words(rng, n) for n in (5, 6, 7, 8, 9, 16, 17, 40) for _ in range(3)]
