@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capflow.llm.collocations import mine_collocations
+from capflow.llm.divergence import source_divergence
 from capflow.llm.exact_dedup import exact_duplicates, without_space
 from capflow.llm.language import fit_languages, identify_languages
 from capflow.llm.line_dedup import deduplicate_lines
@@ -12,6 +14,7 @@ from capflow.llm.mixing import mix_sources
 from capflow.llm.packing import pack_documents as pack
 from capflow.llm.pseudonyms import pseudonymize
 from capflow.llm.quality import QualityModel, fit_quality, quality_score
+from capflow.llm.quality_rules import judge_quality
 from capflow.llm.simhash import near_duplicates
 from capflow.llm.warc import read_archives, write_archives
 
@@ -83,3 +86,19 @@ def score_document_quality(spark: SparkSession, data_dir: str, least_score: floa
     score = quality_score(spark, F.col("text"), learn_document_quality(spark, data_dir))
     scored = read_table(spark, data_dir, "documents").select("doc_id", score.alias("score"))
     return scored.select("doc_id", _is_held_out(5, 0).alias("held_out"), "score", (F.col("score") >= least_score).cast("int").alias("predicted"))
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from the others of its language, and the terms that stand out."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures, and whether it stays by the quality rules' weighed votes."""
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_quality(read_table(spark, data_dir, "documents")).select("doc_id", *measures, "base_failed", "kept", "quality")
+
+
+def mine_document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
