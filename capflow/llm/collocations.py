@@ -19,17 +19,19 @@ from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capflow.llm.divergence import lower_ascii
 from capflow.llm.storage import written
 
-PIECE_END = re.compile(r"[.,;:!?\x0A-\x0D]+")
+PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 HELD = 200_000  # entries a task holds before it hands them on
-CHUNK_STARTS = 8  # one word in so many starts a chunk
+HELD_BYTES = 4_000_000  # text whose phrases a task counts at a time
+CHUNK_STARTS = 16  # one word in so many starts a chunk
 MOST_CHUNK = 64  # words after which a chunk ends anyhow
 FLAG_BITS = 1 << 27
 PAGE_BITS = 1 << 15  # bits in one of Spark's bitmaps
@@ -38,45 +40,46 @@ PAGE_BITS = 1 << 15  # bits in one of Spark's bitmaps
 class _ChunkStarts(dict):
     """Whether a word starts a chunk, worked out once for each word."""
 
-    def __missing__(self, word: str) -> bool:
+    def __missing__(self, word: bytes) -> bool:
         if len(self) > HELD:
             self.clear()
-        self[word] = starts = crc32(word.encode("utf-8")) % CHUNK_STARTS == 0
+        self[word] = starts = crc32(word) % CHUNK_STARTS == 0
         return starts
 
 
-def chunks(words: list[str], overlap: int, starts: dict[str, bool]) -> Iterator[tuple[str, int]]:
+def chunks(words: list[bytes], overlap: int, starts: dict[bytes, bool]) -> list[tuple[bytes, int]]:
     """(chunk, own words): the chunks of one piece, each with up to ``overlap`` words of the next."""
-    begin = 0
-    for i in range(1, len(words)):
-        if starts[words[i]] or i - begin == MOST_CHUNK:
-            yield " ".join(words[begin : i + overlap]), i - begin
+    found, begin = [], 0
+    for i, word in enumerate(words):
+        if i and (starts[word] or i - begin == MOST_CHUNK):
+            found.append((b" ".join(words[begin : i + overlap]), i - begin))
             begin = i
-    yield " ".join(words[begin:]), len(words) - begin
-
-
-def _handed_on(held: Counter, types: list) -> pa.RecordBatch:
-    """The counter's keys, a column for each place, and its counts."""
-    columns = [*(zip(*held) if held else [[]] * (len(types) - 1)), held.values()]
-    batch = pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], [f"c{i}" for i in range(len(types))])
-    held.clear()
-    return batch
+    found.append((b" ".join(words[begin:]), len(words) - begin))
+    return found
 
 
 def chunk_dictionary(docs: DataFrame, most_words: int) -> DataFrame:
     """(lang, chunk, own, times): every distinct chunk of (lang, text) with its frequency."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, starts, types = Counter(), _ChunkStarts(), [pa.string(), pa.string(), pa.int32(), pa.int64()]
+        held, starts = Counter(), _ChunkStarts()
+
+        def handed_on() -> pa.RecordBatch:
+            lang, chunk, own = zip(*held) if held else ((), (), ())
+            columns = [pa.array(lang, pa.string()), pa.array(chunk, pa.binary()).cast(pa.string()), pa.array(own, pa.int32()), pa.array(held.values(), pa.int64())]
+            held.clear()
+            return pa.RecordBatch.from_arrays(columns, ["lang", "chunk", "own", "times"])
+
         for batch in batches:
             for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                for piece in PIECE_END.split(lower_ascii(text).replace("\t", " ")):
-                    words = [w for w in piece.split(" ") if w]
-                    if words:
-                        held.update([(lang, *chunk) for chunk in chunks(words, most_words - 1, starts)])
+                # Bytes change case and part at white space in ASCII only.
+                for piece in PIECE_END.split(text.encode("utf-8").lower()):
+                    if words := piece.split():
+                        for chunk, own in chunks(words, most_words - 1, starts):
+                            held[lang, chunk, own] += 1
                         if len(held) > HELD:
-                            yield _handed_on(held, types).rename_columns(["lang", "chunk", "own", "times"])
-        yield _handed_on(held, types).rename_columns(["lang", "chunk", "own", "times"])
+                            yield handed_on()
+        yield handed_on()
 
     found = docs.select("lang", "text").mapInArrow(parse, "lang string, chunk string, own int, times long")
     return found.groupBy("lang", "chunk", "own").agg(F.sum("times").alias("times"))
@@ -96,6 +99,46 @@ def frequent_flags(phrases: DataFrame) -> bytes:
     return bytes(flags)
 
 
+def phrases_in(rows: pa.Table, least: int, most: int, parts: int, flags: bytes) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, words, count) of the phrases in some rows of the dictionary, see ``count_phrases``.
+
+    Goes from phrases of one word to longer ones, each made of the shorter phrase that starts
+    in the same place and the next word.  All places are dealt with at once.
+    """
+    lists, langs = pc.split_pattern(rows["chunk"].combine_chunks(), " "), rows["lang"].combine_chunks().dictionary_encode()
+    own, times, lang = rows["own"].to_numpy(), rows["times"].to_numpy(), langs.indices.to_numpy()
+    words = lists.flatten().dictionary_encode()
+    ends = lists.offsets.to_numpy()[1:] - lists.offsets.to_numpy()[0]
+    row = np.repeat(np.arange(len(own)), np.diff(ends, prepend=0))
+    starts, word = np.concatenate([[0], ends[:-1]])[row], words.indices.to_numpy().astype(np.int64)
+    at, phrase, count_words = np.arange(len(word)), lang[row].astype(np.int64), len(words.dictionary)
+    texts, of = None, np.arange(len(langs.dictionary))  # each phrase's text, and the language it belongs to
+    for size in range(1, most + 1):
+        found, phrase = np.unique(phrase * count_words + word[at + size - 1], return_inverse=True)
+        shorter, last = np.divmod(found, count_words)
+        added = words.dictionary.take(pa.array(last))
+        texts, of = added if texts is None else pc.binary_join_element_wise(texts.take(pa.array(shorter)), added, " "), of[shorter]
+        names = langs.dictionary.take(pa.array(of))
+        if size == parts:
+            keys = pc.binary_join_element_wise(names, texts, " ").cast(pa.binary()).to_pylist()
+            bits = np.fromiter((xxhash.xxh64_intdigest(key, 42) & FLAG_BITS - 1 for key in keys), np.int64, len(keys))
+            frequent = (np.frombuffer(flags, np.uint8)[bits >> 3] >> (bits & 7) & 1).astype(bool)
+            kept = frequent[phrase]
+            at, phrase = at[kept], phrase[kept]
+        if size >= least:
+            counted = at - starts[at] < own[row[at]]
+            counts = np.bincount(phrase[counted], times[row[at[counted]]], len(found)).astype(np.int64)  # below 2**53, so exact
+            some = pa.array(np.flatnonzero(counts))
+            yield pa.RecordBatch.from_arrays([names.take(some), texts.take(some), pa.array([size] * len(some), pa.int32()), pa.array(counts).take(some)], ["lang", "phrase", "words", "count"])
+        # A longer phrase needs the next word in its chunk, and from the parts' length on that the next part is frequent too.
+        longer = at + size < ends[row[at]]
+        if parts and size >= parts:
+            live = np.zeros(len(word) + 1, bool)
+            live[at] = True
+            longer &= live[at + 1]
+        at, phrase = at[longer], phrase[longer]
+
+
 def count_phrases(dictionary: DataFrame, least: int, most: int, parts: int = 0, flags: bytes = b"") -> DataFrame:
     """(lang, phrase, words, count) of the phrases of ``least`` to ``most`` words.
 
@@ -104,27 +147,14 @@ def count_phrases(dictionary: DataFrame, least: int, most: int, parts: int = 0,
     shared = dictionary.sparkSession.sparkContext.broadcast(flags)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, names = Counter(), ["lang", "phrase", "words", "count"]
-        types = [pa.string(), pa.string(), pa.int32(), pa.int64()]
-        bits, digest = shared.value, xxhash.xxh64_intdigest
+        held = []
         for batch in batches:
-            for lang, chunk, own, times in zip(*(column.to_pylist() for column in batch.columns)):
-                words = chunk.split(" ")
-                n, whole = len(words), 0
-                # From the end, so that ``whole`` is how many flagged parts follow one another from here.
-                for i in range(n - max(1, parts), -1, -1):
-                    if parts:
-                        number = digest(f"{lang} {' '.join(words[i : i + parts])}".encode(), 42) & FLAG_BITS - 1
-                        if not bits[number >> 3] >> (number & 7) & 1:
-                            whole = 0
-                            continue
-                    whole += 1
-                    if i < own:
-                        for size in range(least, min(most, n - i, whole + max(1, parts) - 1) + 1):
-                            held[lang, " ".join(words[i : i + size]), size] += times
-                if len(held) > HELD:
-                    yield _handed_on(held, types).rename_columns(names)
-        yield _handed_on(held, types).rename_columns(names)
+            held.append(batch)
+            if sum(b.nbytes for b in held) > HELD_BYTES:
+                yield from phrases_in(pa.Table.from_batches(held), least, most, parts, shared.value)
+                held = []
+        if held:
+            yield from phrases_in(pa.Table.from_batches(held), least, most, parts, shared.value)
 
     found = dictionary.select("lang", "chunk", "own", "times").mapInArrow(count, "lang string, phrase string, words int, count long")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))

@@ -112,6 +112,7 @@ def brute_collocations(rows, least, most, covered, top):
 @pytest.mark.parametrize("covered, held", [(100, 200_000), (60, 3)])
 def test_collocations_equal_brute_force(corpus, monkeypatch, covered, held):
     monkeypatch.setattr(collocations, "HELD", held)
+    monkeypatch.setattr(collocations, "HELD_BYTES", 20 * held)
     rows, docs = corpus
     found = sorted(tuple(r) for r in collocations.mine_collocations(docs, 4, 5, covered, 30).collect())
     assert found == brute_collocations(rows, 4, 5, covered, 30)
@@ -119,7 +120,7 @@ def test_collocations_equal_brute_force(corpus, monkeypatch, covered, held):
 
 
 def test_chunks_share_their_overlap_once():
-    words = [f"w{i}" for i in range(500)] + ["same"] * 300
+    words = [b"w%d" % i for i in range(500)] + [b"same"] * 300
     parts = list(collocations.chunks(words, 4, collocations._ChunkStarts()))
     starts = [chunk.split()[:own] for chunk, own in parts]
     assert [w for own in starts for w in own] == words and max(map(len, starts)) <= collocations.MOST_CHUNK
