@@ -9,7 +9,6 @@ only return their rows.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import reduce
 from operator import or_
 
@@ -39,8 +38,9 @@ from capflow.plans import subscriptions as sub
 from capflow.plans.etf_study import EtfStudy
 from capflow.plans.universe import load_universe
 from capflow.sources.export import export_csv, read_exported_csv
-from capflow.sources.publish import NothingPublishedError, publish_tables, read_published
-from capflow.session import checkpoint_root, materialize
+from capflow.sources.publish import NothingPublishedError, latest_run, publish_tables, read_published
+from capflow.session import materialize, shared_folder
+from capflow.sources.daily import DailyTable, republish_daily
 from capflow.sources.tables import Feeds
 
 # ---------------------------------------------------------------------------
@@ -112,6 +112,22 @@ def etf_batches(spark: SparkSession, data_dir: str, cap: dt.date | str | None =
     return study.batches
 
 
+def published_etf_batches(spark: SparkSession, data_dir: str, inputs_dir: str | None = None, cap: dt.date | str | None = None) -> DataFrame:
+    """:func:`etf_batches` from clean shares and NAVs that are published once, bucketed by fund.
+
+    Publishes them first if ``inputs_dir`` has none yet; without it, into a new folder under
+    the session's shared checkpoint root.
+    """
+    study, inputs_dir = _study(spark, data_dir, cap), inputs_dir or shared_folder(spark, "fund-inputs")
+    try:
+        latest_run(spark, inputs_dir, "navs")
+    except NothingPublishedError:
+        study.publish_inputs(inputs_dir)
+        study = _study(spark, data_dir, cap)
+    study.read_inputs(inputs_dir)
+    return study.batches
+
+
 def dividend_events(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None) -> DataFrame:
     """Each dividend credited to each batch up to the as-of date."""
     return _study(spark, data_dir, cap).dividend_events
@@ -588,18 +604,13 @@ def ordered_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFra
     )
 
 
-def _scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared checkpoint root named by the session."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def export_reports(spark: SparkSession, data_dir: str, report_dir: str | None = None, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
     """Export the sample, its summary and the type summary as CSV with a byte-order mark.
 
     Returns the exported sample read back.  Without ``report_dir`` a new folder under
     the session's shared checkpoint root is used.
     """
-    report_dir = report_dir or _scratch_folder(spark, "reports")
+    report_dir = report_dir or shared_folder(spark, "reports")
     first_day_sample(spark, data_dir, threshold, report_dir=report_dir)
     return read_exported_csv(spark, f"{report_dir}/sample_by_type")
 
@@ -608,7 +619,7 @@ def publish_share_group(spark: SparkSession, data_dir: str, target_dir: str | No
     """Publish the clean shares with their raw per-exchange tables as one group; returns the
     published clean table as readers see it.  Without ``target_dir`` a new folder under the
     session's shared checkpoint root is used."""
-    target_dir = target_dir or _scratch_folder(spark, "published")
+    target_dir = target_dir or shared_folder(spark, "published")
     feeds = Feeds(spark, data_dir)
     clean = std.standardize_shares(feeds["etf_share_feed"]).rows
     raw = feeds["etf_share_feed"]
@@ -620,6 +631,17 @@ def publish_share_group(spark: SparkSession, data_dir: str, target_dir: str | No
     return read_published(spark, target_dir, "shares")
 
 
+def republish_inputs(feeds: Feeds, target_dir: str) -> DataFrame:
+    """Bring the published ``shares`` and ``navs`` up to the feeds, rewriting only changed days.
+
+    Returns the added, changed and removed rows per table and day.  Readers
+    (:func:`capflow.sources.daily.read_daily`) see both tables change together.
+    """
+    shares, navs = std.standardize_shares(feeds["etf_share_feed"]).rows, std.standardize_navs(feeds["etf_nav_feed"]).rows
+    tables = {"shares": DailyTable(shares, "date", ("fund_code",)), "navs": DailyTable(navs, "trade_date", ("fund_code",))}
+    return republish_daily(feeds.spark, target_dir, tables)
+
+
 # ---------------------------------------------------------------------------
 # Building blocks as jobs: each runs one step of the studies over the whole feeds
 

@@ -13,6 +13,7 @@ from capflow.plans import standardize as std
 from capflow.plans import subscriptions as sub
 from capflow.plans.universe import profile_is_valid, trim_universe, universe_profile, universe_violations
 from capflow.session import materialize
+from capflow.sources.buckets import publish_bucketed, read_bucketed
 from capflow.sources.tables import Feeds
 
 
@@ -59,6 +60,20 @@ class EtfStudy:
             self.__dict__.pop(derived, None)
         self.latest_shares = latest
 
+    def publish_inputs(self, target_dir: str, buckets: int | None = None) -> str:
+        """Publish the clean shares and NAVs bucketed by fund, for :meth:`read_inputs`."""
+        tables = {"shares": (self.shares.rows, ["fund_code", "date"]), "navs": (self.navs.rows, ["fund_code", "trade_date"])}
+        return publish_bucketed(tables, target_dir, "fund_code", buckets)
+
+    def read_inputs(self, target_dir: str) -> None:
+        """Use the shares and NAVs published by :meth:`publish_inputs` in place of the feeds.
+
+        Flows, NAV lookups and batches all go by fund, so none of them shuffles these tables.
+        """
+        self.latest_shares = read_bucketed(self.feeds.spark, target_dir, "shares")
+        navs = read_bucketed(self.feeds.spark, target_dir, "navs")
+        self.mapped_navs = navs.join(self.universe.rows.select("fund_code"), "fund_code", "left_semi")
+
     @cached_property
     def navs(self) -> std.Cleaned:
         return std.standardize_navs(self.feeds["etf_nav_feed"])

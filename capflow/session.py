@@ -66,11 +66,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` once to the shared checkpoint folder and continue from the written rows.
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder path below the session's ``spark.checkpoint.dir``."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` as Parquet into the shared folder and continue from the files.
 
-    Later plans that use the result several times read it instead of recomputing its
-    lineage, and a lost executor resumes from the files, not from the sources.
+    Later plans restart from the files when executors are lost, read only the columns and
+    row groups they need, and Spark knows the table's true size when it picks a join.
     """
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    path = shared_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """:func:`written` for intermediate rows that need no name of their own."""
+    return written(frame, "rows")

@@ -34,6 +34,15 @@ def run_path(target_dir: str, run_id: str, name: str) -> str:
     return f"{target_dir.rstrip('/')}/{RUNS}/{run_id}/{name}"
 
 
+def mark_published(spark: SparkSession, target_dir: str, run_id: str, tables: list[str]) -> None:
+    """Append a complete run to the manifest: from now on readers see it."""
+    marker = spark.createDataFrame(
+        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))],
+        "run_id string, published_at timestamp, tables array<string>",
+    )
+    marker.coalesce(1).write.mode("append").json(f"{target_dir.rstrip('/')}/{MANIFEST}")
+
+
 class RunWriter:
     """Stages the tables of one run; nothing is visible to readers until :meth:`commit`.
 
@@ -61,11 +70,7 @@ class RunWriter:
         """Append the run to the manifest, making the whole group visible at once."""
         if not self.tables:
             raise ValueError("nothing to publish")
-        marker = self.spark.createDataFrame(
-            [(self.run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(self.tables))],
-            "run_id string, published_at timestamp, tables array<string>",
-        )
-        marker.coalesce(1).write.mode("append").json(f"{self.target_dir}/{MANIFEST}")
+        mark_published(self.spark, self.target_dir, self.run_id, self.tables)
         return self.run_id
 
 
