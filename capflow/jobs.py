@@ -9,6 +9,7 @@ only return their rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -164,18 +165,48 @@ def etf_profitability(
     cap: dt.date | str | None = None,
     output_dir: str | None = None,
     review_dir: str | None = None,
+    expected_indexes: Iterable[tuple[str, str, int]] | None = None,
 ) -> DataFrame:
     """The whole ETF study; returns the index summary.
 
     With ``output_dir`` all six result tables and the quarantine are published together;
-    with ``review_dir`` the review tables are exported as CSV.
+    with ``review_dir`` the review tables are exported as CSV, published or not.  With
+    ``expected_indexes`` (:data:`capflow.plans.universe.STUDY_INDEXES`, for example) a fund
+    map with any other set of indexes is refused.
     """
-    study = _study(spark, data_dir, cap)
+    study = EtfStudy(Feeds(spark, data_dir), cap=cap, expected_indexes=expected_indexes)
     if output_dir:
         study.publish(output_dir, review_dir)
+    elif review_dir:
+        study.export_reviews(review_dir)
     return study.index_summary
 
 
+def expected_indexes(spark: SparkSession, data_dir: str, expected: Iterable[tuple[str, str, int]] = universe_plan.STUDY_INDEXES) -> DataFrame:
+    """Index definitions only in the fund map, or only in the expected set; none if they agree."""
+    return universe_plan.index_set_differences(universe_plan.trim_universe(Feeds(spark, data_dir)["fund_index_map"]), expected)
+
+
+def held_capital_summary(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None) -> DataFrame:
+    """Per index, the subscribed money still invested after redemptions, and its profitable share."""
+    return _study(spark, data_dir, cap).held_capital_summary
+
+
+def holding_period_profit(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None, threshold: float = margin.DEFAULT_THRESHOLD) -> DataFrame:
+    """For each length of holding, the share of ETF and of margin money that was in profit after it."""
+    sources = {"etf": _study(spark, data_dir, cap).holding_period_profit, "margin": _margin_study(spark, data_dir, threshold).holding_period_profit}
+    ratio = F.try_divide("profitable_amount", "cumulative_entry_amount").alias("profit_ratio")
+    columns = ["holding_days", F.col("cumulative_entry_amount").alias("entry_amount"), "profitable_amount", ratio, F.col("total_batch_count").alias("entry_count")]
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(source).alias("source"), *columns) for source, rows in sources.items()])
+
+
+def split_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded splits checked against shares and NAVs, and splits that the feed lacks."""
+    feeds = Feeds(spark, data_dir)
+    shares, navs = std.standardize_shares(feeds["etf_share_feed"]).rows, std.standardize_navs(feeds["etf_nav_feed"]).rows
+    return validation.split_reconciliation(shares, navs, std.standardize_splits(feeds["etf_split_feed"]).rows)
+
+
 def etf_profit_curve(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None) -> DataFrame:
     """For each index and day, the share of the ETF money entered so far that is in profit."""
     return _study(spark, data_dir, cap).profit_curve
@@ -424,6 +455,15 @@ def ingest_completeness(spark: SparkSession, data_dir: str, start=None, end=None
     return ingest.completeness_units(feeds["etf_share_feed"], feeds["trading_days"], start, end)
 
 
+def feed_completeness(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Each date window, fund and year of a full load classed successful, empty or failed."""
+    feeds = Feeds(spark, data_dir)
+    low, high = ingest.date_span(feeds["trading_days"], "trade_date")
+    universe = materialize(load_universe(feeds["fund_index_map"]).rows)
+    tables = [feeds[name] for name in ("etf_share_feed", "etf_nav_feed", "etf_dividend_feed", "trading_days")]
+    return ingest.feed_completeness(*tables, universe, as_date(start) or low, as_date(end) or high)
+
+
 def ingest_shares(spark: SparkSession, data_dir: str, start=None, end=None, output_dir: str | None = None) -> DataFrame:
     """Clean shares of mapped funds over a range; publishes only a complete load.
 

@@ -12,7 +12,7 @@ per security and day leaves it.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,42 +45,52 @@ def gain_above(least: float) -> Rule:
     return lambda value, entry: value - entry > least
 
 
-def security_day_totals(group: pd.DataFrame, profitable: Rule = return_above_zero) -> pd.DataFrame:
-    """Day totals of one security from rows of ``kind`` 'position', 'price' and 'payout'."""
+def _marked_blocks(group: pd.DataFrame, profitable: Rule) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(days, amounts, entered, won) for a block of days at a time, from rows of ``kind``
+    'position', 'price' and 'payout'; the last two have a row per day and a column per position."""
     positions, prices, payouts = (group[group["kind"] == kind] for kind in ("position", "price", "payout"))
-    if positions.empty or prices.empty:
-        return pd.DataFrame(columns=["evaluation_day", *TOTALS])
     numbers = lambda rows, column: rows[column].to_numpy("float64", na_value=np.nan)
     entry_days, entry = numbers(positions, "day"), numbers(positions, "entry_price")
     amounts = np.nan_to_num(numbers(positions, "amount"))
+    prices = prices.sort_values("day")
     credited = None
     if len(payouts):
         credited = (entry_days < numbers(payouts, "record_day")[:, None]) * numbers(payouts, "amount")[:, None]
-
-    parts = []
-    for start in range(0, len(prices), DAYS_AT_ONCE):
+    for start in range(0, len(prices) if len(positions) else 0, DAYS_AT_ONCE):
         block = prices.iloc[start : start + DAYS_AT_ONCE]
         days = numbers(block, "day")[:, None]
         value = numbers(block, "close")[:, None]
         if credited is not None:
             value = value + (numbers(payouts, "day") <= days).astype("float64") @ credited
         entered = entry_days <= days
-        won = entered & profitable(value, entry)
+        yield block["day"].to_numpy(), amounts, entered, entered & profitable(value, entry)
+
+
+def security_day_totals(group: pd.DataFrame, profitable: Rule = return_above_zero) -> pd.DataFrame:
+    """Totals of one security's positions for each day with a price."""
+    parts = [pd.DataFrame(columns=["evaluation_day", *TOTALS])]
+    for days, amounts, entered, won in _marked_blocks(group, profitable):
         sums = (entered @ amounts, won @ amounts, won.sum(axis=1), entered.sum(axis=1))
-        parts.append(pd.DataFrame({"evaluation_day": block["day"].to_numpy(), **dict(zip(TOTALS, sums))}))
-    totals = pd.concat(parts)
+        parts.append(pd.DataFrame({"evaluation_day": days, **dict(zip(TOTALS, sums))}))
+    totals = pd.concat(parts[1:] or parts)
     return totals[totals["total_batch_count"] > 0]
 
 
-def position_totals(positions: DataFrame, prices: DataFrame, keys: list[str], profitable: Rule = return_above_zero, payouts: DataFrame | None = None) -> DataFrame:
-    """Per security and evaluation day: entered and profitable amounts and counts.
+def security_holding_totals(group: pd.DataFrame, profitable: Rule = return_above_zero) -> pd.DataFrame:
+    """Totals of one security's positions after each number of priced days since their entry."""
+    sums, before = np.zeros((len(TOTALS), len(group))), 0
+    for days, amounts, entered, won in _marked_blocks(group, profitable):
+        # A position's first day is 0; days before this block are carried over in ``before``.
+        held = before + np.cumsum(entered, axis=0) - 1
+        amounts = np.broadcast_to(amounts, entered.shape)
+        for i, (which, weights) in enumerate(((entered, amounts), (won, amounts), (won, None), (entered, None))):
+            sums[i] += np.bincount(held[which], None if weights is None else weights[which], len(group))
+        before = held[-1] + 1
+    totals = pd.DataFrame({"holding_days": np.arange(len(group)), **dict(zip(TOTALS, sums))})
+    return totals[totals["total_batch_count"] > 0]
 
-    ``keys`` are the text columns that name a security.  ``positions`` has them with (day,
-    amount, entry_price), at most one per security and day; ``prices`` with (day, close),
-    one per security and day.  ``payouts`` (record_date, day, amount) add cash to the value
-    from ``day`` on, for positions entered before the record date.  A security without a
-    price on a day has no row for it.
-    """
+
+def _by_security(positions: DataFrame, prices: DataFrame, keys: list[str], payouts: DataFrame | None, totals: Callable[[pd.DataFrame], pd.DataFrame], column: str) -> DataFrame:
     empty = lambda name: F.lit(None).cast("double").alias(name)
     day = F.unix_date("day").alias("day")
     tagged = positions.select(*keys, F.lit("position").alias("kind"), day, "amount", "entry_price", empty("close"), empty("record_day"))
@@ -88,10 +98,28 @@ def position_totals(positions: DataFrame, prices: DataFrame, keys: list[str], pr
     if payouts is not None:
         record_day = F.unix_date("record_date").cast("double").alias("record_day")
         tagged = tagged.unionByName(payouts.select(*keys, F.lit("payout").alias("kind"), day, "amount", empty("entry_price"), empty("close"), record_day))
+    schema = ", ".join([f"{column} int", *(f"{name} {kind}" for name, kind in TOTALS.items()), *(f"{name} string" for name in keys)])
+    return tagged.groupBy(*keys).applyInPandas(lambda key, group: totals(group).assign(**dict(zip(keys, key))), schema)
+
 
-    def totals(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return security_day_totals(group, profitable).assign(**dict(zip(keys, key)))
+def position_totals(positions: DataFrame, prices: DataFrame, keys: list[str], profitable: Rule = return_above_zero, payouts: DataFrame | None = None) -> DataFrame:
+    """Per security and evaluation day: entered and profitable amounts and counts.
 
-    schema = ", ".join(["evaluation_day int", *(f"{name} {kind}" for name, kind in TOTALS.items()), *(f"{name} string" for name in keys)])
-    found = tagged.groupBy(*keys).applyInPandas(totals, schema)
+    ``keys`` are the text columns that name a security.  ``positions`` has them with (day,
+    amount, entry_price), at most one per security and day; ``prices`` with (day, close),
+    one per security and day.  ``payouts`` (record_date, day, amount) add cash to the value
+    from ``day`` on, for positions entered before the record date.  A security without a
+    price on a day has no row for it.
+    """
+    found = _by_security(positions, prices, keys, payouts, lambda group: security_day_totals(group, profitable), "evaluation_day")
     return found.select(*keys, F.date_from_unix_date("evaluation_day").alias("evaluation_date"), *TOTALS)
+
+
+def holding_totals(positions: DataFrame, prices: DataFrame, keys: list[str], profitable: Rule = return_above_zero, payouts: DataFrame | None = None) -> DataFrame:
+    """Per ``holding_days``: amounts and counts of the positions that reached it, and of those in profit then.
+
+    Takes the tables of :func:`position_totals`.  A position's first priced day from its
+    entry on is 0, its next one 1.
+    """
+    found = _by_security(positions, prices, keys, payouts, lambda group: security_holding_totals(group, profitable), "holding_days")
+    return found.groupBy("holding_days").agg(*[F.sum(name).alias(name) for name in TOTALS])

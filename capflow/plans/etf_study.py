@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from capflow.plans import standardize as std
 from capflow.plans import subscriptions as sub
-from capflow.plans.universe import profile_is_valid, trim_universe, universe_profile, universe_violations
+from capflow.plans.universe import index_set_differences, profile_is_valid, trim_universe, universe_profile, universe_violations
 from capflow.session import materialize
 from capflow.sources.buckets import publish_bucketed, read_bucketed
+from capflow.sources.export import export_csv
 from capflow.sources.tables import Feeds
 
 
@@ -27,6 +29,8 @@ class EtfStudy:
     feeds: Feeds
     cap: dt.date | str | None = None
     horizon: int = sub.HORIZON_ROWS
+    # Index definitions (code, name, order) that the fund map must have, or None for any.
+    expected_indexes: Iterable[tuple[str, str, int]] | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
@@ -38,12 +42,17 @@ class EtfStudy:
     def universe(self) -> std.Cleaned:
         """The validated map; a rejected map gives no rows."""
         trimmed = trim_universe(self.feeds["fund_index_map"])
-        valid = profile_is_valid(self.universe_profile)
-        return std.Cleaned(trimmed if valid else trimmed.limit(0), lambda: universe_violations(trimmed))
+        return std.Cleaned(trimmed if self.universe_is_valid else trimmed.limit(0), lambda: universe_violations(trimmed, self.expected_indexes))
+
+    @cached_property
+    def universe_is_valid(self) -> bool:
+        if not profile_is_valid(self.universe_profile):
+            return False
+        return self.expected_indexes is None or index_set_differences(trim_universe(self.feeds["fund_index_map"]), self.expected_indexes).isEmpty()
 
     @property
     def fund_count(self) -> int:
-        return self.universe_profile["codes"] if profile_is_valid(self.universe_profile) else 0
+        return self.universe_profile["codes"] if self.universe_is_valid else 0
 
     @cached_property
     def latest_shares(self) -> DataFrame:
@@ -214,6 +223,19 @@ class EtfStudy:
     def reviews(self) -> dict[str, DataFrame]:
         return {"dividend_review": self.dividend_review, "component_review": self.component_review}
 
+    def export_reviews(self, review_dir: str) -> None:
+        """Export the review tables as CSV with a byte-order mark."""
+        for name, frame in self.reviews().items():
+            export_csv(frame, f"{review_dir}/{name}", order_by=frame.columns[:2])
+
+    @property
+    def held_capital_summary(self) -> DataFrame:
+        return sub.held_capital_summary(self.batches, self.flows.net_subscriptions, self.universe.rows)
+
+    @property
+    def holding_period_profit(self) -> DataFrame:
+        return sub.holding_period_profit(self.priced, self.mapped_navs, self.dividends.rows, self.as_of)
+
     def publish(self, output_dir: str, review_dir: str | None = None) -> str:
         """Write all six result tables as one published group, plus the quarantine.
 
@@ -225,7 +247,6 @@ class EtfStudy:
         Without a valid fund map or an as-of date it raises an error and leaves the
         published tables as they are.
         """
-        from capflow.sources.export import export_csv
         from capflow.sources.publish import RunWriter
 
         if self.as_of_date is None:
@@ -241,6 +262,5 @@ class EtfStudy:
         writer.stage("quarantine", self.quarantine)
         run_id = writer.commit()
         if review_dir:
-            for name, frame in self.reviews().items():
-                export_csv(frame, f"{review_dir}/{name}", order_by=frame.columns[:2])
+            self.export_reviews(review_dir)
         return run_id

@@ -15,7 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capflow.functions.codes import pad_code
+from capflow.functions.calendar import date_windows, years_touched
+from capflow.functions.codes import normalize_code, pad_code
 from capflow.operators.quality import rule_counts
 from capflow.plans import standardize as std
 from capflow.plans import validation
@@ -75,6 +76,45 @@ def completeness_units(feed: DataFrame, calendar: DataFrame, start: dt.date, end
     return counted.select("exchange", "trade_date", status.alias("status"), rows.cast("long").alias("rows"))
 
 
+def feed_completeness(shares: DataFrame, navs: DataFrame, dividends: DataFrame, calendar: DataFrame, universe: DataFrame, start: dt.date, end: dt.date, max_days: int = 180) -> DataFrame:
+    """Class every unit that a full load requests as successful, empty or failed.
+
+    Shenzhen shares are requested by date window, NAVs by mapped fund and dividends by
+    calendar year.  A day or row belongs to its unit by arithmetic on its date, so units and
+    deliveries meet by key.  ``rows`` counts deliveries.  A window or fund fails when no
+    row of it survives cleaning, a year when cleaning sets any row aside.  Failed units
+    block publishing, and so do empty ones, except years: not every year has a dividend.
+    """
+    count = F.count(F.lit(1))
+    window = lambda day: F.floor(F.datediff(F.col(day), F.lit(start)) / F.lit(max_days)).cast("string")
+    shenzhen = lambda rows, day: in_range(rows.where("exchange = 'SZSE'"), day, start, end).groupBy(window(day).alias("key"))
+    ends = F.concat_ws("/", "window_start", "window_end")
+    windows = date_windows(calendar, start, end, max_days).select(F.lit("share_window").alias("kind"), window("window_start").alias("key"), ends.alias("unit"))
+    share_units = windows.join(shenzhen(shares, "stat_date").agg(count.alias("rows")), "key", "left").join(
+        shenzhen(std.standardize_shares(shares).rows, "date").agg(count.alias("good")), "key", "left"
+    )
+
+    code = normalize_code("fund_code").alias("key")
+    funds = universe.select(F.lit("nav_fund").alias("kind"), F.col("fund_code").alias("key"), F.col("fund_code").alias("unit"))
+    nav_units = funds.join(navs.groupBy(code).agg(count.alias("rows")), "key", "left").join(
+        std.standardize_navs(navs).rows.groupBy(F.col("fund_code").alias("key")).agg(count.alias("good")), "key", "left"
+    )
+
+    year = F.year("record_date").cast("string").alias("key")
+    touched = universe.limit(1).select(F.explode(years_touched(F.lit(start), F.lit(end))).alias("key")).select(F.col("key").cast("string"))
+    delivered = dividends.withColumn("fund_code", normalize_code("fund_code")).join(universe.select("fund_code"), "fund_code", "left_semi")
+    rejected = std.rejected_dividends(dividends, universe).groupBy(year).agg(count.alias("bad"))
+    years = touched.select(F.lit("dividend_year").alias("kind"), "key", F.col("key").alias("unit"))
+    year_units = years.join(delivered.groupBy(year).agg(count.alias("rows")), "key", "left").join(rejected, "key", "left")
+    year_units = year_units.withColumn("good", F.when(F.col("bad").isNull(), F.col("rows"))).drop("bad")
+
+    units = share_units.unionByName(nav_units).unionByName(year_units)
+    units = units.join(universe.limit(1).select(F.lit(True).alias("_mapped")), F.lit(True), "left_semi")
+    status = F.when(F.col("rows").isNull(), "empty").when(F.col("good").isNull(), "failed").otherwise("successful")
+    blocks = (F.col("status") == "failed") | ((F.col("status") == "empty") & (F.col("kind") != "dividend_year"))
+    return units.select("kind", "unit", F.coalesce("rows", F.lit(0)).alias("rows"), status.alias("status")).withColumn("blocks_publishing", blocks)
+
+
 def no_funds(funds: DataFrame) -> DataFrame:
     """One row if ``funds`` is empty, as after a rejected fund map; a load must not pass then."""
     return funds.agg(F.count(F.lit(1)).alias("funds")).where("funds = 0")

@@ -38,7 +38,7 @@ from capflow.functions.parsing import (
     symbol_code,
     symbol_exchange,
 )
-from capflow.operators.marking import TOTALS, position_totals
+from capflow.operators.marking import TOTALS, holding_totals, position_totals
 from capflow.operators.prefix import global_rank_and_running_sum
 from capflow.session import materialize
 
@@ -372,6 +372,13 @@ def entry_date_profit(entries: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def holding_period_profit(entries: DataFrame, prices: DataFrame) -> DataFrame:
+    """For each number of priced days held, the entries that reached it and those in profit then."""
+    day = F.col("trade_date").alias("day")
+    positions = entries.select(*SAMPLE_KEY, day, F.col("financing_buy_amount").alias("amount"), "entry_price")
+    return holding_totals(positions, prices.select(*SAMPLE_KEY, day, "close"), SAMPLE_KEY)
+
+
 def profit_curve(entries: DataFrame, prices: DataFrame) -> DataFrame:
     """Per evaluation day: amount entered so far and still priced, profitable amount, ratio.
 
@@ -521,6 +528,11 @@ class MarginStudy:
         prices = self.staged_prices
         return entry_date_profit(materialize(entry_prices(self.margin, self.selected, prices)), prices)
 
+    @property
+    def holding_period_profit(self) -> DataFrame:
+        prices = self.staged_prices
+        return holding_period_profit(entry_prices(self.margin, self.selected, prices), prices)
+
     @property
     def missing(self) -> DataFrame:
         return missing_prices(self.selected, self.staged_prices)

@@ -211,28 +211,27 @@ def standardize_dividends(feed: DataFrame, fund_codes: DataFrame) -> Cleaned:
     an event (fund, record, ex, payment; payment may be NULL) with two different amounts
     is quarantined whole.
     """
-    invalid_rule = _invalid_dividend()
     events = dividend_event_amounts(feed, fund_codes)
     clean = events.where(F.col("_low") == F.col("_high")).select(
         "fund_code", "record_date", "ex_date", F.col("_low").alias("cash_dividend_per_share"), "payment_date"
     )
 
     def quarantine() -> DataFrame:
-        rows = dividend_rows(feed, fund_codes)
-        valid = rows.where(~invalid_rule)
-        conflicts = events.where(F.col("_low") != F.col("_high")).select(*DIVIDEND_EVENT_KEY)
-        event_match = [valid[name].eqNullSafe(conflicts[name]) for name in DIVIDEND_EVENT_KEY]
-        conflicting = valid.join(conflicts, event_match, "left_semi")
-        invalid = quarantine_rows(
-            rows.where(invalid_rule), "dividends", "invalid_event", DIVIDEND_EVENT_KEY, F.col("cash_dividend_per_share")
-        )
-        return invalid.unionByName(
-            quarantine_rows(conflicting, "dividends", "conflicting_amounts", DIVIDEND_EVENT_KEY, F.col("cash_dividend_per_share"))
-        )
+        return quarantine_rows(rejected_dividends(feed, fund_codes), "dividends", F.col("reason"), DIVIDEND_EVENT_KEY, F.col("cash_dividend_per_share"))
 
     return Cleaned(clean, quarantine)
 
 
+def rejected_dividends(feed: DataFrame, fund_codes: DataFrame) -> DataFrame:
+    """The distribution rows that :func:`standardize_dividends` sets aside, with the reason."""
+    rows, invalid_rule = dividend_rows(feed, fund_codes), _invalid_dividend()
+    valid = rows.where(~invalid_rule)
+    conflicts = dividend_event_amounts(feed, fund_codes).where(F.col("_low") != F.col("_high")).select(*DIVIDEND_EVENT_KEY)
+    event_match = [valid[name].eqNullSafe(conflicts[name]) for name in DIVIDEND_EVENT_KEY]
+    conflicting = valid.join(conflicts, event_match, "left_semi").withColumn("reason", F.lit("conflicting_amounts"))
+    return rows.where(invalid_rule).withColumn("reason", F.lit("invalid_event")).unionByName(conflicting)
+
+
 def standardize_margin(feed: DataFrame) -> Cleaned:
     """One margin-detail row per (trade_date, exchange, security_code).
 

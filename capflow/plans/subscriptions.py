@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capflow.functions.calendar import as_date
-from capflow.operators.marking import TOTALS, gain_above, position_totals
+from capflow.operators.marking import TOTALS, gain_above, holding_totals, position_totals
 from capflow.plans.standardize import DIVIDEND_EVENT_KEY
 from capflow.plans.universe import INDEX_KEYS, index_reference
 
@@ -438,9 +438,10 @@ def index_day_totals(batches: DataFrame) -> DataFrame:
 
 
 def index_daily_batches(day_totals: DataFrame) -> DataFrame:
-    """Index-day amount-weighted returns and flags.
+    """Index-day returns and flags.
 
-    The index-day flag uses the weighted return, so it can disagree with per-batch flags.
+    ``weighted_return`` is the sum of amount times return, ``return`` that sum over the
+    day's amount.  The index-day flag uses the weighted return, so it can disagree with per-batch flags.
     """
     columns = [*INDEX_KEYS, "subscription_date", "estimated_subscription_amount"]
     weighted = {
@@ -448,49 +449,37 @@ def index_daily_batches(day_totals: DataFrame) -> DataFrame:
     }
     return day_totals.select(
         *columns,
-        *[weighted[period].alias(f"weighted_return_{period}") for period in PERIODS],
+        *[F.col(f"weighted_return_sum_{period}").alias(f"weighted_return_{period}") for period in PERIODS],
         "completed_60_trade_days",
         *[weighted[period].alias(f"return_{period}") for period in PERIODS],
         *[(weighted[period] > 0).alias(f"profitable_{period}") for period in PERIODS],
     )
 
 
+def summed_by_index(rows: DataFrame, universe: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """``sums`` over ``rows`` per index of the map and over all of them (``ALL``), 0 without rows.
+
+    Both levels come from one grouping-sets aggregate, so ``rows`` are read once; it is then
+    left-joined onto the index list plus the ``ALL`` key.
+    """
+    grouped = rows.groupingSets([list(INDEX_KEYS), []], *INDEX_KEYS).agg(*[value.alias(name) for name, value in sums.items()], F.grouping_id().alias("_level"))
+    labels = [F.when(F.col("_level") != 0, F.lit(value)).otherwise(F.col(name)).alias(name) for name, value in zip(INDEX_KEYS, ALL_INDEX)]
+    total_key = universe.sparkSession.range(1).select(*[F.lit(value).alias(name) for name, value in zip(INDEX_KEYS, ALL_INDEX)])
+    keys = index_reference(universe).unionByName(total_key)
+    return keys.join(grouped.select(*labels, *sums), list(INDEX_KEYS), "left").fillna(0, list(sums))
+
+
 def index_summary(day_totals: DataFrame, universe: DataFrame) -> DataFrame:
     """Per index plus an ``ALL`` row: share of subscribed capital in profit.
 
     Indexes without batches get zeros and NULL ratios.  ``subscription_batches`` counts
     index-days with batches and ``completed_60_trade_day_batches`` those whose batches
     all completed; ``ALL`` sums the index rows and is present even with no batches.
-
-    The per-index rows and the grand total come from one grouping-sets aggregate, so the
-    batches are read once; the aggregate is then left-joined onto the index list plus the
-    ``ALL`` key, which keeps indexes without batches and the total row.
     """
     amounts = ["subscription_amount", "profitable_amount_60_trade_days", "profitable_amount_to_date"]
-    counts = ["subscription_batches", "completed_60_trade_day_batches"]
-    grouped = day_totals.groupingSets([list(INDEX_KEYS), []], *INDEX_KEYS).agg(
-        F.sum("estimated_subscription_amount").alias("subscription_amount"),
-        F.sum("profitable_amount_60_trade_days").alias("profitable_amount_60_trade_days"),
-        F.sum("profitable_amount_to_date").alias("profitable_amount_to_date"),
-        F.count(F.lit(1)).alias("subscription_batches"),
-        F.count_if("completed_60_trade_days").alias("completed_60_trade_day_batches"),
-        F.grouping_id().alias("_level"),
-    )
-    is_total = F.col("_level") != 0
-    labelled = grouped.select(
-        *[F.when(is_total, F.lit(value)).otherwise(F.col(name)).alias(name) for name, value in zip(INDEX_KEYS, ALL_INDEX)],
-        *amounts,
-        *counts,
-    )
-    total_key = universe.sparkSession.range(1).select(
-        *[F.lit(value).alias(name) for name, value in zip(INDEX_KEYS, ALL_INDEX)]
-    )
-    keys = index_reference(universe).unionByName(total_key)
-    both = keys.join(labelled, list(INDEX_KEYS), "left").select(
-        *INDEX_KEYS,
-        *[F.coalesce(F.col(name), F.lit(0.0)).alias(name) for name in amounts],
-        *[F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in counts],
-    )
+    counts = {"subscription_batches": F.count(F.lit(1)), "completed_60_trade_day_batches": F.count_if("completed_60_trade_days")}
+    totals = {"subscription_amount": F.sum("estimated_subscription_amount"), **{name: F.sum(name) for name in amounts[1:]}}
+    both = summed_by_index(day_totals, universe, totals | counts)
     return both.select(
         *INDEX_KEYS,
         *amounts,
@@ -572,18 +561,67 @@ def entry_date_profit(batches: DataFrame) -> DataFrame:
 LEAST_GAIN = 1e-9  # per share; less is rounding noise
 
 
-def profit_curve(priced: DataFrame, navs: DataFrame, dividends: DataFrame, universe: DataFrame, as_of: Column) -> DataFrame:
-    """Per index and day, plus ``ALL``: the share of the money entered so far that is in profit.
-
-    A batch is worth the day's NAV and the dividends paid to it by then.  A fund without a
-    NAV on a day leaves both sums, so the entered amount can fall.
-    """
+def _marking_tables(priced: DataFrame, navs: DataFrame, dividends: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Batches, NAVs and paid dividends up to ``as_of`` as positions, prices and payouts."""
     amount = F.col("net_subscription_shares") * F.col("entry_unit_nav")
     positions = priced.select("fund_code", F.col("subscription_date").alias("day"), amount.alias("amount"), F.col("entry_unit_nav").alias("entry_price"))
     prices = navs.where(F.col("trade_date") <= as_of).select("fund_code", F.col("trade_date").alias("day"), F.col("unit_nav").alias("close"))
     payouts = dividends.where(F.col("payment_date") <= as_of).select(
         "fund_code", "record_date", F.col("payment_date").alias("day"), F.col("cash_dividend_per_share").alias("amount")
     )
+    return positions, prices, payouts
+
+
+def holding_period_profit(priced: DataFrame, navs: DataFrame, dividends: DataFrame, as_of: Column) -> DataFrame:
+    """For each number of NAV days held, the batches that reached it and those in profit then."""
+    positions, prices, payouts = _marking_tables(priced, navs, dividends, as_of)
+    return holding_totals(positions, prices, ["fund_code"], gain_above(LEAST_GAIN), payouts)
+
+
+def held_parts(net: DataFrame) -> DataFrame:
+    """(fund_code, subscription_date, held_part): what redemptions left of each subscription.
+
+    Redemptions take a fund's oldest shares first, beginning with those it had on its first
+    row.  Counted in shares of that first day, so that splits drop out, a subscription keeps
+    what exceeds the redemptions of the whole period when all subscriptions up to it are
+    added up.  Less than half a share left is none.
+    """
+    by_date = Window.partitionBy("fund_code").orderBy("date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opening = F.col("previous_total_shares").isNull()
+    split = net.withColumn("_factor", F.product(F.when(opening, 1.0).otherwise(F.coalesce("split_ratio", F.lit(1.0)))).over(so_far))
+    moved = split.withColumn("_moved", F.when(opening, F.col("total_shares")).otherwise(F.col("net_subscription_shares")) / F.col("_factor"))
+    entered, redeemed = F.greatest("_moved", F.lit(0.0)), F.greatest(-F.col("_moved"), F.lit(0.0))
+    over = F.sum(entered).over(so_far) - F.sum(redeemed).over(whole)
+    left = moved.select("*", F.least(entered, F.greatest(over, F.lit(0.0))).alias("_left"), F.last("_factor").over(whole).alias("_last"))
+    part = F.when(F.col("_left") * F.col("_last") < 0.5, 0.0).otherwise(F.col("_left") / F.col("_moved"))
+    return left.where(~opening & (F.col("_moved") > 0)).select("fund_code", F.col("date").alias("subscription_date"), part.alias("held_part"))
+
+
+def held_capital_summary(batches: DataFrame, net: DataFrame, universe: DataFrame) -> DataFrame:
+    """Per index plus ``ALL``: the subscribed money that is still invested, and its profitable share."""
+    held = F.col("estimated_subscription_amount") * F.col("held_part")
+    sums = {
+        "subscription_amount": F.sum("estimated_subscription_amount"),
+        "held_amount": F.sum(held),
+        "profitable_held_amount": F.sum(F.when(F.col("profitable_to_date"), held).otherwise(0.0)),
+    }
+    parts = batches.join(held_parts(net), ["fund_code", "subscription_date"])
+    return summed_by_index(parts, universe, sums).select(
+        "*",
+        F.try_divide("held_amount", "subscription_amount").alias("held_ratio"),
+        F.try_divide("profitable_held_amount", "held_amount").alias("profitable_held_ratio"),
+    )
+
+
+def profit_curve(priced: DataFrame, navs: DataFrame, dividends: DataFrame, universe: DataFrame, as_of: Column) -> DataFrame:
+    """Per index and day, plus ``ALL``: the share of the money entered so far that is in profit.
+
+    A batch is worth the day's NAV and the dividends paid to it by then.  A fund without a
+    NAV on a day leaves both sums, so the entered amount can fall.
+    """
+    positions, prices, payouts = _marking_tables(priced, navs, dividends, as_of)
     per_fund = position_totals(positions, prices, ["fund_code"], gain_above(LEAST_GAIN), payouts)
     day = "evaluation_date"
     grouped = per_fund.join(universe.select("fund_code", *INDEX_KEYS), "fund_code").groupingSets([[*INDEX_KEYS, day], [day]], *INDEX_KEYS, day).agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -27,6 +27,19 @@ INDUSTRY_RULES = (
 )
 
 
+# The indexes that the study covers: code, name and order.
+STUDY_INDEXES = (
+    ("000016", "上证50", 1),
+    ("000300", "沪深300", 2),
+    ("000905", "中证500", 3),
+    ("000852", "中证1000", 4),
+    ("932000", "中证2000", 5),
+    ("H30269", "红利低波", 6),
+    ("000688", "科创50", 7),
+    *((code, name, order) for code, name, order, _, _ in INDUSTRY_RULES),
+)
+
+
 def universe_profile(universe: DataFrame) -> DataFrame:
     """One row of counts over a trimmed map: rows, blank cells, bad codes, distinct codes,
     distinct index definitions and distinct index codes, names and orders."""
@@ -56,7 +69,20 @@ def profile_is_valid(profile: dict) -> bool:
     )
 
 
-def universe_violations(universe: DataFrame, expected_indexes: Mapping[str, tuple[str, int]] | None = None) -> DataFrame:
+def index_set_differences(universe: DataFrame, expected: Iterable[tuple[str, str, int]] = STUDY_INDEXES) -> DataFrame:
+    """Index definitions that are only in the trimmed map or only in ``expected``.
+
+    An index with another name or order gives two rows.  Nulls count as values.
+    """
+    wanted = universe.sparkSession.createDataFrame(list(expected), "index_code string, index_name string, index_order int").distinct()
+    tagged = universe.select(*INDEX_KEYS, F.lit(1).alias("_map"), F.lit(0).alias("_expected"))
+    both = tagged.unionByName(wanted.select("*", F.lit(0).alias("_map"), F.lit(1).alias("_expected")))
+    counted = both.groupBy(*INDEX_KEYS).agg(F.sum("_map").alias("fund_count"), F.max("_expected").alias("_expected"))
+    problem = F.when(F.col("fund_count") == 0, "missing").when(F.col("_expected") == 0, "unexpected")
+    return counted.select(*INDEX_KEYS, problem.alias("problem"), "fund_count").where("problem is not null")
+
+
+def universe_violations(universe: DataFrame, expected_indexes: Iterable[tuple[str, str, int]] | None = None) -> DataFrame:
     """Rule breaches of a trimmed map as (rule, count); empty when the map is valid.
 
     Rules: not empty; no NULL or blank cell; six-digit fund codes, each once; index code,
@@ -79,17 +105,8 @@ def universe_violations(universe: DataFrame, expected_indexes: Mapping[str, tupl
         .where(F.col("count") > 0)
     )
     if expected_indexes is not None:
-        spark = universe.sparkSession
-        expected = spark.createDataFrame(
-            [(code, name, int(order)) for code, (name, order) in expected_indexes.items()],
-            "index_code string, index_name string, index_order int",
-        )
-        definitions = universe.select(*INDEX_KEYS).distinct()
-        differ = definitions.subtract(expected).unionByName(expected.subtract(definitions))
-        mismatch = differ.agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 0).select(
-            F.lit("unexpected_index_set").alias("rule"), "count"
-        )
-        result = result.unionByName(mismatch)
+        mismatch = index_set_differences(universe, expected_indexes).agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 0)
+        result = result.unionByName(mismatch.select(F.lit("unexpected_index_set").alias("rule"), "count"))
     return result
 
 
@@ -103,7 +120,7 @@ def trim_universe(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_universe(raw: DataFrame, expected_indexes: Mapping[str, tuple[str, int]] | None = None) -> Cleaned:
+def load_universe(raw: DataFrame, expected_indexes: Iterable[tuple[str, str, int]] | None = None) -> Cleaned:
     """Validated map: every row, trimmed, or no rows at all when any rule is broken.
 
     The quarantine holds the broken rules as (rule, count).

@@ -28,6 +28,7 @@ from capflow.sources.publish import NothingPublishedError, latest_run, mark_publ
 DAY_LIST = "_days"
 DAY_LIST_SCHEMA = "table_name string, day date, run_id string, rows long, row_bits long, row_sum decimal(38,0)"
 DIGEST = ["rows", "row_bits", "row_sum"]
+ROWS_PER_FILE = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,13 @@ def published_days(spark: SparkSession, target_dir: str) -> DataFrame:
 
 def _read_days(spark: SparkSession, target_dir: str, name: str, day: str, held: list) -> DataFrame:
     """The rows of (day, run_id) pairs; a filter on the day column reads its folders only."""
-    base = f"{target_dir.rstrip('/')}/{name}"
-    paths = [f"{base}/run={run_id}/{day}={at.isoformat()}" for at, run_id in held]
-    return spark.read.option("basePath", base).parquet(*paths).drop("run").withColumn(day, F.col(day).cast("date"))
+    base, runs = f"{target_dir.rstrip('/')}/{name}", {}
+    for at, run_id in held:
+        runs.setdefault(run_id, []).append(at)
+    rows = spark.read.option("basePath", base).parquet(*[f"{base}/run={run_id}" for run_id in sorted(runs)])
+    # Folders are listed once per run; which of its days still count is told by the folder names.
+    current = reduce(or_, [(F.col("run") == run_id) & F.col(day).isin(days) for run_id, days in runs.items()])
+    return rows.withColumn(day, F.col(day).cast("date")).where(current).drop("run")
 
 
 def read_daily(spark: SparkSession, target_dir: str, name: str, day: str) -> DataFrame:
@@ -117,17 +122,20 @@ def republish_daily(spark: SparkSession, target_dir: str, tables: Mapping[str, D
     compared = written(compared.withColumn("same", F.coalesce(same, F.lit(False))), "compared-days")
 
     # Days only, of which a calendar has few.
-    differing = [tuple(r) for r in compared.where("not same").select("table_name", "day", "old.run_id", F.col("new").isNotNull()).collect()]
+    differing = [tuple(r) for r in compared.where("not same").select("table_name", "day", "old.run_id", F.coalesce("new.rows", F.lit(0))).collect()]
     if not differing:
         return spark.createDataFrame([], CHANGES_SCHEMA)
     changes = []
     for name, table in tables.items():
-        days = [(day, run, filled) for of, day, run, filled in differing if of == name]
+        days = [(day, run, count) for of, day, run, count in differing if of == name]
         if not days:
             continue
         rows = table.rows.where(F.col(table.day).isin([day for day, _, _ in days]))
-        if any(filled for _, _, filled in days):
-            rows.hint("rebalance", table.day).sortWithinPartitions(table.day, *table.keys).write.partitionBy(table.day).parquet(f"{target_dir}/{name}/run={run_id}")
+        if most := max(count for _, _, count in days):
+            # A task writes whole days, or a share of a large one.
+            share = F.pmod(F.xxhash64(*table.keys), F.lit(most // ROWS_PER_FILE + 1))
+            dealt = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), table.day, share)
+            dealt.sortWithinPartitions(table.day, *table.keys).write.partitionBy(table.day).parquet(f"{target_dir}/{name}/run={run_id}")
         held = [(day, run) for day, run, _ in days if run]
         earlier = _read_days(spark, target_dir, name, table.day, held) if held else rows.limit(0)
         changes.append(row_changes(name, DailyTable(rows, table.day, table.keys), earlier))

@@ -83,7 +83,8 @@ def test_index_rollups(spark):
     daily = {r.subscription_date: r for r in study.index_daily_batches.collect()}
     assert daily[D[1]].return_to_date == pytest.approx(-0.375)
     assert daily[D[2]].estimated_subscription_amount == pytest.approx(400.0)
-    assert daily[D[2]].weighted_return_to_date == pytest.approx(0.0625)
+    assert daily[D[2]].weighted_return_to_date == pytest.approx(25.0)
+    assert daily[D[2]].return_to_date == pytest.approx(0.0625)
     assert daily[D[2]].profitable_to_date is True
     ratios = {r.subscription_date: r.profitable_capital_ratio_to_date for r in study.index_daily_ratios.collect()}
     assert ratios[D[1]] == pytest.approx(0.0) and ratios[D[2]] == pytest.approx(1 / 6)
@@ -144,7 +145,7 @@ def test_dividend_needs_purchase_before_ex_date_and_payment_by_the_end(spark):
     credited = sub.eligible_dividend_events(batches, dividends).collect()
     # A batch counts for shares held on the record date, so the purchase comes before it.
     held = {r.subscription_date.day for r in credited}
-    assert held <= {2, 3} and 2 in held
+    assert held == {2}
     assert {(r.as_of_date.day, r.cash_dividend_per_share) for r in credited} == {(12, 0.25), (20, 0.25)}
 
 
@@ -157,8 +158,8 @@ def test_index_day_sums_money_not_funds(spark):
     )
     batch = lambda n, amount, gain: ("I", "i", 1, dt.date(2025, 6, n), amount, amount * gain, amount * gain, amount * (gain > 0), amount * (gain > 0), 0.0, 0.0, True)
     totals = sub.index_day_totals(spark.createDataFrame([batch(2, 50.0, 0.5), batch(2, 20.0, -0.25), batch(2, 30.0, 0.0), batch(3, 100.0, 0.1)], columns))
-    daily = {r.subscription_date.day: r.weighted_return_to_date for r in sub.index_daily_batches(totals).collect()}
-    assert daily == {2: pytest.approx(0.2), 3: pytest.approx(0.1)}
+    daily = {r.subscription_date.day: (r.weighted_return_to_date, r.return_to_date) for r in sub.index_daily_batches(totals).collect()}
+    assert daily == {2: pytest.approx((20.0, 0.2)), 3: pytest.approx((10.0, 0.1))}
     ratios = {r.subscription_date.day: r.profitable_capital_ratio_to_date for r in sub.index_daily_ratios(totals).collect()}
     assert ratios == {2: pytest.approx(0.25), 3: pytest.approx(0.5)}
 
