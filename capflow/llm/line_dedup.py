@@ -25,14 +25,14 @@ def _words(line: Column) -> Column:
 
 
 def _half_keys(words: Column) -> Column:
-    """Hashes of the first and of the last words, as many as the power of two within half the line.
+    """Hashes of the first and of the last half of the words, rounded down.
 
     They are made for the line's length and for one word less, and hold that length, so
     that only lines whose lengths differ by one word at most can share them.
     """
 
     def ends(n: Column) -> Column:
-        half = F.pow(F.lit(2.0), F.floor(F.log2(n.cast("double"))) - 1).cast("int")
+        half = F.greatest(F.lit(1), F.floor(n / 2).cast("int"))
         return F.array(F.xxhash64(F.lit(0), n, F.slice(words, F.lit(1), half)), F.xxhash64(F.lit(1), n, F.slice(words, -half, half)))
 
     return F.concat(ends(F.size(words)), ends(F.size(words) - 1))
@@ -70,6 +70,19 @@ def _variants(words: Column) -> Column:
     return F.flatten(F.transform(F.array(F.struct(from_start.alias("starts"), from_end.alias("ends"))), of_line))
 
 
+def _one_edit_apart(a: Column, b: Column) -> Column:
+    """Whether one word inserted, deleted or replaced turns one array of words into the other, or none.
+
+    The words that agree from the start and those that agree from the end must leave out
+    one word at most of the longer line.
+    """
+
+    def agreeing(x: Column, y: Column) -> Column:
+        return F.coalesce(F.nullif(F.array_position(F.zip_with(x, y, lambda v, w: v.eqNullSafe(w)), False), F.lit(0)) - 1, F.greatest(F.size(x), F.size(y)))
+
+    return agreeing(a, b) + agreeing(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
+
+
 def repeated_lines(docs: DataFrame, least_words: int = 5, least_letters: int = 10) -> DataFrame:
     """(id, lines): the places, from 0, of the lines in each document that an earlier line matches.
 
@@ -95,15 +108,21 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, least_letters: int = 1
     alike = written(halves.join(shared, "half", "left_semi").select("line").distinct(), "lines-sharing-halves").join(distinct.select("line", "first"), "line")
 
     wanted = alike.groupBy(F.col("first.id").alias("of")).agg(F.collect_list(F.struct("first.place", "line")).alias("wanted"))
+    # Each text is split once and gives its wanted lines, so that no line carries the whole text along.
+    pick = lambda lines: F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), w["place"].alias("place"), lines[w["place"]].alias("text")))
+    found = F.explode(F.transform(F.array(F.split("text", "\n")), pick)[0]).alias("found")
     # Texts meet their lines by a shuffle at every size, so that plans and disk use grow evenly.
-    whole = texts.join(written(wanted, "wanted-lines").hint("merge"), F.col("id") == F.col("of")).select("id", F.split("text", "\n").alias("all"), F.explode("wanted").alias("w"))
+    whole = texts.join(written(wanted, "wanted-lines").hint("merge"), F.col("id") == F.col("of")).select("id", found)
     alike = written(
-        whole.select("w.line", F.struct("id", F.col("w.place").alias("place")).alias("at"), _words(F.col("all")[F.col("w.place")]).alias("words")).dropDuplicates(["at"]),
+        whole.select("found.line", F.struct("id", "found.place").alias("at"), _words(F.col("found.text")).alias("words")).dropDuplicates(["line"]),
         "similar-lines",
     )
-    variants = alike.select("at", "line", "words").repartition("at").select("at", "line", F.explode(_variants(F.col("words"))).alias("key"))
-    earliest = written(variants.groupBy("key").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-variants")
-    near = variants.join(earliest, "key").where("earliest < at").select("line").distinct()
+    variants = written(alike.select("at", "line", "words").repartition("line").select("at", "line", F.explode(_variants(F.col("words"))).alias("key")), "variants")
+    earliest = variants.groupBy("key").agg(F.min(F.struct("at", "line")).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", F.col("earliest.line").alias("partner"))
+    pairs = variants.join(earliest, "key").where("line <> partner").select("line", "partner").distinct()
+    # Equal variants are told by their hashes, so the words themselves have the last say.
+    other = alike.select(F.col("line").alias("partner"), F.col("words").alias("partner_words"))
+    near = pairs.join(alike.select("line", "words"), "line").join(other, "partner").where(_one_edit_apart(F.col("words"), F.col("partner_words"))).select("line").distinct()
 
     first = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").where("copies > 1 or near")
     return (
@@ -124,7 +143,12 @@ def deduplicate_lines(docs: DataFrame, least_words: int = 5, least_letters: int
     """
     repeated = written(repeated_lines(docs, least_words, least_letters).select(F.struct(F.col("id"), F.col("lines")).alias("_repeated")), "repeated-lines")
     gone = F.col("_repeated.lines")
-    left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
+
+    def without(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(places, lambda i: lines[i]), "\n")
+
+    left = F.transform(F.array(F.split(docs["text"], "\n")), without)[0]
     text = F.when(gone.isNull(), docs["text"]).otherwise(left).alias("text")
     return docs.join(repeated.hint("merge"), docs["doc_id"] == F.col("_repeated.id"), "left").select(
         *[text if c == "text" else docs[c] for c in docs.columns], F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines")

@@ -1,28 +1,10 @@
-"""Intermediate tables in the shared checkpoint folder."""
+"""What the corpus operators share: intermediate tables in the shared checkpoint folder, and words."""
 
 from __future__ import annotations
 
-import uuid
+from capflow.session import shared_folder, written
 
-from pyspark.sql import DataFrame
-
-from capflow.session import checkpoint_root
+__all__ = ["WORD", "shared_folder", "written"]
 
 # A run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-
-
-def shared_folder(spark, name: str) -> str:
-    """A fresh folder path for this run below the session's ``spark.checkpoint.dir``."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def written(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` as Parquet into the shared folder and continue from the files.
-
-    Later stages restart from the files when executors are lost, read only the columns
-    they need, and Spark knows the table's true size when it picks a join.
-    """
-    path = shared_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -172,6 +172,12 @@ def test_repeated_lines_equal_brute_force(docs):
     assert (found[25].text, found[26].text, found[25]["size"]) == (None, "", "x")
 
 
+def test_documents_of_very_many_lines(docs):
+    lines = [f"line {i} of a long made up table" for i in range(20_000)]
+    found = {r.doc_id: r for r in line_dedup.deduplicate_lines(docs(["\n".join(lines), "\n".join(["head", *lines])])).collect()}
+    assert found[0].text == lines[0] and found[1].text == "head" and found[1].removed_lines == 20_000
+
+
 def test_equal_lines_without_spaces_are_removed(docs):
     line = "今天的天气非常好我们去公园散步"
     found = line_dedup.deduplicate_lines(docs([f"{line}\n目录", f"{line}\n目录", line + "吧"])).collect()
