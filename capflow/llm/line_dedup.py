@@ -17,23 +17,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capflow.llm.storage import WORD, written
+from capflow.llm.storage import written
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
+    """Runs of characters other than ASCII white space; a split at one plain blank needs no regular expression."""
+    for space in "\t\n\v\f\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _half(n: Column) -> Column:
+    return F.greatest(F.lit(1), F.floor(n / 2).cast("int"))
 
 
 def _half_keys(words: Column) -> Column:
-    """Hashes of the first and of the last half of the words, rounded down.
+    """Hashes of the first and of the last half of the words, rounded down, each with its side.
 
     They are made for the line's length and for one word less, and hold that length, so
     that only lines whose lengths differ by one word at most can share them.
     """
 
+    def end(side: int, n: Column, part: Column) -> Column:
+        return F.struct(F.xxhash64(F.lit(side), n, part).alias("half"), F.lit(side).alias("side"))
+
     def ends(n: Column) -> Column:
-        half = F.greatest(F.lit(1), F.floor(n / 2).cast("int"))
-        return F.array(F.xxhash64(F.lit(0), n, F.slice(words, F.lit(1), half)), F.xxhash64(F.lit(1), n, F.slice(words, -half, half)))
+        return F.array(end(0, n, F.slice(words, F.lit(1), _half(n))), end(1, n, F.slice(words, -_half(n), _half(n))))
 
     return F.concat(ends(F.size(words)), ends(F.size(words) - 1))
 
@@ -50,9 +59,13 @@ def _running_xor(values: Column) -> Column:
     return F.aggregate(reaches, values, widen)
 
 
-def _variants(words: Column) -> Column:
+def _variants(words: Column, first_side: Column, last_side: Column) -> Column:
     """Hashes of the line without each word, and of the line parted before each word and at its end.
 
+    The sides, 0 or 1, are those of the halves that the line shares with others.  If they
+    share the first half alone, the edit is behind it, so places within it are left out;
+    the same holds for the last half.
+
     Words before the place are hashed with their position from the start, words after it
     with their position from the end, so a hash stands for both parts in their order.
     """
@@ -65,7 +78,10 @@ def _variants(words: Column) -> Column:
         all_from_end = F.aggregate(h["ends"], F.lit(0).cast("long"), xor)
         # Each place turns one more word from its position from the end to that from the start.
         parted = F.transform(F.concat(F.array(F.lit(0).cast("long")), _running_xor(F.zip_with(h["starts"], h["ends"], xor))), lambda x: xor(x, all_from_end))
-        return F.concat(parted, F.zip_with(F.slice(parted, F.lit(1), F.size(h["ends"])), h["ends"], xor))
+        without = F.zip_with(F.slice(parted, F.lit(1), n), h["ends"], xor)
+        start = F.when(last_side == 0, _half(n - 1)).otherwise(0)
+        places = F.when(first_side == 1, n - _half(n - 1)).otherwise(n) - start + 1
+        return F.concat(F.slice(parted, start + 1, places), F.slice(without, start + 1, places))
 
     return F.flatten(F.transform(F.array(F.struct(from_start.alias("starts"), from_end.alias("ends"))), of_line))
 
@@ -92,7 +108,8 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, least_letters: int = 1
     sentences as one word.
     """
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").alias("text"))
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line")).withColumn("words", _words(F.col("line")))
+    # The words come out of the generator, so that the filter and the hashes don't split them again.
+    lines = texts.select("id", F.posexplode(F.transform(F.split("text", "\n"), _words)).alias("place", "words"))
     enough_words = F.size("words") >= max(2, least_words)
     lines = written(
         lines.where(enough_words | (F.length(F.array_join("words", "")) >= max(1, least_letters))).select(
@@ -100,26 +117,32 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, least_letters: int = 1
         ),
         "lines",
     )
-    distinct = written(
-        lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("halves").alias("halves")), "distinct-lines"
-    )
-    halves = distinct.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half")
-    alike = written(halves.join(shared, "half", "left_semi").select("line").distinct(), "lines-sharing-halves").join(distinct.select("line", "first"), "line")
-
-    wanted = alike.groupBy(F.col("first.id").alias("of")).agg(F.collect_list(F.struct("first.place", "line")).alias("wanted"))
+    distinct = written(lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-lines")
+    halves = lines.select("line", F.explode("halves").alias("end")).select("line", "end.*")
+    # What is shared is written first: Spark then knows its size, and moves the many halves only if it is large.
+    shared = written(halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half"), "shared-halves")
+    alike = halves.join(shared, "half", "left_semi").groupBy("line").agg(F.min("side").alias("first_side"), F.max("side").alias("last_side"))
+    alike = written(alike, "lines-sharing-halves").join(distinct.select("line", "first"), "line")
+
+    wanted = alike.groupBy(F.col("first.id").alias("of")).agg(F.collect_list(F.struct("first.place", "line", "first_side", "last_side")).alias("wanted"))
     # Each text is split once and gives its wanted lines, so that no line carries the whole text along.
-    pick = lambda lines: F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), w["place"].alias("place"), lines[w["place"]].alias("text")))
+    pick = lambda lines: F.transform("wanted", lambda w: F.struct(w.alias("of"), lines[w["place"]].alias("text")))
     found = F.explode(F.transform(F.array(F.split("text", "\n")), pick)[0]).alias("found")
     # Texts meet their lines by a shuffle at every size, so that plans and disk use grow evenly.
     whole = texts.join(written(wanted, "wanted-lines").hint("merge"), F.col("id") == F.col("of")).select("id", found)
     alike = written(
-        whole.select("found.line", F.struct("id", "found.place").alias("at"), _words(F.col("found.text")).alias("words")).dropDuplicates(["line"]),
+        whole.select("found.of.*", "id", _words(F.col("found.text")).alias("words"))
+        .dropDuplicates(["line"])
+        .select("line", F.struct("id", "place").alias("at"), "first_side", "last_side", "words"),
         "similar-lines",
     )
-    variants = written(alike.select("at", "line", "words").repartition("line").select("at", "line", F.explode(_variants(F.col("words"))).alias("key")), "variants")
-    earliest = variants.groupBy("key").agg(F.min(F.struct("at", "line")).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", F.col("earliest.line").alias("partner"))
-    pairs = variants.join(earliest, "key").where("line <> partner").select("line", "partner").distinct()
+    made = F.explode(_variants(F.col("words"), F.col("first_side"), F.col("last_side"))).alias("key")
+    variants = written(alike.select("line", "first_side", "last_side", "words").repartition("line").select("line", made), "variants")
+    # Few variants are shared; only those look for their earliest line.
+    shared = written(variants.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("key"), "shared-variants")
+    held = written(variants.join(shared, "key", "left_semi").join(alike.select("line", "at"), "line"), "held-variants")
+    earliest = held.groupBy("key").agg(F.min(F.struct("at", "line")).alias("earliest")).select("key", F.col("earliest.line").alias("partner"))
+    pairs = held.join(earliest, "key").where("line <> partner").select("line", "partner").distinct()
     # Equal variants are told by their hashes, so the words themselves have the last say.
     other = alike.select(F.col("line").alias("partner"), F.col("words").alias("partner_words"))
     near = pairs.join(alike.select("line", "words"), "line").join(other, "partner").where(_one_edit_apart(F.col("words"), F.col("partner_words"))).select("line").distinct()
