@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from capflow.llm.collocations import mine_collocations
 from capflow.llm.divergence import source_divergence
-from capflow.llm.exact_dedup import exact_duplicates, without_space
+from capflow.llm.exact_dedup import exact_duplicates
 from capflow.llm.language import fit_languages, identify_languages
 from capflow.llm.line_dedup import deduplicate_lines
 from capflow.llm.mixing import mix_sources
@@ -55,9 +55,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays for its text, and its normalised text's digest."""
-    docs = read_table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(without_space(F.col("text")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
 def deduplicate_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
