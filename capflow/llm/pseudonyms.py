@@ -25,7 +25,8 @@ PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}(?!\
 # No country code starts with another one, so the digits alone tell where it ends.
 COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)"
-EMAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+# Tried only where a run of address characters starts or the last value ended, so that long runs take linear time.
+EMAIL = r"(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,126}"
 CREDENTIAL = r"(?<=(?:token|secret|password|api.?key).{0,2}[=:].{0,2})(?=[A-Za-z_-]{0,40}\d)[A-Za-z0-9_-]{16,}"
 ANY = "(?i)" + "|".join((EMAIL, ADDRESS, PHONE, SOCIAL, DATE, CARD, CREDENTIAL))
 
