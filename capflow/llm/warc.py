@@ -25,6 +25,7 @@ INDEX = "file string, offset long, length long, url string, digest string, recor
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_BYTES = 256 << 20
 READ_BYTES, GAP_BYTES = 8 << 20, 64 << 10
+TASK_BYTES = 16 << 20  # of archives that one task reads
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -150,8 +151,10 @@ def read_archives(index: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records that the rows of ``index`` name, parsed.
 
     Rows are dealt out by file and offset, so each task reads its files from front to back.
+    There are as many tasks as the records' bytes need, however small the index is.
     """
     fields = "record_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long" + ", payload binary" * with_payload
     columns = [f.split()[0] for f in fields.split(", ")]
-    placed = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // TASK_BYTES)
+    placed = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return placed.mapInPandas(lambda rows: _read(rows, columns), fields)
