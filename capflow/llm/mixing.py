@@ -26,10 +26,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def reading_quality(text: Column, words: Column) -> Column:
-    """A weight from how usual the mean word length is: 1 for 2.5 to 12 characters, else 0.25."""
-    mean = F.length(text) / F.greatest(words, F.lit(1)) - 1
-    return F.when(mean.between(2.5, 12), 1.0).otherwise(0.25)
+def reading_quality(text: Column) -> Column:
+    """A weight from 0.05 to 1: the squared share of letters among the characters that aren't white space.
+
+    Running text of any script is near 1, tables of figures and markup are far below.  Null
+    and blank texts have the least weight.
+    """
+    letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
+    share = letters / F.nullif(F.length(F.regexp_replace(text, r"\s+", "")), F.lit(0))
+    return F.greatest(F.lit(0.05), F.least(F.lit(1.0), F.coalesce(share * share, F.lit(0.0))))
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -127,8 +132,7 @@ def _as_struct(plan: DataFrame) -> DataFrame:
 def size_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """(doc_id, source, size, key) of each document; a null or blank text has size 0."""
     rows = docs.select("doc_id", "source", "text").withColumn("size", word_count(F.col("text")))
-    quality = F.coalesce(reading_quality(F.col("text"), F.col("size")), F.lit(0.25))
-    return rows.select("doc_id", "source", "size", sampling_key(F.col("doc_id"), quality, seed).alias("key"))
+    return rows.select("doc_id", "source", "size", sampling_key(F.col("doc_id"), reading_quality(F.col("text")), seed).alias("key"))
 
 
 def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_passes: float = 2.0, seed: int = 7) -> DataFrame:
@@ -148,8 +152,7 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: fl
 def mixed_documents(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_passes: float = 2.0, seed: int = 7) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns of ``docs``."""
     plan = _as_struct(mixing_plan(written(size_documents(docs, seed), "document-sizes"), cycle, share, most_passes))
-    quality = F.coalesce(reading_quality(docs["text"], word_count(docs["text"])), F.lit(0.25))
-    times = times_taken(sampling_key(docs["doc_id"], quality, seed), F.col("_mix_plan"))
+    times = times_taken(sampling_key(docs["doc_id"], reading_quality(docs["text"]), seed), F.col("_mix_plan"))
     joined = docs.join(plan, docs["source"].eqNullSafe(F.col("_mix_plan.source")))
     copies = F.explode(F.array_repeat(F.lit(1), times)).alias("_mix_copy")
     return joined.select(*[docs[c] for c in docs.columns], copies).drop("_mix_copy")
