@@ -3,7 +3,7 @@
 Each task packs its share of the pieces by bounded-space online best fit: a fixed number of
 open sequences, found through a bit set keyed by their free space.  A piece goes where the
 least space would be left; if it fits nowhere, a new sequence is opened, and the fullest is
-closed when there are too many.  A task's share is about a million pieces, so the few
+closed when there are too many.  A task's share is about a hundred thousand pieces, so the few
 sequences left part-filled at its end don't count.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,11 +28,14 @@ from capflow.llm.storage import written
 # How the vocabulary's byte-pair merges see a text: contractions, words, numbers, signs, space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PIECES_A_TASK = 1_000_000
+PIECES_A_TASK = 100_000
+# White space is everything that \s is in the split pattern; in Python it has four more characters.
+BLANK = r"[^\S\x1c-\x1f]"
+LONG_BLANK = 50_000
 
 
-@lru_cache(maxsize=2)
-def load_encoding(ranks_file: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def load_encoding(ranks_file: str, split: str = SPLIT) -> tiktoken.Encoding:
     """A byte-pair encoding from a file of base64 tokens and their ranks.
 
     The tokens added to the vocabulary, such as an end-of-text mark, are in the JSON file of
@@ -43,7 +47,23 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
             added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    return tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks, special_tokens=added)
+
+
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """The text's ids.  Very long runs of white space, which the split pattern can't take, are merged apart.
+
+    The pattern leaves the last blank of a run to the word behind it, if there is one.
+    """
+    encoding = load_encoding(ranks_file)
+    if len(text) < LONG_BLANK:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    ends = "|".join([r"\Z", *map(re.escape, sorted(encoding.special_tokens_set))])
+    parts, end = [], 0
+    for run in re.finditer(f"{BLANK}{{{LONG_BLANK},}}(?={ends}|{BLANK})", text):
+        parts += [encoding.encode_to_numpy(text[end : run.start()], allowed_special="all"), load_encoding(ranks_file, "(?s:.+)").encode_to_numpy(run[0])]
+        end = run.end()
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[end:], allowed_special="all")])
 
 
 def cut(total: int, capacity: int) -> list[tuple[int, int]]:
@@ -88,11 +108,10 @@ class OpenSequences:
 
 
 def _tokenize(batches: Iterator[pd.DataFrame], ranks_file: str, capacity: int, end_id: int, with_ids: bool) -> Iterator[pd.DataFrame]:
-    encoding = load_encoding(ranks_file)
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(token_ids(text or "", ranks_file), end_id).astype("<u4")
             for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                 part = ids[start : start + length].tobytes()
                 rows.append((doc_id, piece, start, length, zlib.crc32(part), *[part] * with_ids))
