@@ -162,7 +162,8 @@ def deduplicate_lines(docs: DataFrame, least_words: int = 5, least_letters: int
 
     Of matching lines the earliest stays.  Null and empty texts stay as they are, and so do
     lines too short to count, see ``repeated_lines``; a text made of repeated lines alone becomes empty.  Rows that repeat an id count as one
-    document.  An empty table gives an empty result.
+    document.  A ``removed_lines`` column of ``docs`` is replaced.  An empty table gives an
+    empty result.
     """
     repeated = written(repeated_lines(docs, least_words, least_letters).select(F.struct(F.col("id"), F.col("lines")).alias("_repeated")), "repeated-lines")
     gone = F.col("_repeated.lines")
@@ -174,5 +175,5 @@ def deduplicate_lines(docs: DataFrame, least_words: int = 5, least_letters: int
     left = F.transform(F.array(F.split(docs["text"], "\n")), without)[0]
     text = F.when(gone.isNull(), docs["text"]).otherwise(left).alias("text")
     return docs.join(repeated.hint("merge"), docs["doc_id"] == F.col("_repeated.id"), "left").select(
-        *[text if c == "text" else docs[c] for c in docs.columns], F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines")
+        *[text if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"], F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines")
     )
