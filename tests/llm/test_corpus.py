@@ -78,6 +78,22 @@ def test_exact_duplicates_equal_brute_force(docs):
     assert found == {i: (min(g)[1], len(g), i == min(g)[1]) for g in groups.values() for _, i in g}
 
 
+def test_exact_duplicates_with_repeated_ids_give_each_row_one_decision(docs):
+    frame = docs(["same text", "sametext", "alone"]).union(docs(["other", "x"]).where("doc_id = 0")).union(docs(["alone too"]))
+    rows = frame.union(docs(["alone too"]).selectExpr("cast(null as long)", "'sole'", "source", "size"))
+    found = sorted(((r.doc_id, r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_dedup.exact_duplicates(rows).collect()), key=str)
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    expected = [(0, 0, 2, True, "sametext"), (1, 0, 2, False, "sametext"), (2, 2, 1, True, "alone"), (0, 0, 1, True, "other"), (0, 0, 1, True, "alonetoo"), (None, None, 1, True, "sole")]
+    assert found == sorted(((*e[:4], sha(e[4])) for e in expected), key=str)
+
+
+def test_addresses_in_very_long_runs(docs):
+    run = "x" * 1_000_000  # no address: takes linear time, or the test never ends
+    texts = [run + " 7", f"{run} a.b@c.example", "(555) 123-4567a.b@c.example"]  # made up
+    found = {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs(texts), "key").collect()}
+    assert found[0] == texts[0] and found[1].startswith(run + " u") and "c.example" not in found[1] + found[2]
+
+
 def test_simhash_classes_equal_brute_force(docs):
     rng = random.Random(4)
     base = [words(rng, 80) for _ in range(6)]
@@ -222,6 +238,13 @@ def test_mix_meets_targets(spark):
     assert copies.columns == frame.columns and copies.count() >= sum(r.taken // max(1, r["size"]) for r in found if r["size"])
 
 
+def test_every_script_has_its_share_of_the_mix(docs):
+    texts = ["今天的天气非常好，我们去公园散步。", "The weather is fine, so we walk in the park.", "12 | 13 | 14 | 15 %", None, " "]
+    frame = docs(texts)
+    weights = [r[0] for r in frame.select(mixing.reading_quality(frame["text"]), "doc_id").orderBy("doc_id").collect()]
+    assert min(weights[:2]) > 0.75 and weights[2:] == [0.05] * 3
+
+
 def test_packing_is_gapless_and_tight(docs):
     from tokenizers import Tokenizer
 
@@ -250,6 +273,16 @@ def test_packing_is_gapless_and_tight(docs):
     assert len(places) <= 1.1 * total / 2048 + 1
 
 
+def test_very_long_runs_get_the_ids_of_the_vocabulary():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    blanks = " " * 1_000_000
+    for text in ("a" * 1_000_000, blanks, f"one{blanks}two \n", f"one{blanks}<|endoftext|>{blanks}\n.", f"x\x1c{blanks}\x1cy"):
+        assert packing.token_ids(text, os.path.join(folder, "byte_bpe_50k.tiktoken")).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_open_sequences_are_bounded():
     bins = packing.OpenSequences(10, most_open=2)
     assert [bins.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
