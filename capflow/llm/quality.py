@@ -21,9 +21,9 @@ CHUNK, STEP = 512, 448
 WIDTH = 4  # bytes a filter sees
 
 
-def chunks(text: str | None) -> np.ndarray:
+def chunks(text: str | bytes | None) -> np.ndarray:
     """The text's UTF-8 bytes in rows of CHUNK; the last row ends with the text, or is padded."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+    data = np.frombuffer(text if isinstance(text, bytes) else (text or "").encode("utf-8", "replace"), np.uint8)
     if len(data) <= CHUNK:
         return np.pad(data, (0, CHUNK - len(data)))[None]
     starts = np.append(np.arange(0, len(data) - CHUNK, STEP), len(data) - CHUNK)
@@ -103,24 +103,21 @@ def fit_network(texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 800, chunks_each: int = 4, seed: int = 5) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 800, seed: int = 5) -> QualityModel:
     """Learn the quality, 0 or 1, that ``labels`` (doc_id, quality) give ``docs``; null labels don't count.
 
-    Uses about ``per_label`` texts of each label, and of a longer text ``chunks_each`` chunks
-    spread evenly over all of it; the driver receives 512 bytes for each.
+    Uses about ``per_label`` texts of each label, each of them whole.
     """
 
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [chunks(t) for t in batch["text"]]
-            kept = [r[np.unique(np.linspace(0, len(r) - 1, chunks_each).round().astype(int))] for r in rows]
-            yield batch[["order", "quality", "stands_for"]].assign(data=[k.tobytes() for k in kept])
+            yield batch[["order", "quality", "stands_for"]].assign(data=[(t or "").encode("utf-8", "replace") for t in batch["text"]])
 
     # Drawn from the labels alone and then bounded, so the texts stay where they are.
     sample = sample_per_label(labels.select("doc_id", "quality").where("quality is not null"), "quality", per_label, seed)
     sample = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("order", F.col("quality").cast("int"), "stands_for", "text")
-    rows = sorted(sample.mapInPandas(spread, "order long, quality int, stands_for double, data binary").collect())
-    texts = [np.frombuffer(bytes(r["data"]), np.uint8).reshape(-1, CHUNK) for r in rows]
+    rows = sorted(sample.mapInPandas(encoded, "order long, quality int, stands_for double, data binary").collect())
+    texts = [chunks(bytes(r["data"])) for r in rows]
     return fit_network(texts, np.array([r["quality"] for r in rows]), np.array([r["stands_for"] for r in rows]), seed=seed)
 
 
