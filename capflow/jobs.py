@@ -732,30 +732,29 @@ def security_type_summary(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed feed: keys delivered more than once, and keys whose deliveries disagree."""
+    """Per landed feed: keys delivered more than once, and keys whose deliveries disagree.
+
+    Codes are cleaned first, and the arrival number and time are no part of a delivery's values.
+    """
     feeds = Feeds(spark, data_dir)
+    code = normalize_code("fund_code").alias("fund_code")
     keyed = {
-        "etf_share_feed": (feeds["etf_share_feed"].select(normalize_code("fund_code").alias("fund_code"), F.col("stat_date").alias("date"), "total_shares", "exchange", "fund_name"), ["fund_code", "date"]),
-        "etf_nav_feed": (feeds["etf_nav_feed"].select(normalize_code("fund_code").alias("fund_code"), "trade_date", "unit_nav", "daily_return_pct"), ["fund_code", "trade_date"]),
+        "trading_days": (feeds["trading_days"], ["trade_date"]),
+        "etf_share_feed": (feeds["etf_share_feed"].select(code, F.col("stat_date").alias("date"), "total_shares", "exchange", "fund_name"), ["fund_code", "date"]),
+        "etf_nav_feed": (feeds["etf_nav_feed"].select(code, "trade_date", "unit_nav", "daily_return_pct"), ["fund_code", "trade_date"]),
+        "etf_split_feed": (feeds["etf_split_feed"].select(code, "split_date", "split_type", "split_ratio_text"), ["fund_code", "split_date", "split_type"]),
+        "etf_dividend_feed": (
+            feeds["etf_dividend_feed"].select(code, "record_date", "ex_date", "cash_dividend_per_share", "payment_date"), ["fund_code", "record_date", "ex_date"]
+        ),
+        "fund_overview_feed": (
+            feeds["fund_overview_feed"].select("requested_code", "fetched_at", "fund_code", "fund_name", "tracking_target"), ["requested_code", "fetched_at"]
+        ),
         "margin_feed": (feeds["margin_feed"].select("trade_date", "exchange", "security_code", "security_name", "financing_buy_amount"), ["trade_date", "exchange", "security_code"]),
         "security_list": (feeds["security_list"], ["bs_code"]),
         "daily_bars": (feeds["daily_bars"], ["bs_code", "trade_date", "adjust_flag"]),
         "fund_index_map": (universe_plan.trim_universe(feeds["fund_index_map"]), ["fund_code"]),
     }
-    reports = []
-    for table, (frame, key) in keyed.items():
-        per_key = frame.groupBy(*key).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*[c for c in frame.columns if c not in key])).alias("versions")
-        )
-        reports.append(
-            per_key.agg(
-                F.count_if(F.col("rows") > 1).alias("repeated_keys"), F.count_if(F.col("versions") > 1).alias("conflicting_keys")
-            ).select(F.lit(table).alias("table_name"), F.lit(", ".join(key)).alias("key"), "repeated_keys", "conflicting_keys")
-        )
-    result = reports[0]
-    for report in reports[1:]:
-        result = result.unionByName(report)
-    return result
+    return reduce(DataFrame.unionByName, [validation.key_report(frame, key, table) for table, (frame, key) in keyed.items()])
 
 
 def check_join_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -979,13 +978,11 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def universe_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean share fund code with whether the fund map holds it (semi and anti join)."""
+    """Every clean share fund code with whether the fund map holds it."""
     feeds = Feeds(spark, data_dir)
     codes = std.standardize_shares(feeds["etf_share_feed"]).rows.select("fund_code").distinct()
-    mapped = _mapped_codes(feeds)
-    return codes.join(mapped, "fund_code", "left_semi").withColumn("mapped", F.lit(True)).unionByName(
-        codes.join(mapped, "fund_code", "left_anti").withColumn("mapped", F.lit(False))
-    )
+    mapped = _mapped_codes(feeds).distinct().withColumn("in_map", F.lit(True))
+    return codes.join(mapped, "fund_code", "left").select("fund_code", F.coalesce("in_map", F.lit(False)).alias("mapped"))
 
 
 def index_reference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,18 +20,8 @@ FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType
 def keep_last(frame: DataFrame, keys: Sequence[str], order: str | Sequence[str] = "ingest_seq") -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` value(s).
 
-    ``order`` may name several columns, compared in turn.  The order columns are kept.
-    """
-    return _keep(frame, keys, order, F.max_by)
-
-
-def keep_first(frame: DataFrame, keys: Sequence[str], order: str | Sequence[str] = "ingest_seq") -> DataFrame:
-    """One row per ``keys``: the row with the least ``order`` value(s)."""
-    return _keep(frame, keys, order, F.min_by)
-
-
-def _keep(frame: DataFrame, keys: Sequence[str], order: str | Sequence[str], pick) -> DataFrame:
-    """Pick one row per key.  ``order`` must be unique within a key (an arrival sequence).
+    ``order`` may name several columns, compared in turn, which must be unique within a key
+    (an arrival sequence).  The order columns are kept.
 
     When the order and every kept column are fixed-width, each column is picked on its own
     (the unique order makes them come from the same row) and the aggregate runs hashed;
@@ -44,10 +34,9 @@ def _keep(frame: DataFrame, keys: Sequence[str], order: str | Sequence[str], pic
     if len(order_columns) == 1 and all(isinstance(types[name], FIXED_WIDTH) for name in rest):
         order_key = F.col(order_columns[0])
         picked = frame.groupBy(*keys).agg(
-            *[(F.max(order_key) if pick is F.max_by else F.min(order_key)).alias(name) if name == order_columns[0]
-              else pick(F.col(name), order_key).alias(name) for name in rest]
+            *[(F.max(order_key) if name == order_columns[0] else F.max_by(F.col(name), order_key)).alias(name) for name in rest]
         )
         return picked.select(*frame.columns)
     order_key = F.struct(*order_columns) if len(order_columns) > 1 else F.col(order_columns[0])
-    picked = frame.groupBy(*keys).agg(pick(F.struct(*rest), order_key).alias("_row"))
+    picked = frame.groupBy(*keys).agg(F.max_by(F.struct(*rest), order_key).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{name}").alias(name) for name in rest]).select(*frame.columns)

@@ -7,11 +7,13 @@ whether a run may publish.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capflow.session import shared_folder
+
 
 class QualityGateError(ValueError):
     """A blocking rule found violations."""
@@ -34,16 +36,6 @@ def rule_counts(frame: DataFrame, rules: Mapping[str, Column], table_name: str |
     return result
 
 
-def duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys seen more than once, with their count."""
-    return frame.groupBy(*keys).count().where(F.col("count") > 1)
-
-
-def conflicting_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys whose rows disagree: seen more than once after exact repeats collapse."""
-    return duplicate_keys(frame.distinct(), keys)
-
-
 def row_count_is_zero(frame: DataFrame) -> Column:
     """A scalar condition, true when ``frame`` has no rows (evaluated as a subquery)."""
     return frame.select(F.lit(1)).limit(1).agg(F.count(F.lit(1))).scalar() == 0
@@ -58,9 +50,15 @@ def only_if_clean(rows: DataFrame, violations: DataFrame) -> DataFrame:
     return rows.where(row_count_is_zero(violations))
 
 
-def raise_if_any(violations: DataFrame, message: str, sample: int = 20) -> None:
-    """Gate: one action; raise with a bounded sample of the violations if any exist."""
-    found = violations.limit(sample).collect()
+def raise_if_any(violations: DataFrame, message: str, shown: int = 20) -> None:
+    """Gate: raise if there are violations.
+
+    The error shows the first few and names the folder, below the shared checkpoint folder,
+    to which all of them were written as Parquet.
+    """
+    found = violations.limit(shown).collect()
     if found:
-        shown = "; ".join(", ".join(f"{key}={value}" for key, value in row.asDict().items()) for row in found)
-        raise QualityGateError(f"{message}: {shown}")
+        folder = shared_folder(violations.sparkSession, "violations")
+        violations.write.parquet(folder)
+        rows = "; ".join(", ".join(f"{key}={value}" for key, value in row.asDict().items()) for row in found)
+        raise QualityGateError(f"{message}: {rows} (all rows: {folder})")

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capflow.functions.codes import SIX_DIGITS, normalize_code, trim_ws
+from capflow.functions.codes import SIX_DIGITS, trim_ws
 from capflow.operators.dedup import keep_last
 from capflow.operators.quality import only_if_clean
 from capflow.plans.standardize import Cleaned
@@ -256,7 +256,7 @@ def latest_snapshot(shares: DataFrame) -> DataFrame:
 
 def candidate_codes(shares: DataFrame) -> DataFrame:
     """Distinct fund codes listed on either exchange's latest share date."""
-    return latest_snapshot(shares).select(normalize_code("fund_code", "extract").alias("fund_code")).where(F.col("fund_code").isNotNull()).distinct()
+    return latest_snapshot(shares).select("fund_code").where(F.col("fund_code").isNotNull()).distinct()
 
 
 OVERVIEW_COLUMNS = ["fund_code", "fund_name", "tracking_target", "fetched_at"]
