@@ -1,16 +1,17 @@
 """Near duplicates by SimHash fingerprints, found with Golay-code fuzzy hashing.
 
-A fingerprint's 64 bits are cut into three segments of at most 23 bits.  The binary Golay
-code is perfect: every 23-bit word lies within 3 bits of exactly one codeword, so decoding
-gives each segment a 12-bit index, and decoding the segment with each bit flipped gives the
-few indices nearby (six at most).  If two segments differ in at most one bit, the index of
-either is among the nearby ones of the other.
-
-Two fingerprints that differ in at most three bits agree up to one bit in at least two of
-the three segments, or else four bits would differ.  For each pair of segments one side
-therefore looks up (nearby indices of the first, index of the second) and the other side
-(index of the first, nearby indices of the second); 24 bits have to agree before a pair is
-compared, and no pair within the distance is missed.
+A fingerprint's 64 bits are cut into four segments.  The binary Golay code is perfect:
+every 23-bit word lies within 3 bits of exactly one codeword, so decoding gives each segment
+a 12-bit index, and decoding the segment with each bit flipped gives the few indices nearby
+(six at most).  If two segments differ in at most one bit, the index of either is among the
+nearby ones of the other.
+
+Two fingerprints that differ in at most three bits have at most one segment that differs in
+more than one.  Of the other three, one is equal and the other two differ in at most one bit
+each.  A lookup therefore names the equal segment and the two others: one side looks up
+(nearby indices of the first, index of the second) and the other side (index of the first,
+nearby indices of the second), each with the index of the equal one.  Three indices have to
+agree before a pair is compared, and no pair within the distance is missed.
 """
 
 from __future__ import annotations
@@ -28,7 +29,12 @@ from capflow.llm.storage import written
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 HASH_SEED = 42
-SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
+SEGMENT_BITS = 16
+# (equal, first, second) segment of each lookup.  Whichever segment is left out, and whichever
+# of the others differs, one of the two lookups without the former has the latter as first or second.
+LOOKUPS = tuple(
+    (equal, *(s for s in range(4) if s not in (left_out, equal))) for left_out in range(4) for equal in ((left_out + 1) % 4, (left_out + 2) % 4)
+)
 GENERATOR = 0b101011100011  # of the (23, 12) Golay code
 MOST_DISTANCE = 3
 
@@ -77,19 +83,19 @@ def codeword_index(words: np.ndarray) -> np.ndarray:
 def lookup_keys(fingerprints: np.ndarray) -> Iterator[tuple[int, int, bool, int]]:
     """(row, key, whether it belongs to the asking side) for each fingerprint's lookups."""
     own, near = [], []
-    for first, width in SEGMENTS:
-        segment = (fingerprints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64)
+    for first in range(0, 64, SEGMENT_BITS):
+        segment = (fingerprints >> np.uint64(first) & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.int64)
         own.append(codeword_index(segment))
-        flipped = segment[:, None] ^ np.array([0, *(1 << i for i in range(width))])
+        flipped = segment[:, None] ^ np.array([0, *(1 << i for i in range(SEGMENT_BITS))])
         around = np.sort(codeword_index(flipped), axis=1)
         around[:, 1:][around[:, 1:] == around[:, :-1]] = -1
         near.append(around)
-    for pair, (i, j) in enumerate(((0, 1), (0, 2), (1, 2))):
+    for lookup, (equal, i, j) in enumerate(LOOKUPS):
         for asks, indices, other in ((True, near[i], own[j]), (False, near[j], own[i])):
             row, place = np.nonzero(indices >= 0)
             found = indices[row, place]
             key = (found << 12 | other[row]) if asks else (other[row] << 12 | found)
-            yield row, key | pair << 24, np.full(len(row), asks)
+            yield row, lookup << 36 | own[equal][row] << 24 | key, np.full(len(row), asks)
 
 
 def _fingerprints(batches: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd.DataFrame]:
