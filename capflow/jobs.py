@@ -32,6 +32,7 @@ from capflow.functions.parsing import (
 )
 from capflow.operators.quality import raise_if_any
 from capflow.functions import calendar as calendar_plan
+from capflow.plans import fund_days as by_day
 from capflow.plans import ingest, margin, reports, validation
 from capflow.plans import universe as universe_plan
 from capflow.plans import standardize as std
@@ -82,8 +83,13 @@ def _study(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None)
     return EtfStudy(Feeds(spark, data_dir), cap=cap)
 
 
-def common_as_of_date(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None) -> DataFrame:
-    """The latest day on which every mapped fund has a clean NAV, optionally capped."""
+def common_as_of_date(spark: SparkSession, data_dir: str, cap: dt.date | str | None = None, days_dir: str | None = None) -> DataFrame:
+    """The latest day on which every mapped fund has a clean NAV, optionally capped.
+
+    With ``days_dir`` the answer comes from the published :func:`fund_days`, not from the NAVs.
+    """
+    if days_dir:
+        return by_day.common_day(fund_days(spark, data_dir, days_dir), load_universe(Feeds(spark, data_dir)["fund_index_map"]).rows, as_date(cap))
     return _study(spark, data_dir, cap).as_of_frame
 
 
@@ -311,8 +317,10 @@ def ingest_prices(
 
     A negative close, volume or amount is an error.
     """
-    prices = _margin_study(spark, data_dir, threshold, start, end).staged_prices
-    raise_if_any(margin.price_violations(prices), "negative prices")
+    study = _margin_study(spark, data_dir, threshold, start, end)
+    prices = study.staged_prices
+    if study.negative_prices:
+        raise_if_any(margin.price_violations(prices), "negative prices")
     if output_dir:
         publish_tables({"prices": prices}, output_dir, sort_within={"prices": ["exchange", "security_code", "trade_date"]})
     return prices
@@ -381,10 +389,38 @@ def nav_return_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.nav_return_mismatches(std.standardize_navs(Feeds(spark, data_dir)["etf_nav_feed"]).rows)
 
 
-def missing_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mapped funds absent from the clean share or NAV table."""
+def fund_days(spark: SparkSession, data_dir: str, days_dir: str, renew: bool = False) -> DataFrame:
+    """Per table and day, a bitmap of the funds with clean rows; published to ``days_dir`` once, or again to ``renew`` it."""
+    try:
+        if not renew:
+            return read_published(spark, days_dir, "fund_days")
+    except NothingPublishedError:
+        pass
+    feeds = Feeds(spark, data_dir)
+    shares, navs = std.standardize_shares(feeds["etf_share_feed"]).rows, std.standardize_navs(feeds["etf_nav_feed"]).rows
+    publish_tables({"fund_days": by_day.fund_days(shares, navs)}, days_dir)
+    return read_published(spark, days_dir, "fund_days")
+
+
+def fund_day_coverage(spark: SparkSession, data_dir: str, days_dir: str | None = None) -> DataFrame:
+    """For each day, how many mapped funds have shares and NAVs and how many lack them.
+
+    Shows which days hold the as-of date back.  Without ``days_dir`` the bitmaps of
+    :func:`fund_days` are written to a new folder under the session's shared checkpoint root.
+    """
+    universe = load_universe(Feeds(spark, data_dir)["fund_index_map"]).rows
+    return by_day.day_coverage(fund_days(spark, data_dir, days_dir or shared_folder(spark, "fund-days")), universe)
+
+
+def missing_funds(spark: SparkSession, data_dir: str, days_dir: str | None = None) -> DataFrame:
+    """Mapped funds absent from the clean share or NAV table.
+
+    With ``days_dir`` the answer comes from the published :func:`fund_days`, not from the feeds.
+    """
     feeds = Feeds(spark, data_dir)
     universe = load_universe(feeds["fund_index_map"]).rows
+    if days_dir:
+        return by_day.absent_funds(fund_days(spark, data_dir, days_dir), universe)
     return validation.missing_funds(
         universe, std.standardize_shares(feeds["etf_share_feed"]).rows, std.standardize_navs(feeds["etf_nav_feed"]).rows
     )

@@ -12,7 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from capflow.functions.calendar import date_windows, years_touched
@@ -22,7 +22,7 @@ from capflow.plans import standardize as std
 from capflow.plans import validation
 from capflow.plans.margin import pair_price_bars
 from capflow.session import materialize
-from capflow.sources.publish import publish_tables
+from capflow.sources.publish import RunWriter, publish_tables
 
 SHARE_KEY = ["fund_code", "date"]
 
@@ -297,16 +297,35 @@ class MarginLoad:
     def publish(self, output_dir: str, report_dir: str | None = None) -> str | None:
         """Publish the margin table sorted by exchange then code within a day, if valid.
 
+        The rules are counted while the table is written, so the landed rows are read once
+        and the written ones not again; a table that breaks one stays out of the manifest.
         A key delivered again with another value is a correction, not a fault.  The days an
         exchange missed are written to ``report_dir`` either way, if it is given.
         """
+        spark = self.margin.sparkSession
+        trading = F.broadcast(self._calendar.select("trade_date").distinct().withColumn("_trading", F.lit(True)))
+        seen = Observation("margin rules")
+        rows = self.margin.join(trading, "trade_date", "left").observe(
+            seen,
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("financing_buy_amount") < 0).alias("negative"),
+            F.count_if(F.col("_trading").isNull()).alias("off_calendar"),
+            # At most one per calendar day and exchange.
+            F.collect_set(F.when(F.col("_trading"), F.struct("trade_date", "exchange"))).alias("days"),
+        )
+        writer = RunWriter(spark, output_dir)
+        writer.stage("margin", rows.select(*self.margin.columns), ["trade_date", "exchange", "security_code"])
+        found = seen.get
+        if found["rows"] == 0:
+            missing = self.margin.limit(0).select("trade_date", "exchange") if self._start is None else validation.exchange_days(self._calendar, self._start, self._end)
+        else:
+            days = spark.createDataFrame([tuple(day) for day in found["days"]], "trade_date date, exchange string")
+            missing = validation.missing_exchange_days(days, self._calendar, self._start, self._end)
         if report_dir:
-            publish_tables({"missing_margin_days": self.missing_days}, report_dir)
-        if self.report.where("rule <> 'duplicate_key'").limit(1).count() > 0:
+            publish_tables({"missing_margin_days": missing}, report_dir)
+        if found["rows"] == 0 or found["negative"] or found["off_calendar"] or not missing.isEmpty():
             return None
-        return publish_tables(
-            {"margin": self.margin}, output_dir, sort_within={"margin": ["trade_date", "exchange", "security_code"]}
-        )
+        return writer.commit()
 
 
 def load_margin(feed: DataFrame, calendar: DataFrame, start: dt.date | None, end: dt.date | None) -> MarginLoad:

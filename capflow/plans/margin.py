@@ -27,7 +27,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from capflow.functions.parsing import (
@@ -291,10 +291,14 @@ def pair_price_bars(
     )
 
 
+def has_negative_price() -> Column:
+    negative = (F.col("close") < 0) | (F.col("close_unadjusted") < 0) | (F.col("volume") < 0) | (F.col("amount") < 0)
+    return F.coalesce(negative, F.lit(False))
+
+
 def price_violations(prices: DataFrame) -> DataFrame:
     """Price rows with a negative close, volume or amount."""
-    negative = (F.col("close") < 0) | (F.col("close_unadjusted") < 0) | (F.col("volume") < 0) | (F.col("amount") < 0)
-    return prices.where(F.coalesce(negative, F.lit(False)))
+    return prices.where(has_negative_price())
 
 
 def entry_prices(margin: DataFrame, sample: DataFrame, prices: DataFrame) -> DataFrame:
@@ -479,8 +483,20 @@ class MarginStudy:
 
     @cached_property
     def staged_prices(self) -> DataFrame:
-        """The sample's paired prices written once, for outputs that read them twice."""
-        return materialize(self.prices)
+        """The sample's paired prices written once, for outputs that read them twice.
+
+        Negative prices are counted on the way, see :attr:`negative_prices`.
+        """
+        seen = Observation("price rules")
+        stored = materialize(self.prices.observe(seen, F.count_if(has_negative_price()).alias("negative")))
+        self._negative_prices = seen.get["negative"]
+        return stored
+
+    @property
+    def negative_prices(self) -> int:
+        """How many of the staged prices have a negative close, volume or amount."""
+        self.staged_prices
+        return self._negative_prices
 
     def publish(self, output_dir: str) -> str | None:
         """Publish sample, type roll-up, coverage, missing prices and curve as one run.
