@@ -9,6 +9,8 @@ import pytest
 from capflow import jobs
 from capflow.plans.etf_study import EtfStudy
 from capflow.plans.margin import pair_price_bars
+from capflow.plans.standardize import funds_without_navs
+from capflow.plans.subscriptions import misaligned_split_days
 from capflow.sources.tables import Feeds
 
 
@@ -57,3 +59,15 @@ def test_price_range_reaches_the_scan(spark, small_dir):
     bars = Feeds(spark, small_dir)["daily_bars"]
     plan = _plan(pair_price_bars(bars, None, dt.date(2026, 2, 3), dt.date(2026, 3, 4)))
     assert "GreaterThanOrEqual(trade_date,2026)" in plan and "LessThan(trade_date,2027)" in plan
+
+
+def test_daily_rows_are_reduced_before_they_are_dealt_by_fund(spark):
+    # Made-up rows: two funds with four days each, and one split day per fund.
+    code, day = "cast(id % 2 as string) as fund_code", "date_add(date'2026-01-05', cast(id / 2 as int))"
+    daily = spark.range(8).selectExpr(code, f"{day} as date")
+    split_days = spark.range(2, 4).selectExpr(code, f"{day} as split_date")
+    # The split days may be sent out whole; the NAVs are reduced whatever join is chosen.
+    for frame, exchange in ((misaligned_split_days(daily, split_days), "Exchange hashpartitioning(fund_code"), (funds_without_navs(split_days, daily), "Exchange ")):
+        lines = _plan(frame).splitlines()
+        dealt = [below for line, below in zip(lines, lines[1:]) if exchange in line]
+        assert dealt and all("Aggregate(" in below for below in dealt)

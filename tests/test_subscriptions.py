@@ -112,6 +112,14 @@ def test_split_without_share_row_is_misaligned(spark):
     assert problems == [("000001", D[2], "no_share_row")]
 
 
+def test_misaligned_splits_of_several_funds(spark):
+    # Made-up funds: "a" has shares on days 1, 2 and 4, "b" on day 2 alone, "c" never.
+    shares = spark.createDataFrame([("a", D[1]), ("a", D[2]), ("a", D[4]), ("b", D[2])], "fund_code string, date date")
+    split_days = [("a", d) for d in D] + [("b", D[1]), ("b", D[2]), ("b", D[3]), ("c", D[2]), ("a", None)]
+    found = sub.misaligned_split_days(shares, spark.createDataFrame(split_days, "fund_code string, split_date date"))
+    assert sorted(map(tuple, found.collect())) == [("a", D[1], "first_row"), ("a", D[3], "no_share_row"), ("b", D[2], "first_row")]
+
+
 def test_batch_without_entry_nav_is_quarantined(spark):
     study = _worked_case(spark, navs_drop={("000001", 1)})
     keys = {(r.fund_code, r.subscription_date) for r in study.batches.collect()}
